@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailflow.functions.sqltext import quote_ident
+
 # Spanish month names, January to December, as used in folder labels.
 MONTHS_ES = ["enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre",
              "octubre", "noviembre", "diciembre"]
@@ -34,16 +36,29 @@ def _month_names() -> Column:
     return F.array(*[F.lit(m) for m in MONTHS_ES])
 
 
+def utc_day_sql(arg: str) -> str:
+    return f"date_from_unix_date(CAST(floor(unix_micros({arg}) / {_MICROS_PER_DAY}) AS INT))"
+
+
+def week_start_sql(arg: str) -> str:
+    days = f"floor((unix_micros({arg}) + {_WEEK_SHIFT_MICROS}) / {_MICROS_PER_DAY})"
+    # 1970-01-01 was a Thursday, three days after a Monday.
+    return f"date_from_unix_date(CAST({days} - pmod({days} + 3, 7) AS INT))"
+
+
 def utc_day(ts) -> Column:
-    """UTC calendar day of a timestamp."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY))
+    """UTC calendar day of a timestamp (a column name or Column)."""
+    if isinstance(ts, str):
+        return F.expr(utc_day_sql(quote_ident(ts)))
+    days = F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY))
     return F.date_from_unix_date(days.cast("int"))
 
 
 def week_start(ts) -> Column:
     """Monday (DATE) of the reporting week holding ``ts``; weeks start Sunday 23:00 UTC."""
-    days = F.floor((F.unix_micros(_col(ts)) + F.lit(_WEEK_SHIFT_MICROS)) / F.lit(_MICROS_PER_DAY))
-    # 1970-01-01 was a Thursday, three days after a Monday.
+    if isinstance(ts, str):
+        return F.expr(week_start_sql(quote_ident(ts)))
+    days = F.floor((F.unix_micros(ts) + F.lit(_WEEK_SHIFT_MICROS)) / F.lit(_MICROS_PER_DAY))
     monday = days - F.pmod(days + F.lit(3), F.lit(7))
     return F.date_from_unix_date(monday.cast("int"))
 
@@ -84,14 +99,16 @@ def previous_week_bounds(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
 def parse_period_label(c, as_of: dt.date) -> Column:
     """Parse a free-form period label such as ``5enero``, ``29_dic`` or ``1-set25`` to a DATE.
 
+    ``c`` is a column name (folded here) or an already folded Column.
+
     The label is folded (accents removed, trimmed, lower-cased), then read as a day, an
     optional ``_`` or ``-``, a month word recognised by its first three letters and an
     optional year.  Years under 100 get 2000 added.  Without a year the year of ``as_of``
     is used, less one for a December label read in January.  Anything else gives null.
     """
-    from mailflow.functions.text import fold_text
+    from mailflow.functions.text import fold_text_sql
 
-    txt = fold_text(_col(c))
+    txt = F.expr(fold_text_sql(quote_ident(c))) if isinstance(c, str) else c
     pattern = r"^\s*(\d{1,2})\s*[_\-]?\s*([a-z]+)\s*(\d{2,4})?\s*$"
     ok = txt.rlike(pattern)
     day = F.regexp_extract(txt, pattern, 1)

@@ -11,36 +11,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailflow.functions.sqltext import quote_ident, quote_str
+
 CONTACT_FIELDS = ("PERSONA CONTACTO", "TELEFONO CONTACTO")
 PARAMS_FIELD = "Parametros"
 
 
-def _col(c) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def _falsy_sql(v: str) -> str:
+    kind = f"schema_of_variant({v})"
+    numeric_zero = (f"(NOT ({kind} IN ('STRING', 'BOOLEAN', 'VOID') OR startswith({kind}, 'ARRAY') "
+                    f"OR startswith({kind}, 'OBJECT')) AND try_variant_get({v}, '$', 'double') = 0)")
+    return (f"({v} IS NULL OR coalesce(to_json({v}) IN ('null', '\"\"', 'false', '[]', '{{}}') "
+            f"OR {numeric_zero}, false))")
 
 
-def _falsy(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
-    text = F.to_json(v)
-    numeric_zero = (~kind.isin("STRING", "BOOLEAN", "VOID")) & ~kind.startswith("ARRAY") \
-        & ~kind.startswith("OBJECT") & (F.try_variant_get(v, "$", "double") == 0)
-    return v.isNull() | F.coalesce(text.isin("null", '""', "false", "[]", "{}") | numeric_zero, F.lit(False))
+def contact_gap_sql(arg: str) -> str:
+    """SQL text of ``contact_gap`` over the SQL expression ``arg``."""
+    doc = f"try_parse_json({arg})"
+    params = f"try_variant_get({doc}, '$.{PARAMS_FIELD}', 'variant')"
+    missing = " OR ".join(_falsy_sql(f"try_variant_get({params}, {quote_str(f'$[{chr(39)}{name}{chr(39)}]')}, "
+                                     f"'variant')") for name in CONTACT_FIELDS)
+    is_obj = "coalesce(startswith(schema_of_variant({}), 'OBJECT'), false)"
+    return f"coalesce({is_obj.format(doc)} AND {is_obj.format(params)} AND ({missing}), false)"
 
 
-def contact_gap(json_text) -> Column:
+def contact_gap(json_text: str) -> Column:
     """True when the JSON is an object whose ``Parametros`` object lacks a contact field."""
-    doc = F.try_parse_json(_col(json_text))
-    params = F.try_variant_get(doc, f"$.{PARAMS_FIELD}", "variant")
-    any_missing = F.lit(False)
-    for name in CONTACT_FIELDS:
-        any_missing = any_missing | _falsy(F.try_variant_get(params, f"$['{name}']", "variant"))
-    return F.coalesce(_is_object(doc) & _is_object(params) & any_missing, F.lit(False))
+    return F.expr(contact_gap_sql(quote_ident(json_text)))
 
 
-def missing_contact(automation, json_text, marker: str = "Apertura") -> Column:
+def missing_contact(automation: str, json_text: str, marker: str = "Apertura") -> Column:
     """``faltan_datos``: the automation contains ``marker`` (case-sensitive) and a contact is missing."""
-    return F.coalesce(_col(automation).contains(marker), F.lit(False)) & contact_gap(json_text)
+    return F.expr(f"coalesce(contains({quote_ident(automation)}, {quote_str(marker)}), false) "
+                  f"AND {contact_gap_sql(quote_ident(json_text))}")

@@ -16,6 +16,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mailflow.functions.sqltext import quote_ident, quote_str
+
 # Code point ranges whose compatibility decomposition is applied: Latin-1 Supplement,
 # Latin Extended-A and -B, and Latin Extended Additional.
 FOLD_RANGES = [(0x00A0, 0x0250), (0x1E00, 0x1F00)]
@@ -52,29 +54,50 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
     return "".join(src), "".join(dst), tuple(multi)
 
 
-def strip_accents(c) -> Column:
-    """Compatibility-decompose Latin letters and drop combining marks; case is kept."""
+def strip_accents_sql(arg: str) -> str:
+    """SQL text of ``strip_accents`` applied to the SQL expression ``arg``."""
     src, dst, multi = _fold_tables()
-    out = _col(c)
+    out = arg
     for ch, rep in multi:
-        out = F.replace(out, F.lit(ch), F.lit(rep))
-    out = F.translate(out, src, dst)
-    return F.regexp_replace(out, r"\p{Mn}+", "")
+        out = f"replace({out}, {quote_str(ch)}, {quote_str(rep)})"
+    out = f"translate({out}, {quote_str(src)}, {quote_str(dst)})"
+    return f"regexp_replace({out}, {quote_str(chr(92) + 'p{Mn}+')}, '')"
+
+
+def trim_unicode_sql(arg: str) -> str:
+    return f"regexp_replace({arg}, {quote_str(_WHITESPACE_EDGES)}, '')"
+
+
+def fold_text_sql(arg: str) -> str:
+    return f"lower({trim_unicode_sql(strip_accents_sql(arg))})"
+
+
+def _expr(fn, c) -> Column:
+    if isinstance(c, str):
+        return F.expr(fn(quote_ident(c)))
+    raise TypeError("pass a column name")
+
+
+def strip_accents(c) -> Column:
+    """Compatibility-decompose Latin letters and drop combining marks; case is kept."""
+    return _expr(strip_accents_sql, c)
 
 
 def trim_unicode(c) -> Column:
     """Remove surrounding white space of any kind (not only ASCII spaces)."""
-    return F.regexp_replace(_col(c), _WHITESPACE_EDGES, "")
+    if isinstance(c, str):
+        return _expr(trim_unicode_sql, c)
+    return F.regexp_replace(c, _WHITESPACE_EDGES, "")
 
 
 def fold_text(c) -> Column:
-    """Accents removed, trimmed, lower-cased; null stays null."""
-    return F.lower(trim_unicode(strip_accents(c)))
+    """Accents removed, trimmed, lower-cased; null stays null.  ``c`` is a column name."""
+    return _expr(fold_text_sql, c)
 
 
 def is_blank_text(c) -> Column:
     """True for null, or a text that folds to ``""`` or ``nan``."""
-    return F.coalesce(fold_text(c).isin("", "nan"), F.lit(True))
+    return _expr(lambda a: f"coalesce({fold_text_sql(a)} IN ('', 'nan'), true)", c)
 
 
 def is_blank_automation(c) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailflow.plans import execution, tickets, validation
+from mailflow.plans import classification, execution, kpi, overview, tickets, topics, validation
 from mailflow.sources.tables import LogTables
 
 
@@ -81,3 +81,130 @@ def ticket_pivot_layout(spark: SparkSession, root: str) -> DataFrame:
 
 def ticket_rollup(spark: SparkSession, root: str) -> DataFrame:
     return tickets.ticket_rollup(ticket_report(spark, root))
+
+
+# Classifier log and audits --------------------------------------------------------------
+
+def classification_latest_per_mail(spark: SparkSession, root: str) -> DataFrame:
+    return classification.classification_latest_per_mail(_t(spark, root).classifier_log)
+
+
+def contact_gap_flags(spark: SparkSession, root: str) -> DataFrame:
+    return classification.contact_gap_flags(_t(spark, root).classifier_log)
+
+
+def subtopic_label_map(spark: SparkSession, root: str) -> DataFrame:
+    return classification.subtopic_label_map(_t(spark, root).classifier_log)
+
+
+def customer_segment_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return classification.customer_segment_conflicts(_t(spark, root).customer_segments)
+
+
+def approx_distinct_mails_per_topic(spark: SparkSession, root: str) -> DataFrame:
+    return classification.approx_distinct_mails_per_topic(_t(spark, root).classifier_log)
+
+
+def late_arrival_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return classification.late_arrival_audit(t.classifier_log, t.process_log)
+
+
+def distinct_mails_per_week(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return classification.distinct_mails_per_week(t.classifier_log, t.validations, t.tickets, t.process_log)
+
+
+def reconciliation_gaps(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return classification.reconciliation_gaps(t.classifier_log, t.validations, t.tickets)
+
+
+def unclassified_extract(spark: SparkSession, root: str) -> DataFrame:
+    return classification.unclassified_extract(_t(spark, root).classifier_log)
+
+
+def otros_topic_counts(spark: SparkSession, root: str) -> DataFrame:
+    return classification.otros_topic_counts(unclassified_extract(spark, root))
+
+
+# Topics ---------------------------------------------------------------------------------
+
+def classified_trace_join(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return topics.classified_trace_join(t.classifier_log, t.process_log)
+
+
+def subtopic_mail_counts(spark: SparkSession, root: str) -> DataFrame:
+    return topics.label_counts(classified_trace_join(spark, root), "sublocation")
+
+
+def topic_mail_counts(spark: SparkSession, root: str) -> DataFrame:
+    return topics.label_counts(classified_trace_join(spark, root), "location")
+
+
+def robot_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    return topics.label_counts(classified_trace_join(spark, root), "status")
+
+
+def customer_not_found_count(spark: SparkSession, root: str) -> DataFrame:
+    return topics.customer_not_found_count(classified_trace_join(spark, root))
+
+
+def _segmented(spark: SparkSession, root: str) -> DataFrame:
+    return topics.segmented_traces(classified_trace_join(spark, root), _t(spark, root).customer_segments)
+
+
+def segment_mail_totals(spark: SparkSession, root: str) -> DataFrame:
+    return topics.segment_mail_totals(_segmented(spark, root))
+
+
+def segment_by_subtopic(spark: SparkSession, root: str) -> DataFrame:
+    return topics.segment_crosstab(_segmented(spark, root), "sublocation")
+
+
+def segment_by_topic(spark: SparkSession, root: str) -> DataFrame:
+    return topics.segment_crosstab(_segmented(spark, root), "location")
+
+
+def label_variant_merge(spark: SparkSession, root: str) -> DataFrame:
+    return topics.label_variant_merge(subtopic_mail_counts(spark, root))
+
+
+# KPIs -----------------------------------------------------------------------------------
+
+def _kpi_detail(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.kpi_topic_funnel_detail(_segmented(spark, root), ticket_report(spark, root),
+                                       _t(spark, root).kpi_topics)
+
+
+def kpi_topic_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.kpi_topic_funnel(_kpi_detail(spark, root))
+
+
+def kpi_headline(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.kpi_headline(_kpi_detail(spark, root), _t(spark, root).kpi_topics,
+                            customer_not_found_count(spark, root))
+
+
+def weekly_funnel_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    report = validation_report(spark, root)
+    return kpi.weekly_funnel_by_segment(report, execution.execution_report(report, _t(spark, root).process_log),
+                                        ticket_report(spark, root))
+
+
+def customer_week_activity(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.customer_week_activity(validation_report(spark, root), ticket_report(spark, root),
+                                      _t(spark, root).customer_segments)
+
+
+# Overview -------------------------------------------------------------------------------
+
+def mail_overview(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return overview.mail_overview(t.classifier_log, t.validations, execution_rollup(spark, root),
+                                  ticket_rollup(spark, root))
+
+
+def mail_key_union(spark: SparkSession, root: str) -> DataFrame:
+    return overview.mail_key_union(execution_report(spark, root), ticket_report(spark, root))

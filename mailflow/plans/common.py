@@ -36,7 +36,7 @@ def context_execution_filter() -> Column:
 
 def with_week(df: DataFrame, ts: str = "event_ts", name: str = "week") -> DataFrame:
     """Add the reporting week (Monday) of ``ts``."""
-    return df.withColumn(name, week_start(F.col(ts)))
+    return df.withColumn(name, week_start(ts))
 
 
 def is_validated(c: str = "validado") -> Column:

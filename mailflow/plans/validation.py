@@ -49,7 +49,7 @@ def validation_report(validations: DataFrame, classifier: DataFrame) -> DataFram
         "question", "mail_to_agent")
     joined = v.join(c, (v["week"] == c["week"]) & (v["id_correo"] == c["id_lotus"]), "left").drop(c["week"])
     return joined.select(*REPORT_COLUMNS[:-1],
-                         missing_contact(F.col("automatismo"), F.col("mail_to_agent")).alias("faltan_datos"))
+                         missing_contact("automatismo", "mail_to_agent").alias("faltan_datos"))
 
 
 def validation_summary(report: DataFrame) -> DataFrame:
