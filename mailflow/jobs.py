@@ -7,8 +7,10 @@ compose the DataFrame-level builders of ``mailflow.plans``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailflow.plans import classification, execution, kpi, overview, tickets, topics, validation
+from mailflow.plans import classification, execution, kpi, overview, review, tickets, topics, validation
+from mailflow.sources.rules import load_review_rules
 from mailflow.sources.tables import LogTables
 
 
@@ -208,3 +210,82 @@ def mail_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def mail_key_union(spark: SparkSession, root: str) -> DataFrame:
     return overview.mail_key_union(execution_report(spark, root), ticket_report(spark, root))
+
+
+# Review sample ------------------------------------------------------------------------
+
+def _rules(spark: SparkSession, root: str):
+    return load_review_rules(_t(spark, root).review_weights)
+
+
+def _pool(spark: SparkSession, root: str) -> DataFrame:
+    return review.pool_rows(validation_report(spark, root), _rules(spark, root))
+
+
+def review_pool(spark: SparkSession, root: str) -> DataFrame:
+    return review.review_pool(_pool(spark, root))
+
+
+def stratum_weights(spark: SparkSession, root: str) -> DataFrame:
+    return review.strata(_pool(spark, root), _rules(spark, root))
+
+
+def small_strata_selection(spark: SparkSession, root: str) -> DataFrame:
+    return review.small_strata_selection(stratum_weights(spark, root)).select(
+        "week", "automatismo_label", "segmento_label", "population", "selected")
+
+
+def review_quota_allocation(spark: SparkSession, root: str) -> DataFrame:
+    return review.quota_allocation(stratum_weights(spark, root)).select(
+        "week", F.col("automatismo_label").alias("automatismo"), F.col("segmento_label").alias("segmento"),
+        "population", "weight", "k")
+
+
+def stratum_seeds(spark: SparkSession, root: str) -> DataFrame:
+    return review.stratum_seeds(_pool(spark, root))
+
+
+def daily_quota_allocation(spark: SparkSession, root: str) -> DataFrame:
+    return review.daily_quota_allocation(_pool(spark, root), review.quota_allocation(stratum_weights(spark, root)))
+
+
+def sample_exact_per_day(spark: SparkSession, root: str) -> DataFrame:
+    pool = _pool(spark, root)
+    daily = review.daily_quota_allocation(pool, review.quota_allocation(review.strata(pool, _rules(spark, root))))
+    return review.sample_exact_per_day(pool, daily).select(
+        "week", "automatismo_label", "segmento_label", "day", "id_correo")
+
+
+def _candidates(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return review.fixed_candidate_rows(t.classifier_log, t.validations, _rules(spark, root))
+
+
+def fixed_quota_candidates(spark: SparkSession, root: str) -> DataFrame:
+    return review.fixed_quota_candidates(_candidates(spark, root))
+
+
+def fixed_quota_sample(spark: SparkSession, root: str) -> DataFrame:
+    return review.fixed_quota_sample(_candidates(spark, root), _pool(spark, root), _rules(spark, root)).select(
+        "week", "id_lotus", "day", "segmento", "documento")
+
+
+def _review_parts(spark: SparkSession, root: str, strict_budget: bool = False):
+    t = _t(spark, root)
+    return review.review_sample_parts(validation_report(spark, root), t.classifier_log, t.validations,
+                                      _rules(spark, root), strict_budget=strict_budget)
+
+
+def review_sample(spark: SparkSession, root: str) -> DataFrame:
+    sample, _, _ = _review_parts(spark, root)
+    return review.review_sample(sample)
+
+
+def review_sample_strict_budget(spark: SparkSession, root: str) -> DataFrame:
+    sample, _, _ = _review_parts(spark, root, strict_budget=True)
+    return review.review_sample(sample)
+
+
+def review_sample_summary(spark: SparkSession, root: str) -> DataFrame:
+    sample, table, fixed_population = _review_parts(spark, root)
+    return review.review_sample_summary(sample, table, fixed_population, _rules(spark, root))

@@ -22,6 +22,9 @@ DEFAULT_CONF = {
 }
 
 
+LOCAL_DRIVER_MEMORY = "16g"
+
+
 def build_session(master: str | None = None, app: str = "mailflow", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the reports expect."""
@@ -29,6 +32,9 @@ def build_session(master: str | None = None, app: str = "mailflow", shuffle_part
     if master:
         builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
+    if master and master.startswith("local"):
+        # In local mode every task runs inside the driver JVM.
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
@@ -42,15 +48,17 @@ def build_session(master: str | None = None, app: str = "mailflow", shuffle_part
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only when the
-    setting is absent (a local session, as in tests) is a fresh local folder taken and
-    recorded in the session, so that every later call agrees on it.
+    On a cluster this is the folder named by ``spark.checkpoint.dir`` and must be set.
+    Only a local session (as in tests) without the setting gets a fresh local folder,
+    recorded in the session so that every later call agrees on it.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = current.get() if current.isDefined() else None
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="mailflow-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
@@ -60,3 +68,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
     return os.path.join(checkpoint_root(spark), *parts)
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate table feeds several branches of a job: the branches read
+    the stored copy instead of recomputing it, and a lost executor only costs a re-read.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
