@@ -96,7 +96,7 @@ def previous_week_bounds(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
     return start, start + dt.timedelta(days=7)
 
 
-def parse_period_label(c, as_of: dt.date) -> Column:
+def parse_period_label(c, as_of) -> Column:
     """Parse a free-form period label such as ``5enero``, ``29_dic`` or ``1-set25`` to a DATE.
 
     ``c`` is a column name (folded here) or an already folded Column.
@@ -104,7 +104,8 @@ def parse_period_label(c, as_of: dt.date) -> Column:
     The label is folded (accents removed, trimmed, lower-cased), then read as a day, an
     optional ``_`` or ``-``, a month word recognised by its first three letters and an
     optional year.  Years under 100 get 2000 added.  Without a year the year of ``as_of``
-    is used, less one for a December label read in January.  Anything else gives null.
+    (a date or a DATE column) is used, less one for a December label read in January.
+    Anything else gives null.
     """
     from mailflow.functions.text import fold_text_sql
 
@@ -116,8 +117,8 @@ def parse_period_label(c, as_of: dt.date) -> Column:
     year_txt = F.regexp_extract(txt, pattern, 3)
     months = F.create_map(*[x for k, v in MONTH_PREFIXES_ES.items() for x in (F.lit(k), F.lit(v))])
     month = months[F.substring(word, 1, 3)]
-    default_year = F.when((F.lit(as_of.month) == 1) & (month == 12), F.lit(as_of.year - 1)) \
-        .otherwise(F.lit(as_of.year))
+    ref = F.lit(as_of) if isinstance(as_of, dt.date) else _col(as_of)
+    default_year = F.when((F.month(ref) == 1) & (month == 12), F.year(ref) - 1).otherwise(F.year(ref))
     year_num = year_txt.try_cast("int")
     year = F.when(year_txt == "", default_year) \
         .otherwise(F.when(year_num < 100, year_num + 2000).otherwise(year_num))

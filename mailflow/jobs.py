@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.plans import classification, execution, kpi, overview, review, tickets, topics, validation
+from mailflow.plans import (
+    classification, execution, extraction, kpi, overview, review, tickets, timing, topics, validation,
+)
 from mailflow.sources.rules import load_review_rules
 from mailflow.sources.tables import LogTables
 
@@ -289,3 +291,48 @@ def review_sample_strict_budget(spark: SparkSession, root: str) -> DataFrame:
 def review_sample_summary(spark: SparkSession, root: str) -> DataFrame:
     sample, table, fixed_population = _review_parts(spark, root)
     return review.review_sample_summary(sample, table, fixed_population, _rules(spark, root))
+
+
+# Handling times -------------------------------------------------------------------------
+
+def handling_time_context(spark: SparkSession, root: str) -> DataFrame:
+    return timing.handling_time_context(_t(spark, root).process_log)
+
+
+def handling_time_closure(spark: SparkSession, root: str) -> DataFrame:
+    return timing.handling_time_closure(_t(spark, root).process_log)
+
+
+def handling_time_topic_stats(spark: SparkSession, root: str) -> DataFrame:
+    return timing.handling_time_topic_stats(handling_time_context(spark, root), handling_time_closure(spark, root))
+
+
+def approx_handling_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return timing.approx_handling_time_quantiles(handling_time_context(spark, root))
+
+
+# Extraction and calendar ----------------------------------------------------------------
+
+def extract_classifier_log(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.extract_classifier_log(_t(spark, root).classifier_log)
+
+
+def extract_robot_log(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.extract_robot_log(_t(spark, root).process_log)
+
+
+def extract_context_log(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.extract_context_log(_t(spark, root).process_log)
+
+
+def extract_previous_week(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return extraction.extract_previous_week(t.validations, t.tickets)
+
+
+def period_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.period_calendar(_t(spark, root).validations)
+
+
+def period_label_parse(spark: SparkSession, root: str) -> DataFrame:
+    return extraction.period_label_parse(period_calendar(spark, root))
