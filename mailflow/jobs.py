@@ -1,4 +1,5 @@
-"""One function per report, taking a SparkSession and the folder holding the log tables.
+"""One function per report, taking a SparkSession and the folder holding the log tables
+(or a ``LogTables`` over it, to restrict the time range or allow missing inputs).
 
 Each returns a lazy DataFrame over the whole tables; nothing is collected.  The functions
 compose the DataFrame-level builders of ``mailflow.plans``.
@@ -6,18 +7,23 @@ compose the DataFrame-level builders of ``mailflow.plans``.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.plans import (
-    classification, execution, extraction, kpi, overview, review, tickets, timing, topics, validation,
+    classification, execution, extraction, kpi, overview, review, stats, tickets, timing, topics, validation, weekly,
 )
+from mailflow.session import scratch_path
 from mailflow.sources.rules import load_review_rules
 from mailflow.sources.tables import LogTables
 
 
-def _t(spark: SparkSession, root: str) -> LogTables:
-    return LogTables(spark, root)
+def _t(spark: SparkSession, root) -> LogTables:
+    """The tables under ``root``; a ``LogTables`` is used as given (time range, optional inputs)."""
+    return root if isinstance(root, LogTables) else LogTables(spark, root)
 
 
 # Validation -----------------------------------------------------------------------------
@@ -336,3 +342,87 @@ def period_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def period_label_parse(spark: SparkSession, root: str) -> DataFrame:
     return extraction.period_label_parse(period_calendar(spark, root))
+
+
+# Workbook, weekly runs and stores -------------------------------------------------------
+
+def stats_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return stats.stats_report(
+        kpi_headline(spark, root), kpi_topic_funnel(spark, root), validation_summary(spark, root),
+        validation_status_counts(spark, root), ticket_pivot(spark, root), validation_pivot(spark, root),
+        execution_pivot(spark, root), review_sample_summary(spark, root), t.review_weights, t.kpi_topics)
+
+
+# Reports of one weekly run, in stage order, with the partition columns of their stores.
+WEEKLY_REPORTS = [
+    ("validation_report", validation_report), ("validation_pivot", validation_pivot),
+    ("ticket_report", ticket_report), ("ticket_pivot", ticket_pivot),
+    ("execution_report", execution_report), ("execution_pivot", execution_pivot), ("execution_rate", execution_rate),
+    ("review_sample", review_sample), ("review_sample_summary", review_sample_summary),
+    ("unclassified_extract", unclassified_extract, ("category", "week")), ("otros_topic_counts", otros_topic_counts),
+    ("classified_trace_join", classified_trace_join), ("subtopic_mail_counts", subtopic_mail_counts),
+    ("topic_mail_counts", topic_mail_counts), ("robot_status_counts", robot_status_counts),
+    ("segment_mail_totals", segment_mail_totals), ("segment_by_subtopic", segment_by_subtopic),
+    ("segment_by_topic", segment_by_topic), ("kpi_topic_funnel", kpi_topic_funnel), ("kpi_headline", kpi_headline),
+    ("stats_report", stats_report, ("sheet", "week")), ("mail_overview", mail_overview),
+]
+
+# Input tables of each weekly report.
+REPORT_INPUTS = {
+    "validation_report": ["validations", "classifier_log"], "validation_pivot": ["validations", "classifier_log"],
+    "ticket_report": ["tickets"], "ticket_pivot": ["tickets"],
+    "execution_report": ["validations", "classifier_log", "process_log"],
+    "execution_pivot": ["validations", "classifier_log", "process_log"],
+    "execution_rate": ["validations", "classifier_log", "process_log"],
+    "review_sample": ["validations", "classifier_log", "review_weights"],
+    "review_sample_summary": ["validations", "classifier_log", "review_weights"],
+    "unclassified_extract": ["classifier_log"], "otros_topic_counts": ["classifier_log"],
+    "classified_trace_join": ["classifier_log", "process_log"],
+    "subtopic_mail_counts": ["classifier_log", "process_log"], "topic_mail_counts": ["classifier_log", "process_log"],
+    "robot_status_counts": ["classifier_log", "process_log"],
+    "segment_mail_totals": ["classifier_log", "process_log", "customer_segments"],
+    "segment_by_subtopic": ["classifier_log", "process_log", "customer_segments"],
+    "segment_by_topic": ["classifier_log", "process_log", "customer_segments"],
+    "kpi_topic_funnel": ["classifier_log", "process_log", "customer_segments", "tickets", "kpi_topics"],
+    "kpi_headline": ["classifier_log", "process_log", "customer_segments", "tickets", "kpi_topics"],
+    "stats_report": ["validations", "classifier_log", "process_log", "customer_segments", "tickets", "kpi_topics",
+                     "review_weights"],
+    "mail_overview": ["classifier_log", "validations", "process_log", "tickets"],
+}
+
+
+def weekly_report_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every weekly report under ``out`` (a fresh folder under the checkpoint folder by default).
+
+    The run is resumable: each written report leaves a marker, and a second call over the
+    same folder skips what is done.  Returns the manifest of the last call.
+    """
+    out = out or scratch_path(spark, f"weekly-run-{uuid.uuid4().hex}")
+    manifest = weekly.run_weekly_reports(spark, root, out, WEEKLY_REPORTS)
+    overview.legend(spark).write.mode("overwrite").parquet(f"{out}/mail_overview_legend")
+    return manifest
+
+
+def missing_input_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Each weekly report run with only its own inputs; absent inputs read as typed empty tables."""
+    return weekly.available_reports(spark, root, [(n, f) for n, f, *_ in WEEKLY_REPORTS], REPORT_INPUTS)
+
+
+# First run covers rows before this instant, the second run rows from the later instant on.
+UPSERT_FIRST_END = dt.datetime(2026, 1, 11, 23, 0, tzinfo=dt.timezone.utc)
+UPSERT_SECOND_START = dt.datetime(2025, 12, 14, 23, 0, tzinfo=dt.timezone.utc)
+
+
+def report_week_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Build a stored validation report in two overlapping incremental runs, then read the store.
+
+    The second run replaces the weeks it computed wholly; the stored table equals the
+    report over the whole input.
+    """
+    store = store or scratch_path(spark, f"validation-store-{uuid.uuid4().hex}")
+    weekly.upsert_report_weeks(spark, root, store, validation_report, end=UPSERT_FIRST_END)
+    weekly.upsert_report_weeks(spark, root, store, validation_report, start=UPSERT_SECOND_START)
+    stored = spark.read.parquet(store)
+    return stored.select(F.col("week").cast("date").alias("week"), "id_correo", "validado", "automatismo",
+                         "faltan_datos")

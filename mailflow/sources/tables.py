@@ -8,6 +8,7 @@ pruning reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 S, TS, I, L, D, B = T.StringType(), T.TimestampType(), T.IntegerType(), T.LongType(), T.DoubleType(), \
@@ -55,14 +56,40 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+# Tables whose rows belong to a reporting week through ``event_ts``.
+TIMED_TABLES = ("classifier_log", "validations", "tickets", "process_log")
+
+
 class LogTables:
-    """Lazy access to the tables under one root folder: ``LogTables(spark, root).validations``."""
+    """Lazy access to the tables under one root folder: ``LogTables(spark, root).validations``.
+
+    ``start`` and ``end`` (UTC instants, end exclusive) restrict the timed logs to a time
+    range; the predicate is on the stored ``event_ts`` column, so it reaches the Parquet
+    scan.  With ``optional`` a missing table reads as a typed empty table and its name is
+    recorded in ``missing``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, start=None, end=None, optional: bool = False):
         self.spark = spark
         self.root = root
+        self.start = start
+        self.end = end
+        self.optional = optional
+        self.missing: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        if self.optional:
+            from mailflow.sources.writers import read_optional
+            df, present = read_optional(self.spark, table_path(self.root, name), SCHEMAS[name])
+            if not present:
+                self.missing.add(name)
+        else:
+            df = read_table(self.spark, self.root, name)
+        if name in TIMED_TABLES:
+            if self.start is not None:
+                df = df.filter(F.col("event_ts") >= F.lit(self.start))
+            if self.end is not None:
+                df = df.filter(F.col("event_ts") < F.lit(self.end))
+        return df
