@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from mailflow.functions.sqltext import quote_ident, quote_str
 
 # Code point ranges whose compatibility decomposition is applied: Latin-1 Supplement,
-# Latin Extended-A and -B, and Latin Extended Additional.
-FOLD_RANGES = [(0x00A0, 0x0250), (0x1E00, 0x1F00)]
+# Latin Extended-A and -B, Latin Extended Additional, typographic spaces, ligatures
+# (Alphabetic Presentation Forms) and fullwidth ASCII.
+FOLD_RANGES = [(0x00A0, 0x0250), (0x1E00, 0x1F00), (0x2000, 0x200B), (0xFB00, 0xFB07), (0xFF01, 0xFF5F)]
 
 # Subtopic and topic phrases that collapse a label to the phrase itself.
 INVOICE_COPY_PHRASE = "Duplicado de factura"

@@ -19,7 +19,9 @@ CLASSIFIER_COLUMNS = ["id_lotus", "event_ts", "ingested_at", "proyecto", "log_ty
                       "sublocation", "subject", "question", "mail_to_agent"]
 UNCLASSIFIED_CATEGORIES = ("categoria no contemplada", "otros")
 EXTRACT_TEXT_COLUMNS = ("location", "sublocation", "subject", "question", "mail_to_agent")
-APPROX_RSD = 0.01
+# log2 of the sketch's register count: relative standard error about 0.8%, and exact
+# (coupon-list mode) for small groups.
+SKETCH_LG_K = 14
 
 
 def classification_latest_per_mail(classifier: DataFrame) -> DataFrame:
@@ -61,11 +63,15 @@ def customer_segment_conflicts(segments: DataFrame) -> DataFrame:
 
 
 def approx_distinct_mails_per_topic(classifier: DataFrame) -> DataFrame:
-    """HyperLogLog estimate of distinct base ids per (week, topic); relative error about 1%."""
+    """HyperLogLog sketch estimate of distinct base ids per (week, topic).
+
+    Sketches are built per task and merged, so a topic holding most rows never gathers its
+    ids in one place; small groups are counted exactly by the sketch's list mode.
+    """
     rows = classifier.filter((F.col("log_type") == CLASSIFIER_TYPE) & F.col("id_lotus").isNotNull()
                              & F.col("location").isNotNull())
     return with_week(rows).groupBy("week", "location").agg(
-        F.approx_count_distinct(base_id("id_lotus"), APPROX_RSD).cast("double").alias("approx_mails"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(base_id("id_lotus"), SKETCH_LG_K)).cast("double").alias("approx_mails"))
 
 
 def late_arrival_audit(classifier: DataFrame, process_log: DataFrame) -> DataFrame:
