@@ -56,15 +56,31 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
 
 
 def strip_accents_sql(arg: str) -> str:
-    """SQL text of ``strip_accents`` applied to the SQL expression ``arg``."""
+    """SQL text of ``strip_accents`` applied to the SQL expression ``arg``.
+
+    The multi-character expansions (ligatures and the like) are rare, so their
+    replacements run only on texts that contain one; other texts take a single
+    ``translate`` pass and one mark-removal pass.
+    """
     src, dst, multi = _fold_tables()
-    out = arg
+    expanded = arg
     for ch, rep in multi:
-        out = f"replace({out}, {quote_str(ch)}, {quote_str(rep)})"
-    out = f"translate({out}, {quote_str(src)}, {quote_str(dst)})"
+        expanded = f"replace({expanded}, {quote_str(ch)}, {quote_str(rep)})"
+    if multi:
+        has_multi = quote_str("[" + "".join(ch for ch, _ in multi) + "]")
+        expanded = f"CASE WHEN {arg} RLIKE {has_multi} THEN {expanded} ELSE {arg} END"
+    out = f"translate({expanded}, {quote_str(src)}, {quote_str(dst)})"
     return f"regexp_replace({out}, {quote_str(chr(92) + 'p{Mn}+')}, '')"
 
 
+@functools.lru_cache(maxsize=1)
+def _vanishing_class() -> str:
+    """Regex class of characters that fold to nothing but white space (or to nothing)."""
+    src, dst, multi = _fold_tables()
+    gone = [a for a, b in zip(src, dst) if not b.strip()] + [a for a, b in multi if not b.strip()]
+    return "(?U)[\\s\\p{Mn}\\x1c-\\x1f" + "".join(gone) + "]"
+
+
 def trim_unicode_sql(arg: str) -> str:
     return f"regexp_replace({arg}, {quote_str(_WHITESPACE_EDGES)}, '')"
 
@@ -96,9 +112,23 @@ def fold_text(c) -> Column:
     return _expr(fold_text_sql, c)
 
 
+def is_blank_text_sql(arg: str) -> str:
+    """SQL text of ``is_blank_text``.
+
+    Folding never shortens the characters that survive it, so a text with more than
+    three of them cannot fold to ``""`` or ``nan``.  Four ASCII letters or digits in a
+    row always survive, and a search for them stops at the first hit, so a long mail
+    body is settled after a few characters; only the rare rest is counted, and only
+    short texts are folded.
+    """
+    survivors = f"length(regexp_replace({arg}, {quote_str(_vanishing_class())}, ''))"
+    return (f"CASE WHEN {arg} IS NULL THEN true WHEN {arg} RLIKE '[0-9A-Za-z]{{4}}' THEN false "
+            f"WHEN {survivors} > 3 THEN false ELSE {fold_text_sql(arg)} IN ('', 'nan') END")
+
+
 def is_blank_text(c) -> Column:
     """True for null, or a text that folds to ``""`` or ``nan``."""
-    return _expr(lambda a: f"coalesce({fold_text_sql(a)} IN ('', 'nan'), true)", c)
+    return _expr(is_blank_text_sql, c)
 
 
 def is_blank_automation(c) -> Column:

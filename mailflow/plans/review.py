@@ -24,7 +24,7 @@ from mailflow.functions.text import BLANK_LABEL, blank_label, fold_text, is_blan
 from mailflow.operators.allocation import allocate_quota, take_ranked
 from mailflow.operators.dedup import first_per_key, oldest
 from mailflow.plans.common import CLASSIFIER_TYPE, is_validated, with_week
-from mailflow.plans.validation import REPORT_COLUMNS, first_validations
+from mailflow.plans.validation import REPORT_COLUMNS, first_validations, validation_report
 from mailflow.session import reliable_checkpoint
 from mailflow.sources.rules import ReviewRules, fold_name
 
@@ -53,11 +53,18 @@ def _required_blank(columns: list[str], names: tuple[str, ...]) -> Column:
     return blank
 
 
+POOL_COLUMNS = ["week", "id_correo", "event_ts", "automatismo_label", "segmento_label", "day"]
+
+
 def pool_rows(report: DataFrame, rules: ReviewRules) -> DataFrame:
-    """Validation-report rows eligible for review, with stratum labels and UTC day."""
+    """Keys of the validation-report rows eligible for review, with stratum labels and UTC day.
+
+    Only keys travel through counting, allocation and ranking; the report's wide text is
+    joined back for the drawn rows alone.
+    """
     rows = report.filter(~is_validated() & F.col("id_correo").isNotNull())
     rows = rows.filter(~_required_blank(report.columns, rules.required))
-    return rows.select(*report.columns, blank_label("automatismo").alias("automatismo_label"),
+    return rows.select("week", "id_correo", "event_ts", blank_label("automatismo").alias("automatismo_label"),
                        blank_label("segmento").alias("segmento_label"), utc_day("event_ts").alias("day"))
 
 
@@ -133,22 +140,26 @@ def sample_exact_per_day(pool: DataFrame, daily: DataFrame, bound: int = SAMPLE_
 CANDIDATE_TEXT = ["location", "sublocation", "subject", "question", "mail_to_agent"]
 
 
-def fixed_candidate_rows(classifier: DataFrame, validations: DataFrame, rules: ReviewRules,
-                         label: str = NO_ACTION) -> DataFrame:
-    """Classifier rows labelled ``label`` (topic or subtopic, folded), backfilled from validations."""
+def _labelled_candidates(classifier: DataFrame, rules: ReviewRules, label: str) -> DataFrame:
+    """Classification rows labelled ``label`` on topic or subtopic (folded), with every required field."""
     folded = fold_name(label)
     rows = classifier.filter((F.col("log_type") == CLASSIFIER_TYPE) & F.col("id_lotus").isNotNull()) \
         .select("id_lotus", "event_ts", *CANDIDATE_TEXT)
     rows = rows.filter((fold_text("location") == folded) | (fold_text("sublocation") == folded))
-    rows = rows.filter(~_required_blank(rows.columns, rules.required))
-    rows = with_week(rows)
+    return rows.filter(~_required_blank(rows.columns, rules.required))
+
+
+def fixed_candidate_rows(classifier: DataFrame, validations: DataFrame, rules: ReviewRules,
+                         label: str = NO_ACTION) -> DataFrame:
+    """Classifier rows labelled ``label`` (topic or subtopic, folded), backfilled from validations."""
+    rows = with_week(_labelled_candidates(classifier, rules, label))
     v = first_validations(validations).filter(F.col("id_correo").isNotNull()) \
         .select("week", F.col("id_correo").alias("id_lotus"), "documento", "segmento", "matricula_asesor")
-    joined = rows.join(v, ["week", "id_lotus"], "left")
+    joined = rows.select("week", "id_lotus", "event_ts").join(v, ["week", "id_lotus"], "left")
     segment = F.when(F.col("segmento").isNull() | (F.col("segmento") == ""), F.lit(MISSING_FILL)) \
         .otherwise(F.col("segmento"))
     return joined.select("week", "id_lotus", "event_ts", "documento", segment.alias("segmento"),
-                         "matricula_asesor", *CANDIDATE_TEXT)
+                         "matricula_asesor")
 
 
 def fixed_quota_candidates(candidate_rows: DataFrame) -> DataFrame:
@@ -173,10 +184,10 @@ def fixed_quota_sample(candidate_rows: DataFrame, pool: DataFrame, rules: Review
     return drawn.select("week", "id_lotus", "day", "segmento", "documento", "matricula_asesor", "event_ts")
 
 
-def _fixed_as_report_rows(drawn: DataFrame, candidate_rows: DataFrame, label: str) -> DataFrame:
+def _fixed_as_report_rows(drawn: DataFrame, classifier: DataFrame, rules: ReviewRules, label: str) -> DataFrame:
     """Drawn fixed-quota mails in the validation report layout, text joined back for drawn rows only."""
-    text = candidate_rows.join(drawn.select("week", "id_lotus", "event_ts"), ["week", "id_lotus", "event_ts"],
-                               "left_semi")
+    text = with_week(_labelled_candidates(classifier, rules, label)).join(
+        drawn.select("week", "id_lotus", "event_ts"), ["week", "id_lotus", "event_ts"], "left_semi")
     text = text.groupBy("week", "id_lotus", "event_ts").agg(
         F.min(F.struct(*CANDIDATE_TEXT)).alias("_t"))
     rows = drawn.join(text, ["week", "id_lotus", "event_ts"], "left")
@@ -197,38 +208,47 @@ def review_sample_parts(report: DataFrame, classifier: DataFrame, validations: D
     Returns ``(sample, stratum_table, fixed_population)``: the drawn rows in the report
     layout plus ``automatismo_label, segmento_label, day, source``; the strata after the
     fixed draw with population, weight, selected flag and quota; and per week the number
-    of distinct fixed-quota candidates.
+    of distinct fixed-quota candidates.  All three are small (bounded by the sample size
+    and the strata per week) and are stored once, so the summary and the workbook reuse
+    them.  ``report`` may be reduced to the pool's columns; the wide rows of the drawn
+    mails are computed again for those mails only.
     """
     pool = reliable_checkpoint(pool_rows(report, rules))
     cands = reliable_checkpoint(fixed_candidate_rows(classifier, validations, rules, label))
-    fixed = fixed_quota_sample(cands, pool, rules, label, sample_size, base_seed)
+    fixed = reliable_checkpoint(fixed_quota_sample(cands, pool, rules, label, sample_size, base_seed))
     rest = pool.join(fixed.select("week", F.col("id_lotus").alias("id_correo")), ["week", "id_correo"],
                      "left_anti")
-    table = strata(rest, rules)
+    table = reliable_checkpoint(strata(rest, rules))
     fixed_n = fixed.groupBy("week").agg(F.count(F.lit(1)).alias("_fixed"))
-    weekly = table.groupBy("week").agg(F.sum("population").alias("_pool")).join(fixed_n, "week", "left") \
+    weekly = reliable_checkpoint(
+        table.groupBy("week").agg(F.sum("population").alias("_pool")).join(fixed_n, "week", "left")
         .select("week", F.coalesce("_fixed", F.lit(0)).alias("_fixed"),
-                F.least(F.lit(sample_size), F.col("_pool") + F.coalesce("_fixed", F.lit(0))).alias("_target"))
+                F.least(F.lit(sample_size), F.col("_pool") + F.coalesce("_fixed", F.lit(0))).alias("_target")))
     small_target = F.col("_target") - (F.col("_fixed") if strict_budget else F.lit(0))
     small = small_strata_selection(table.join(weekly, "week"), min_full_stratum, small_target) \
         .filter("selected").select(*STRATUM, F.lit(True).alias("selected"))
-    table = table.join(small, STRATUM, "left").withColumn("selected", F.coalesce("selected", F.lit(False)))
+    table = reliable_checkpoint(
+        table.join(small, STRATUM, "left").withColumn("selected", F.coalesce("selected", F.lit(False))))
     taken_whole = table.filter("selected").groupBy("week").agg(F.sum("population").alias("_small"))
     budget = weekly.join(taken_whole, "week", "left").select(
         "week", (F.col("_target") - F.col("_fixed") - F.coalesce("_small", F.lit(0))).alias("_budget"))
     others = table.filter(~F.col("selected")).join(budget, "week")
-    alloc = allocate_quota(others, ["week"], ["automatismo_label", "segmento_label"], "population",
-                           F.col("weight"), F.col("_budget")).drop("_budget")
+    alloc = reliable_checkpoint(allocate_quota(others, ["week"], ["automatismo_label", "segmento_label"],
+                                               "population", F.col("weight"), F.col("_budget")).drop("_budget"))
     table = table.filter("selected").withColumn("k", F.col("population")).unionByName(alloc)
 
-    daily = daily_quota_allocation(rest, alloc)
+    daily = reliable_checkpoint(daily_quota_allocation(rest, alloc))
     drawn = sample_exact_per_day(rest, daily, sample_size, base_seed).withColumn("source", F.lit("sampled"))
-    whole = rest.join(small.select(*STRATUM), STRATUM, "left_semi").withColumn("source", F.lit("small"))
+    whole = rest.join(table.filter("selected").select(*STRATUM), STRATUM, "left_semi").withColumn("source", F.lit("small"))
+    picked = drawn.select(*POOL_COLUMNS, "source").unionByName(whole.select(*POOL_COLUMNS, "source"))
     columns = [*REPORT_COLUMNS, "automatismo_label", "segmento_label", "day", "source"]
-    sample = (_fixed_as_report_rows(fixed, cands, label).select(*columns)
-              .unionByName(whole.select(*columns)).unionByName(drawn.select(*columns)))
+    picked = reliable_checkpoint(picked)
+    picked_rows = validation_report(validations, classifier, picked).join(picked.drop("event_ts"),
+                                                                          ["week", "id_correo"])
+    sample = (_fixed_as_report_rows(fixed, classifier, rules, label).select(*columns)
+              .unionByName(picked_rows.select(*columns)))
     fixed_population = cands.groupBy("week").agg(F.count_distinct("id_lotus").alias("population"))
-    return sample, table, fixed_population
+    return reliable_checkpoint(sample), reliable_checkpoint(table), reliable_checkpoint(fixed_population)
 
 
 def review_sample(sample: DataFrame) -> DataFrame:

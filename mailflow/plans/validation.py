@@ -29,22 +29,34 @@ MISSING_STATUS = "Sin Validado"
 MISSING_SEGMENT = "Sin Segmento"
 
 
-def first_validations(validations: DataFrame) -> DataFrame:
-    """Earliest validation per (week, raw id_correo); null ids form one group."""
+def first_validations(validations: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Earliest validation per (week, raw id_correo); null ids form one group.
+
+    With ``keys`` (week, id_correo) only those mails are computed: the rows are reduced to
+    them before the per-mail choice, which depends on a mail's own rows alone.
+    """
     v = with_week(validations.select(*VALIDATION_COLUMNS))
+    if keys is not None:
+        v = v.join(keys.select("week", "id_correo"), ["week", "id_correo"], "left_semi")
     return first_per_key(v, ["week", "id_correo"], [oldest("event_ts")], VALIDATION_COLUMNS[1:])
 
 
-def first_classifications(classifier: DataFrame) -> DataFrame:
-    """Earliest assistant classification per (week, id_lotus)."""
+def first_classifications(classifier: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Earliest assistant classification per (week, id_lotus), optionally for the given mails only."""
     c = with_week(classifier.filter(assistant_classification_filter()).select(*CLASSIFICATION_COLUMNS))
+    if keys is not None:
+        c = c.join(keys.select("week", F.col("id_correo").alias("id_lotus")), ["week", "id_lotus"], "left_semi")
     return first_per_key(c, ["week", "id_lotus"], [oldest("event_ts")], CLASSIFICATION_COLUMNS[1:])
 
 
-def validation_report(validations: DataFrame, classifier: DataFrame) -> DataFrame:
-    """One row per (week, raw id_correo): first validation, first classification, missing-contact flag."""
-    v = first_validations(validations)
-    c = first_classifications(classifier).select(
+def validation_report(validations: DataFrame, classifier: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """One row per (week, raw id_correo): first validation, first classification, missing-contact flag.
+
+    ``keys`` (week, id_correo) restricts the report to those mails, for callers that
+    need the wide rows of a few chosen mails only.
+    """
+    v = first_validations(validations, keys)
+    c = first_classifications(classifier, keys).select(
         "week", "id_lotus", F.col("event_ts").alias("ia_timestamp"), "location", "sublocation", "subject",
         "question", "mail_to_agent")
     joined = v.join(c, (v["week"] == c["week"]) & (v["id_correo"] == c["id_lotus"]), "left").drop(c["week"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,10 +72,14 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Materialise ``df`` as a table in the shared checkpoint folder and read it back.
 
     Used where one intermediate table feeds several branches of a job: the branches read
     the stored copy instead of recomputing it, and a lost executor only costs a re-read.
+    Writing a table computes ``df`` once (an RDD checkpoint would compute it twice unless
+    cached) and the copy is columnar, so later readers prune columns.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -28,11 +28,14 @@ def test_fold_matches_python(spark):
 
 
 def test_blank_rules(spark):
-    rows = [(None,), ("",), (" ",), ("NaN",), (" nan ",), ("(blank)",), ("x",), ("\t",)]
+    rows = [(None,), ("",), (" ",), ("NaN",), (" nan ",), ("(blank)",), ("x",), ("\t",),
+            ("\u00b4n\u0301a\u0308n\u00a0" + " " * 5000,), ("\u2003" * 100 + "NAN",), ("nana",), ("ab c",),
+            ("\u00f1an",), ("n a n",)]
     df = spark.createDataFrame(rows, "s string")
     got = df.select(is_blank_text("s").alias("t"), is_blank_automation("s").alias("a")).collect()
-    assert [r.t for r in got] == [True, True, True, True, True, False, False, True]
-    assert [r.a for r in got] == [True, True, True, False, False, True, False, True]
+    assert [r.t for r in got] == [True, True, True, True, True, False, False, True, True, True, False, False,
+                                  True, False]
+    assert [r.a for r in got][:8] == [True, True, True, False, False, True, False, True]
 
 
 def test_ids(spark):
