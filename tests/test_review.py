@@ -7,39 +7,35 @@ from pyspark.sql import functions as F
 
 from mailflow import jobs
 from mailflow.plans import review
-from mailflow.plans.validation import REPORT_COLUMNS
+from mailflow.plans.validation import validation_report
 from mailflow.sources.rules import ReviewRules
 from mailflow.sources.tables import SCHEMAS
 
 UTC = dt.timezone.utc
-WEEK = dt.date(2026, 1, 5)
 RULES = ReviewRules(default=1.0, automatismo={}, segmento={}, pair={}, fixed={"Accion no requerida": 4},
                     automatismo_exact={}, required=("Question", "MailToAgent"))
 
 
-def _report(spark, strata):
-    rows = []
+def _logs(spark, strata, fixed):
+    """Validation and classifier rows (made up for the test) for strata of non-validated mails."""
+    validations, classifier = [], []
     for automation, size in strata:
         for i in range(size):
             ts = dt.datetime(2026, 1, 5 + i % 5, 10, 0, i % 60, tzinfo=UTC)
-            rows.append((WEEK, f"MB{automation}{i:04d}", ts, "NO VALIDADO", automation, "PE", "D1", "u1@corp.example",
-                         None, None, None, None, "s", "q", "{}", False))
-    schema = ("week date, id_correo string, event_ts timestamp, validado string, automatismo string, segmento string, "
-              "documento string, matricula_asesor string, id_lotus string, ia_timestamp timestamp, location string, "
-              "sublocation string, subject string, question string, mail_to_agent string, faltan_datos boolean")
-    return spark.createDataFrame(rows, schema).select(*REPORT_COLUMNS)
-
-
-def _classifier(spark, n):
-    rows = [(f"MBF{i:04d}", dt.datetime(2026, 1, 6, 9, i, tzinfo=UTC), dt.datetime(2026, 1, 6, 9, i, tzinfo=UTC),
-             "MAIL_ASSISTANT", "Clasificador", 1, "Accion no requerida", "Consulta", "s", "q", "{}") for i in range(n)]
-    return spark.createDataFrame(rows, SCHEMAS["classifier_log"])
+            mail = f"MB{automation}{i:04d}"
+            validations.append((mail, ts, "NO VALIDADO", automation, "PE", "D1", "u1@corp.example"))
+            classifier.append((mail, ts, ts, "MAIL_ASSISTANT", "Clasificador", 1, "Consultas", "Otros", "s", "q", "{}"))
+    for i in range(fixed):
+        ts = dt.datetime(2026, 1, 6, 9, i, tzinfo=UTC)
+        classifier.append((f"MBF{i:04d}", ts, ts, "MAIL_ASSISTANT", "Clasificador", 1, "Accion no requerida",
+                           "Consulta", "s", "q", "{}"))
+    return (spark.createDataFrame(validations, SCHEMAS["validations"]),
+            spark.createDataFrame(classifier, SCHEMAS["classifier_log"]))
 
 
 def test_small_strata_overshoot_and_strict_budget(spark):
-    report = _report(spark, [("A", 4), ("B", 4), ("C", 50)])
-    classifier = _classifier(spark, 4)
-    validations = spark.createDataFrame([], SCHEMAS["validations"])
+    validations, classifier = _logs(spark, [("A", 4), ("B", 4), ("C", 50)], 4)
+    report = validation_report(validations, classifier)
     loose, _, _ = review.review_sample_parts(report, classifier, validations, RULES, sample_size=10)
     strict, _, _ = review.review_sample_parts(report, classifier, validations, RULES, sample_size=10,
                                               strict_budget=True)
