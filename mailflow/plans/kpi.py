@@ -18,6 +18,7 @@ from mailflow.plans.common import is_validated
 SEGMENTS = ("GGCC", "ME", "PE")
 SEGMENT_ALIASES = {"GC": "GGCC"}
 OVERALL = "overall"
+MAX_TOPICS = 1_000
 
 
 def mail_segment(c) -> F.Column:
@@ -66,8 +67,11 @@ def kpi_topic_funnel_detail(segmented: DataFrame, tickets: DataFrame, rules: Dat
         .groupBy("week", "kpi_topic", "level").agg(F.count(F.lit(1)).alias("tickets"))
 
     weeks = topic_rows.select("week").unionByName(tickets.select("week")).distinct()
-    topics = rules.select(F.collect_set("kpi_topic")).scalar()
-    grid = weeks.select("week", F.explode(topics).alias("kpi_topic")) \
+    topics = rules.select("kpi_topic").distinct().limit(MAX_TOPICS + 1).collect()
+    if len(topics) > MAX_TOPICS:
+        raise ValueError(f"kpi_topics names more than {MAX_TOPICS} topics; it is expected to be configuration")
+    topics = sorted(r["kpi_topic"] for r in topics)
+    grid = weeks.select("week", F.explode(F.array(*[F.lit(t) for t in topics])).alias("kpi_topic")) \
         .select("week", "kpi_topic", F.explode(F.array(*[F.lit(s) for s in SEGMENTS])).alias("level"))
     seg = (grid.join(mails, ["week", "kpi_topic", "level"], "left")
            .join(ticket_counts, ["week", "kpi_topic", "level"], "left")
