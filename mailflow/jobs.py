@@ -366,6 +366,10 @@ WEEKLY_REPORTS = [
     ("segment_mail_totals", segment_mail_totals), ("segment_by_subtopic", segment_by_subtopic),
     ("segment_by_topic", segment_by_topic), ("kpi_topic_funnel", kpi_topic_funnel), ("kpi_headline", kpi_headline),
     ("stats_report", stats_report, ("sheet", "week")), ("mail_overview", mail_overview),
+    ("extract_classifier_log", extract_classifier_log, ("folder_label",)),
+    ("extract_robot_log", extract_robot_log, ("folder_label",)),
+    ("extract_context_log", extract_context_log, ("folder_label",)),
+    ("handling_time_context", handling_time_context, ("topic",)),
 ]
 
 # Input tables of each weekly report.
@@ -389,6 +393,8 @@ REPORT_INPUTS = {
     "stats_report": ["validations", "classifier_log", "process_log", "customer_segments", "tickets", "kpi_topics",
                      "review_weights"],
     "mail_overview": ["classifier_log", "validations", "process_log", "tickets"],
+    "extract_classifier_log": ["classifier_log"], "extract_robot_log": ["process_log"],
+    "extract_context_log": ["process_log"], "handling_time_context": ["process_log"],
 }
 
 
