@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from mailflow.plans import (
     classification, execution, extraction, kpi, overview, review, stats, tickets, timing, topics, validation, weekly,
 )
-from mailflow.session import scratch_path
+from mailflow.session import reliable_checkpoint, scratch_path
 from mailflow.sources.rules import load_review_rules
 from mailflow.sources.tables import LogTables
 
@@ -33,20 +33,30 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
     return validation.validation_report(t.validations, t.classifier_log)
 
 
+def _validation_mails(spark: SparkSession, root: str) -> DataFrame:
+    """The validation columns of the validation report: the first validation per (week, raw id).
+
+    The report adds the week's first classification by a left join on a unique key, which
+    changes neither the rows nor these columns, so reports that need only them skip the
+    classifier log and its wide text.
+    """
+    return validation.first_validations(_t(spark, root).validations)
+
+
 def validation_summary(spark: SparkSession, root: str) -> DataFrame:
-    return validation.validation_summary(validation_report(spark, root))
+    return validation.validation_summary(_validation_mails(spark, root))
 
 
 def validation_status_counts(spark: SparkSession, root: str) -> DataFrame:
-    return validation.validation_status_counts(validation_report(spark, root))
+    return validation.validation_status_counts(_validation_mails(spark, root))
 
 
 def validation_pivot(spark: SparkSession, root: str) -> DataFrame:
-    return validation.validation_pivot(validation_report(spark, root))
+    return validation.validation_pivot(_validation_mails(spark, root))
 
 
 def sorted_validation_detail(spark: SparkSession, root: str) -> DataFrame:
-    return validation.sorted_validation_detail(validation_report(spark, root))
+    return validation.sorted_validation_detail(_validation_mails(spark, root))
 
 
 def validation_latest_per_mail(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +66,7 @@ def validation_latest_per_mail(spark: SparkSession, root: str) -> DataFrame:
 # Execution ------------------------------------------------------------------------------
 
 def execution_report(spark: SparkSession, root: str) -> DataFrame:
-    return execution.execution_report(validation_report(spark, root), _t(spark, root).process_log)
+    return execution.execution_report(_validation_mails(spark, root), _t(spark, root).process_log)
 
 
 def execution_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -198,13 +208,13 @@ def kpi_headline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_funnel_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    report = validation_report(spark, root)
+    report = _validation_mails(spark, root)
     return kpi.weekly_funnel_by_segment(report, execution.execution_report(report, _t(spark, root).process_log),
                                         ticket_report(spark, root))
 
 
 def customer_week_activity(spark: SparkSession, root: str) -> DataFrame:
-    return kpi.customer_week_activity(validation_report(spark, root), ticket_report(spark, root),
+    return kpi.customer_week_activity(_validation_mails(spark, root), ticket_report(spark, root),
                                       _t(spark, root).customer_segments)
 
 
@@ -348,8 +358,10 @@ def period_label_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def stats_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
+    detail = reliable_checkpoint(_kpi_detail(spark, root))
+    headline = kpi.kpi_headline(detail, t.kpi_topics, customer_not_found_count(spark, root))
     return stats.stats_report(
-        kpi_headline(spark, root), kpi_topic_funnel(spark, root), validation_summary(spark, root),
+        headline, kpi.kpi_topic_funnel(detail), validation_summary(spark, root),
         validation_status_counts(spark, root), ticket_pivot(spark, root), validation_pivot(spark, root),
         execution_pivot(spark, root), review_sample_summary(spark, root), t.review_weights, t.kpi_topics)
 
