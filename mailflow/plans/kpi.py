@@ -42,7 +42,9 @@ def kpi_topic_funnel_detail(segmented: DataFrame, tickets: DataFrame, rules: Dat
 
     ``segmented`` holds the classified-and-handled mail rows with their dimension segment.
     The topic and subtopic crosstabs would add only zero cells, which change no sum, so
-    the counts are taken from one aggregate of those rows; folding runs on its labels.
+    the counts are taken from one aggregate of those rows.  Mails and tickets are counted
+    per raw label first and labels are folded per count cell, never per row.  The rules
+    table is broadcast: it is configuration, a few rows per KPI topic.
     """
     rules = rules.select("kpi_topic", "match_on", fold_text("mail_label").alias("label"),
                          fold_text("ticket_label").alias("ticket"))
@@ -61,10 +63,12 @@ def kpi_topic_funnel_detail(segmented: DataFrame, tickets: DataFrame, rules: Dat
     all_mails = mail_rows.filter(F.col("match_on") == "topic") \
         .groupBy("week", "level").agg(F.sum("n").cast("bigint").alias("all_mails"))
     ticket_rules = rules.select("kpi_topic", "ticket").distinct()
-    ticket_rows = tickets.filter(F.col("segmento").isin(*SEGMENTS)) \
-        .select("week", fold_text("automatismo").alias("ticket"), F.col("segmento").alias("level"))
+    ticket_cells = tickets.filter(F.col("segmento").isin(*SEGMENTS)) \
+        .groupBy("week", "automatismo", "segmento").agg(F.count(F.lit(1)).alias("n"))
+    ticket_rows = ticket_cells.select("week", fold_text("automatismo").alias("ticket"),
+                                      F.col("segmento").alias("level"), "n")
     ticket_counts = ticket_rows.join(F.broadcast(ticket_rules), "ticket") \
-        .groupBy("week", "kpi_topic", "level").agg(F.count(F.lit(1)).alias("tickets"))
+        .groupBy("week", "kpi_topic", "level").agg(F.sum("n").cast("bigint").alias("tickets"))
 
     weeks = topic_rows.select("week").unionByName(tickets.select("week")).distinct()
     topics = rules.select("kpi_topic").distinct().limit(MAX_TOPICS + 1).collect()
