@@ -1,0 +1,21 @@
+"""Folding labels once per distinct value.
+
+Labels (topics, subtopics, automations) take few distinct values over many rows, and
+folding is a long expression.  ``with_folded`` folds each distinct label once and joins
+the result back; the distinct step is combined map-side and the label table is small, so
+Spark broadcasts it when its measured size allows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mailflow.functions.text import fold_text
+
+
+def with_folded(df: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name`` = the folded form of ``column`` (null for a null label)."""
+    labels = df.select(column).filter(F.col(column).isNotNull()).distinct()
+    folded = labels.select(F.col(column).alias("_label"), fold_text(column).alias(name))
+    return df.join(folded, df[column] == folded["_label"], "left").drop("_label")

@@ -4,7 +4,7 @@
 task.  Here the rows are range-partitioned on (group, order) so that every task sorts a
 slice, each row gets its index inside its slice, and a slice's offset inside the group is
 the number of group rows in the slices before it, taken from a tiny per-slice count
-table.  The sliced table is checkpointed so both uses see the same slices.
+table.  The sliced table is stored once so both uses see the same slices.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailflow.session import checkpoint_root
+from mailflow.session import reliable_checkpoint
 
 
 def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "position",
@@ -22,14 +22,13 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], name
     """Add ``name`` = 1-based rank of each row by ``order`` within ``group``; ``order`` must be total."""
     group = list(group)
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(g).asc_nulls_first() for g in group] + list(order)
     sliced = (df.repartitionByRange(n, *sort_cols)
               .sortWithinPartitions(*sort_cols)
               .withColumn("_slice", F.spark_partition_id())
               .withColumn("_idx", F.monotonically_increasing_id()))
-    sliced = sliced.checkpoint(eager=True)
+    sliced = reliable_checkpoint(sliced)
     counts = sliced.groupBy("_slice", *group).agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_slice", *group, "_first",

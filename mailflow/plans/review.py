@@ -23,6 +23,7 @@ from mailflow.functions.seeds import stable_seed
 from mailflow.functions.text import BLANK_LABEL, blank_label, fold_text, is_blank_text
 from mailflow.operators.allocation import allocate_quota, take_ranked
 from mailflow.operators.dedup import first_per_key, oldest
+from mailflow.operators.labels import with_folded
 from mailflow.plans.common import CLASSIFIER_TYPE, is_validated, with_week
 from mailflow.plans.validation import REPORT_COLUMNS, first_validations, validation_report
 from mailflow.session import reliable_checkpoint
@@ -145,7 +146,8 @@ def _labelled_candidates(classifier: DataFrame, rules: ReviewRules, label: str)
     folded = fold_name(label)
     rows = classifier.filter((F.col("log_type") == CLASSIFIER_TYPE) & F.col("id_lotus").isNotNull()) \
         .select("id_lotus", "event_ts", *CANDIDATE_TEXT)
-    rows = rows.filter((fold_text("location") == folded) | (fold_text("sublocation") == folded))
+    rows = with_folded(with_folded(rows, "location", "_loc"), "sublocation", "_sub")
+    rows = rows.filter((F.col("_loc") == folded) | (F.col("_sub") == folded)).drop("_loc", "_sub")
     return rows.filter(~_required_blank(rows.columns, rules.required))
 
 
