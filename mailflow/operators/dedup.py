@@ -35,6 +35,11 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column] =
     ``order`` holds ascending sort keys (see ``newest`` and ``oldest``).  Ties are broken
     by ``columns`` (default: every non-key column, in table order), ascending with nulls
     first.  The result has the key columns followed by ``columns``.
+
+    The chosen row is a lexicographic minimum, and the leading fields of a minimum are the
+    minimum of the leading fields; so a caller that needs only the first columns of the
+    tie-break order may pass just those and get the same values, without moving the
+    later (often wide) columns through the shuffle.
     """
     keys = list(keys)
     if columns is None:

@@ -30,7 +30,9 @@ def classification_latest_per_mail(classifier: DataFrame) -> DataFrame:
     rows = classifier.filter(assistant_classification_filter()).select(*CLASSIFIER_COLUMNS) \
         .withColumn("mail_id", base_id("id_lotus"))
     label = F.struct("location", "sublocation")
-    best = F.min(F.struct(newest("event_ts").alias("_o0"), *[F.col(c) for c in CLASSIFIER_COLUMNS])).alias("_b")
+    # Columns after sublocation only break ties the output cannot see (see first_per_key).
+    leading = CLASSIFIER_COLUMNS[:CLASSIFIER_COLUMNS.index("sublocation") + 1]
+    best = F.min(F.struct(newest("event_ts").alias("_o0"), *[F.col(c) for c in leading])).alias("_b")
     agg = rows.groupBy("mail_id").agg(best, F.count(F.lit(1)).alias("n_rows"),
                                       F.min(label).alias("_lo"), F.max(label).alias("_hi"))
     return agg.select("mail_id", F.col("_b.event_ts").alias("event_ts"), F.col("_b.location").alias("location"),

@@ -34,6 +34,11 @@ VALIDATION_COLUMNS = ["id_correo", "event_ts", "validado", "automatismo", "segme
                       "matricula_asesor"]
 
 
+def _through(columns: list[str], last: str) -> list[str]:
+    """The tie-break columns up to ``last``: enough to pick the same row's leading values."""
+    return columns[:columns.index(last) + 1]
+
+
 def _key(c: str) -> F.Column:
     return F.coalesce(base_id(c), F.lit(""))
 
@@ -42,10 +47,10 @@ def mail_overview(classifier: DataFrame, validations: DataFrame, exec_rollup: Da
                   ticket_rollup: DataFrame) -> DataFrame:
     c = with_week(classifier.filter(assistant_classification_filter(require_id=False))
                   .select(*CLASSIFIER_COLUMNS)).withColumn("mail_id", _key("id_lotus"))
-    c = first_per_key(c, ["week", "mail_id"], [newest("event_ts")], CLASSIFIER_COLUMNS) \
+    c = first_per_key(c, ["week", "mail_id"], [newest("event_ts")], _through(CLASSIFIER_COLUMNS, "sublocation")) \
         .select("week", "mail_id", F.col("event_ts").alias("ia_timestamp"), "location", "sublocation")
     v = with_week(validations.select(*VALIDATION_COLUMNS)).withColumn("mail_id", _key("id_correo"))
-    v = first_per_key(v, ["week", "mail_id"], [newest("event_ts")], VALIDATION_COLUMNS) \
+    v = first_per_key(v, ["week", "mail_id"], [newest("event_ts")], _through(VALIDATION_COLUMNS, "documento")) \
         .select("week", "mail_id", "validado", "automatismo", "segmento", "documento")
     e = exec_rollup.select("week", "mail_id", "ejecucion_encontrados", "ejecucion_rows")
     t = ticket_rollup.select("week", "mail_id", "fichas_rows", "fichas_automatismos", "tiene_ficha")

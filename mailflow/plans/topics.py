@@ -25,10 +25,10 @@ PROCESS_COLUMNS = ["event_id", "idu", "event_ts", "ingested_at", "entorno", "ori
 def classified_trace_join(classifier: DataFrame, process_log: DataFrame) -> DataFrame:
     """Per (week, id): first classification joined to first robot result of the same raw id."""
     c = with_week(classifier.filter(assistant_classification_filter()).select(*CLASSIFIER_COLUMNS))
+    # Only location and sublocation are used; later tie-break columns cannot change them.
     c = first_per_key(c, ["week", "id_lotus"], [oldest("event_ts")], ["event_ts", "ingested_at", "proyecto",
                                                                     "log_type", "cantidad", "location",
-                                                                    "sublocation", "subject", "question",
-                                                                    "mail_to_agent"])
+                                                                    "sublocation"])
     r = with_week(process_log.filter(robot_result_filter()).select(*PROCESS_COLUMNS))
     r = first_per_key(r, ["week", "idu"], [oldest("event_ts")], PROCESS_COLUMNS)
     joined = c.select("week", "id_lotus", "location", "sublocation").join(

@@ -50,7 +50,8 @@ def latest_classification_updates(classifier_stream: DataFrame) -> DataFrame:
     """Streaming aggregate: per mail, newest row, row count and label range."""
     rows = classifier_stream.filter(assistant_classification_filter()).select(*CLASSIFIER_COLUMNS) \
         .withColumn("mail_id", base_id("id_lotus"))
-    best = F.min(F.struct(newest("event_ts").alias("_o0"), *[F.col(c) for c in CLASSIFIER_COLUMNS])).alias("_b")
+    leading = CLASSIFIER_COLUMNS[:CLASSIFIER_COLUMNS.index("sublocation") + 1]
+    best = F.min(F.struct(newest("event_ts").alias("_o0"), *[F.col(c) for c in leading])).alias("_b")
     label = F.struct("location", "sublocation")
     agg = rows.groupBy("mail_id").agg(best, F.count(F.lit(1)).alias("n_rows"), F.min(label).alias("_lo"),
                                       F.max(label).alias("_hi"))
