@@ -131,9 +131,9 @@ def daily_quota_allocation(pool: DataFrame, stratum_quota: DataFrame) -> DataFra
 def sample_exact_per_day(pool: DataFrame, daily: DataFrame, bound: int = SAMPLE_SIZE,
                          base_seed: int = BASE_SEED) -> DataFrame:
     """Exactly ``k`` pool rows per (stratum, day), ranked by MD5 of ``day_seed|id_correo``."""
-    cells = seeds(daily.filter(F.col("k") > 0).select(*STRATUM, "day", "k"), base_seed)
-    rows = pool.join(cells, [*STRATUM, "day"])
-    return take_ranked(rows, [*STRATUM, "day"], "day_seed", "id_correo", "k", bound)
+    quotas = daily.filter(F.col("k") > 0).select(*STRATUM, "day", "k")
+    return take_ranked(seeds(pool, base_seed), [*STRATUM, "day"], "day_seed", "id_correo", quotas, bound) \
+        .drop("stratum_seed", "day_seed")
 
 
 # Fixed quota of no-action classifier mails -----------------------------------------------
@@ -180,9 +180,8 @@ def fixed_quota_sample(candidate_rows: DataFrame, pool: DataFrame, rules: Review
         .withColumn("automatismo_label", F.lit(label)).withColumn("segmento_label", F.lit(FIXED_SEGMENT))
     days = firsts.groupBy(*STRATUM, "day").agg(F.count(F.lit(1)).alias("population"))
     daily = allocate_quota(days, STRATUM, ["day"], "population", None, F.lit(quota))
-    cells = seeds(daily.filter(F.col("k") > 0), base_seed).select(*STRATUM, "day", "day_seed", "k")
-    drawn = take_ranked(firsts.join(cells, [*STRATUM, "day"]), [*STRATUM, "day"], "day_seed", "id_lotus", "k",
-                        max(quota, 1))
+    quotas = daily.filter(F.col("k") > 0).select(*STRATUM, "day", "k")
+    drawn = take_ranked(seeds(firsts, base_seed), [*STRATUM, "day"], "day_seed", "id_lotus", quotas, max(quota, 1))
     return drawn.select("week", "id_lotus", "day", "segmento", "documento", "matricula_asesor", "event_ts")
 
 
