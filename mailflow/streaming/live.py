@@ -12,9 +12,9 @@ a minimum and a set union, so replaying a batch gives the same tables; a later,
 earlier-timestamped validation replaces the one counted before.
 
 ``topic_counts``: classification counts per (week, topic) of rows that arrive within 72
-hours of their event; later rows are counted as dropped.  A week closes 72 hours after
-its end in arrival time: no row arriving later can count for it.  Each batch writes its
-partial counts under its batch id (replaced on replay), and the result sums them.
+hours of their event, as a windowed aggregation whose watermark closes each week 72
+hours after its end; later rows are counted as dropped by a stateless second query that
+writes each batch's counts under its batch id (replaced on replay).
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailflow.functions.calendar import week_start
+from mailflow.functions.calendar import utc_day, week_start
 from mailflow.functions.ids import base_id
 from mailflow.operators.dedup import first_per_key, newest, oldest
 from mailflow.plans.common import assistant_classification_filter, context_execution_filter, is_validated
@@ -154,33 +154,93 @@ def read_execution_rate(spark: SparkSession, root: str) -> DataFrame:
 
 # Topic counts with a 72-hour lateness limit ---------------------------------------------------
 
-def _partial_topic_counts(root: str):
+# Weekly event-time windows: seven days starting Sunday 23:00 UTC, i.e. offset from the
+# epoch (a Thursday 00:00 UTC) by three days and 23 hours.
+WEEK_WINDOW = ("7 days", "7 days", "95 hours")
+LATE_LIMIT = "72 hours"
+
+
+def _assistant_topic_rows(classifier_stream: DataFrame) -> DataFrame:
+    rows = classifier_stream.filter((F.col("proyecto") == "MAIL_ASSISTANT") & (F.col("log_type") == "Clasificador")
+                                    & F.col("location").isNotNull())
+    late = (F.unix_micros("ingested_at") - F.unix_micros("event_ts")) > F.lit(LATE_LIMIT_SECONDS * 1_000_000)
+    return rows.select("event_ts", "ingested_at", "location", late.alias("late"))
+
+
+def on_time_topic_counts(classifier_stream: DataFrame) -> DataFrame:
+    """Streaming weekly counts of rows within the lateness limit, closed by the watermark.
+
+    The watermark trails the newest event time by 72 hours, so a week's window closes 72
+    hours after its end and its state is dropped.  Rows arrive in ingestion order and a
+    counted row is at most 72 hours old on arrival, so no counted row is ever behind the
+    watermark, provided no row is ingested before its own event time (a row stamped in
+    the future would move the watermark ahead of the rows still to come).
+    """
+    rows = _assistant_topic_rows(classifier_stream).filter(~F.col("late")).withWatermark("event_ts", LATE_LIMIT)
+    counts = rows.groupBy(F.window("event_ts", *WEEK_WINDOW).alias("w"), "location").agg(
+        F.count(F.lit(1)).alias("n"))
+    week = utc_day(F.col("w.start") + F.expr("INTERVAL 1 HOUR"))
+    return counts.select(week.alias("week"), "location", "n")
+
+
+def _upsert_week_counts(store: str):
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        weeks = _weeks_in(batch)
+        if not weeks:
+            return
+        stored = read_stored(spark, store)
+        merged = batch
+        if stored is not None:
+            kept = stored.filter(F.col("week").isin(weeks)).join(batch.select("week", "location"),
+                                                                 ["week", "location"], "left_anti")
+            merged = batch.unionByName(kept.select(F.col("week").cast("date").alias("week"), "location", "n"))
+        write_partitions(reliable_checkpoint(merged), store)
+    return upsert
+
+
+def _late_partials(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter((F.col("proyecto") == "MAIL_ASSISTANT") & (F.col("log_type") == "Clasificador"))
-        late = (F.unix_micros("ingested_at") - F.unix_micros("event_ts")) > F.lit(LATE_LIMIT_SECONDS * 1_000_000)
-        partial = rows.filter(F.col("location").isNotNull()).withColumn("week", week_start("event_ts")) \
-            .groupBy("week", "location").agg(F.count_if(~late).alias("n"), F.count_if(late).alias("dropped_late"))
+        rows = _assistant_topic_rows(batch)
+        partial = rows.filter("late").withColumn("week", week_start("event_ts")) \
+            .groupBy("week", "location").agg(F.count(F.lit(1)).alias("dropped_late"))
         arrived = batch.agg(F.max("ingested_at").alias("arrived_until"))
         partial.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/partials")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/late")
         arrived.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/progress")
     return write
 
 
 def start_topic_counts(classifier_stream: DataFrame, root: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    writer = classifier_stream.writeStream.option("checkpointLocation", checkpoint) \
-        .foreachBatch(_partial_topic_counts(root))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+                       available_now: bool = True) -> list[StreamingQuery]:
+    """Two queries on one stream: watermarked on-time counts, and per-batch counts of late rows.
+
+    Late rows are counted without state: each batch writes its counts under its batch id
+    (replaced if the batch is replayed), and the result sums them.
+    """
+    counted = (on_time_topic_counts(classifier_stream).writeStream.outputMode("update")
+               .option("checkpointLocation", f"{checkpoint}/on_time").foreachBatch(_upsert_week_counts(f"{root}/on_time")))
+    late = (classifier_stream.writeStream.option("checkpointLocation", f"{checkpoint}/late")
+            .foreachBatch(_late_partials(root)))
+    if available_now:
+        counted, late = counted.trigger(availableNow=True), late.trigger(availableNow=True)
+    return [counted.start(), late.start()]
 
 
 def read_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts per (week, topic); ``closed`` tells whether the week's 72-hour window has passed."""
-    partials = spark.read.parquet(f"{root}/partials")
+    on_time = read_stored(spark, f"{root}/on_time")
+    late = read_stored(spark, f"{root}/late")
     until = spark.read.parquet(f"{root}/progress").agg(F.max("arrived_until")).first()[0]
-    counts = partials.groupBy(F.col("week").cast("date").alias("week"), "location").agg(
-        F.sum("n").cast("bigint").alias("n"), F.sum("dropped_late").cast("bigint").alias("dropped_late"))
+    n = on_time.select(F.col("week").cast("date").alias("week"), "location", "n") if on_time is not None else \
+        spark.createDataFrame([], "week date, location string, n bigint")
+    dropped = late.groupBy(F.col("week").cast("date").alias("week"), "location").agg(
+        F.sum("dropped_late").alias("dropped_late")) if late is not None else \
+        spark.createDataFrame([], "week date, location string, dropped_late bigint")
+    counts = n.join(dropped, ["week", "location"], "full").select(
+        "week", "location", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.coalesce("dropped_late", F.lit(0)).cast("bigint").alias("dropped_late"))
     close_at = F.timestamp_seconds(F.unix_date("week").cast("bigint") * 86400 - 3600 + 7 * 86400
                                    + LATE_LIMIT_SECONDS)
     return counts.select("week", "location", "n", "dropped_late", (F.lit(until) >= close_at).alias("closed"))
