@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mailflow.functions.ids import base_id
 from mailflow.functions.json import contact_gap
 from mailflow.functions.text import blank_label, canonical_sublocation, fold_text, sanitize_text
-from mailflow.operators.dedup import first_per_key, newest
+from mailflow.operators.dedup import newest
 from mailflow.operators.labels import with_folded
 from mailflow.plans.common import CLASSIFIER_TYPE, PROD, assistant_classification_filter, with_week
 
