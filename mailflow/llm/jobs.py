@@ -3,14 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mailflow.llm import licenses
+from mailflow.llm import languages, licenses
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def language_id(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones.
+
+    Documents whose CRC-32 of the id leaves remainder 2 by 4 are held out of learning.  A document without
+    an id is neither held out nor learned from.
+    """
+    docs = _table(spark, root, "documents")
+    rest = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
+    model = languages.learn_languages(docs.where(rest != 2))
+    return languages.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(rest == 2, F.lit(False)).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+        F.col("lang_ambiguous").alias("ambiguous"))
+
+
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(_table(spark, root, "documents"))

@@ -105,7 +105,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
              .groupBy("row_key", "template", "span")
              .agg(F.max("doc_id").alias("doc_id"),
                   F.max(F.when(F.col("template").isNull(), F.col("last"))).alias("n_words"),
-                  F.least(F.lit(1.0), F.sum("votes") / F.first("size")).alias("cover"),
+                  F.when(F.first("template").isNotNull(), F.least(F.lit(1.0), F.sum("votes") / F.first("size"))).alias("cover"),
                   F.count(F.when(F.col("votes") == F.col("size"), 1)).alias("whole"),
                   F.min(F.when(F.col("votes") == F.col("size"), F.col("diagonal"))).alias("first"),
                   F.max(F.when(F.col("votes") == F.col("size"), F.col("diagonal"))).alias("last"),
