@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm import languages, licenses
+from mailflow.llm import bpe, languages, licenses
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def _vocabulary(folder: str | None) -> bpe.Vocabulary:
+    return bpe.Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def bpe_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the bytes they decode to.
+
+    ``tokenizers`` is the folder of the rank file, by default the one that TOKENIZER_DIR names.
+    """
+    vocabulary = _vocabulary(tokenizers)
+    coded = _table(spark, root, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
+    both = coded.select("doc_id", "ids", bpe.decode("ids", vocabulary).alias("decoded"))
+    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def language_id(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of the labelled ones.
 
