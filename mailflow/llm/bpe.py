@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A task forgets its words once it knows this many, which bounds its memory.
 MAX_WORDS = 1_000_000
 #: Positions merged in one query.
-QUERY_POSITIONS = 400_000
+QUERY_POSITIONS = 200_000
 #: Longer words, in bytes, are merged by the query that keeps only the newest state of each position.
 LONG_WORD = 128
 
@@ -135,6 +135,15 @@ class _WordEncoder:
         self.ids = np.concatenate([self.ids, *found]).astype(np.int32) if found else self.ids
         self.starts = np.cumsum(self.sizes) - self.sizes
 
+    def lists(self, words: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+        """The ids of texts that consist of the given words, ``sizes`` words each."""
+        length = self.sizes[words]
+        ends = np.r_[0, np.cumsum(length)]
+        at = np.arange(ends[-1])
+        at += np.repeat(self.starts[words] - ends[:-1], length)
+        offsets = ends[np.r_[0, np.cumsum(sizes)]]
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(self.ids[at]))
+
     def merge(self, words: list[bytes], sql: str) -> list[np.ndarray]:
         data = np.frombuffer(b"".join(words), np.uint8)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -157,19 +166,14 @@ def encode(text: Column | str, vocabulary: Vocabulary, pattern: str = SPLIT_PATT
         for texts in columns:
             if len(encoder.words) > MAX_WORDS:
                 encoder.forget()
-            words, known = encoder.words, []
-            sizes = [np.zeros(1, np.int64)]
+            words, known, sizes = encoder.words, [], []
             for block in tb.text_blocks(texts):
                 parts = [split(t) for t in texts[block.rows].fill_null("").to_pylist()]
                 known.append(np.array([words.setdefault(w, len(words)) for part in parts for w in part], np.int32))
                 sizes.append(np.fromiter(map(len, parts), np.int64, len(parts)))
             encoder.learn()
-            order = np.concatenate(known) if known else np.zeros(0, np.int32)
-            length = encoder.sizes[order]
-            ends = np.r_[0, np.cumsum(length)]
-            ids = encoder.ids[np.arange(ends[-1]) + np.repeat(encoder.starts[order] - ends[:-1], length)]
-            offsets = ends[np.cumsum(np.concatenate(sizes))]
-            yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+            lists = [encoder.lists(order, size) for order, size in zip(known, sizes)]
+            yield pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
     return encoded(text)
 
