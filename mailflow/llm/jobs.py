@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm import bpe, languages, licenses
+from mailflow.llm import bpe, languages, licenses, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -48,3 +48,8 @@ def language_id(spark: SparkSession, root: str) -> DataFrame:
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.scan_licenses(_table(spark, root, "documents"))
+
+
+def secret_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Places of passwords, keys and tokens in every document."""
+    return secrets.scan_secrets(_table(spark, root, "documents"))
