@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm import bpe, languages, licenses, nearest, secrets
+from mailflow.llm import bpe, decontaminate, languages, licenses, nearest, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +67,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = (_table(spark, root, "embeddings").where("vec_id IS NOT NULL AND size(embedding) > 0").where(whole)
                .select(F.col("vec_id").cast("long").alias("vec_id"), steps.alias("vector")))
     return nearest.search_trees(nearest.build_trees(vectors), vectors.where("vec_id % 50 = 0"), 5)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that stand in documents.  The table gives an item as one text, which is taken as its question."""
+    items = _table(spark, root, "benchmark").select("item_id", F.col("text").alias("question"))
+    return decontaminate.find_leaks(_table(spark, root, "documents"), items)
