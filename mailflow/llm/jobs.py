@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm import bpe, decontaminate, languages, licenses, nearest, secrets
+from mailflow.llm import bpe, decontaminate, jaccard, languages, licenses, nearest, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that stand in documents.  The table gives an item as one text, which is taken as its question."""
     items = _table(spark, root, "benchmark").select("item_id", F.col("text").alias("question"))
     return decontaminate.find_leaks(_table(spark, root, "documents"), items)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share at least nine tenths of their runs of three words."""
+    return jaccard.link_texts(_table(spark, root, "documents"), words=3, percent=90)
