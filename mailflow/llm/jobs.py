@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm import bpe, decontaminate, jaccard, languages, licenses, nearest, secrets
+from mailflow.llm import bpe, decontaminate, fluency, jaccard, languages, licenses, nearest, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents that share at least nine tenths of their runs of three words."""
     return jaccard.link_texts(_table(spark, root, "documents"), words=3, percent=90)
+
+
+def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely the words of every document are between their neighbours."""
+    return fluency.score_corpus(_table(spark, root, "documents"))
