@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm import bpe, decontaminate, fluency, jaccard, languages, licenses, nearest, secrets
+from mailflow.llm import bpe, decontaminate, fluency, jaccard, languages, licenses, nearest, secrets, surrogates
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -83,3 +83,9 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely the words of every document are between their neighbours."""
     return fluency.score_corpus(_table(spark, root, "documents"))
+
+
+def personal_data_surrogates(spark: SparkSession, root: str, key: str = "change me") -> DataFrame:
+    """Every document with keyed stand-ins for the personal data in its text."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
