@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailflow.llm import textbytes as tb
+from mailflow.llm.columns import unused_name
 from mailflow.llm.components import components
 from mailflow.session import reliable_checkpoint
 
@@ -208,15 +209,8 @@ def _compare(k: int, percent: int):
     return compare
 
 
-def link_texts(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
-    """Components of texts (``doc_id``, ``text``) whose sets of word runs link.
-
-    Two sets link when their intersection is at least ``percent`` hundredths of their union.  Gives one row for each
-    input row: ``doc_id``, ``n_shingles`` (the size of the set of runs of ``words`` words; fewer words are one
-    run) and ``component_id``, the smallest id that links lead to.  Null, empty and blank texts have an
-    empty set, link with nothing and keep their own id.  Repeated rows link with each other; a
-    null id never names a component unless no other id is in it.  Other columns are ignored.
-    """
+def link_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The rows of ``link_texts`` with ``text_hash``, which tells texts of one id apart, and ``component``, a number."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sets = reliable_checkpoint(docs.mapInArrow(
@@ -246,6 +240,36 @@ def link_texts(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     least = sets.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("least"))
     roots = least.join(linked, F.col("digest") == F.col("node"), "left").withColumn("root", F.coalesce("root", "digest"))
     named = roots.groupBy("root").agg(F.min("least").alias("component_id"))
-    by_digest = roots.select("digest", "root").join(named, "root").select(F.col("digest").alias("set_digest"), "component_id")
+    by_digest = roots.join(named, "root").select(F.col("digest").alias("set_digest"), F.col("root").alias("component"), "component_id")
     return (sets.join(by_digest, F.col("digest") == F.col("set_digest"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "text_hash", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def link_texts(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
+    """Components of texts (``doc_id``, ``text``) whose sets of word runs link.
+
+    Two sets link when their intersection is at least ``percent`` hundredths of their union.  Gives one row for each
+    input row: ``doc_id``, ``n_shingles`` (the size of the set of runs of ``words`` words; fewer words are one
+    run) and ``component_id``, the smallest id that links lead to.  Null, empty and blank texts have an
+    empty set, link with nothing and keep their own id.  Repeated rows link with each other; a
+    null id never names a component unless no other id is in it.  Other columns are ignored.
+    """
+    return link_rows(docs, words, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each component of ``link_texts``: the one with the smallest id.
+
+    Rows without words all stay.  Of repeated rows one stays.  All columns stay as they are.
+    """
+    text_hash, copy = unused_name(docs, "text_hash"), unused_name(docs, "copy")
+    hashed = docs.withColumn(text_hash, F.xxhash64("text"))
+    wordy = F.coalesce(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.lit(False))
+    linked = link_rows(docs, words, percent).where("n_shingles > 0")
+    kept = (linked.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_hash"))
+                                            .alias("one")).select(F.col("one.doc_id").alias("kept_id"), F.col("one.text_hash").alias("kept_hash")))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col(text_hash) == F.col("kept_hash"))
+    first = Window.partitionBy("doc_id", text_hash).orderBy(F.lit(1))
+    single = (hashed.where(wordy).join(kept.hint("merge"), same, "left_semi")
+              .withColumn(copy, F.row_number().over(first)).where(F.col(copy) == 1))
+    return single.select(*docs.columns).union(docs.where(~wordy))
