@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm import bpe, decontaminate, fluency, jaccard, languages, licenses, nearest, secrets, surrogates
+from mailflow.llm import bpe, decontaminate, fluency, jaccard, languages, licenses, nearest, secrets, substrings, surrogates
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,3 +89,9 @@ def personal_data_surrogates(spark: SparkSession, root: str, key: str = "change
     """Every document with keyed stand-ins for the personal data in its text."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, key)
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document earlier ones have said already, with a digest of the rest."""
+    return substrings.remove_repeats(_table(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
