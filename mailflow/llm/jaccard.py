@@ -233,7 +233,8 @@ def link_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
               .select("root", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                       (F.col("own") > F.col("other")).cast("int").alias("side"),
                       F.col("doc_id").alias("member_id"), F.col("text_hash").alias("member_hash")))
-    edges = (docs.join(placed, F.col("doc_id").eqNullSafe(F.col("member_id")) & (F.col("text_hash") == F.col("member_hash")))
+    # The texts are dealt by id at every size, for the members grow with them.
+    edges = (docs.join(placed.hint("merge"), F.col("doc_id").eqNullSafe(F.col("member_id")) & (F.col("text_hash") == F.col("member_hash")))
              .select("root", "i", "j", "side", "text").groupBy("root", "i", "j").applyInArrow(_compare(words, percent), "a long, b long"))
     linked = components(edges)
 
