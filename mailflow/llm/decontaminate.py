@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mailflow.llm import textbytes as tb
 
 RUN = 5
-BLOCK_ITEMS = 64
+BLOCK_ITEMS = 16
 #: Characters of items that one pass over the texts looks for.
 PASS_CHARS = 8_000_000
 K1, B = 1.2, 0.75
@@ -67,6 +67,9 @@ class ItemIndex:
         asked = [asked[i] for i in keep]
         texts = [np.r_[q, a] for q, a in zip(asked, self.answers)]
         self.words = np.unique(np.concatenate(texts)) if texts else np.zeros(0, np.uint64)
+        self.padded = np.r_[self.words, np.uint64(0)]
+        self.slots = np.full(1 << max(10, 6 + len(self.words).bit_length()), len(self.words), np.int32)
+        self.slots[(self.words & np.uint64(len(self.slots) - 1)).astype(np.int64)] = np.arange(len(self.words))
         runs = [np.unique(_runs(q, RUN)) for q in asked]
         self.run_counts = np.array([len(r) for r in runs], np.int64)
         owner = np.repeat(np.arange(len(runs)), self.run_counts)
@@ -94,8 +97,7 @@ class ItemIndex:
         out: dict[tuple[int, int], tuple[float, float, float | None]] = {}
         if not len(self.words) or not len(found.hashes):
             return out
-        term = np.minimum(np.searchsorted(self.words, found.hashes), len(self.words) - 1)
-        term[self.words[term] != found.hashes] = len(self.words)
+        term = self._terms(found.hashes)
         runs = np.zeros(len(term), np.uint64)
         hashes, starts = tb.sequence_hashes(found, RUN)
         runs[starts] = hashes
@@ -116,7 +118,8 @@ class ItemIndex:
                 rows, columns = np.nonzero(scores >= block.thresholds)
                 if len(rows):
                     inside[:, 1 - RUN :] = False
-                    overlaps = self._overlaps(np.where(inside, runs[spots], 0), rows, block.items[columns])
+                    kept, own = np.unique(rows, return_inverse=True)
+                    overlaps = self._overlaps(np.where(inside[kept], runs[spots[kept]], 0), own, block.items[columns])
                     for row, column, share in zip(rows, columns, overlaps):
                         key, item = (int(text[some[row]]), int(block.items[column])), int(block.items[column])
                         if share >= self.min_overlap and share > out.get(key, (0, 0))[1]:
@@ -125,6 +128,15 @@ class ItemIndex:
                                 out[key] = float(scores[row, column]), float(share), answered
         return out
 
+    def _terms(self, hashes: np.ndarray) -> np.ndarray:
+        """Row of each word in the index, or the row after the last for a word that no item has."""
+        term = self.slots[(hashes & np.uint64(len(self.slots) - 1)).astype(np.int64)]
+        # Words that share a slot with another one are looked up in the sorted list.
+        unsure = np.flatnonzero((term < len(self.words)) & (self.padded[term] != hashes))
+        place = np.searchsorted(self.words, hashes[unsure])
+        term[unsure] = np.where(self.padded[place] == hashes[unsure], place, len(self.words))
+        return term
+
     def _overlaps(self, runs: np.ndarray, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
         """Share of an item's question runs among the runs of a passage, for each pair of row and item."""
         low, high = (np.searchsorted(self.runs, runs.ravel(), side) for side in ("left", "right"))
