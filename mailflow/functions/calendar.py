@@ -15,14 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailflow.functions.sqltext import quote_ident
+from mailflow.functions.text import fold_text
 
 # Spanish month names, January to December, as used in folder labels.
 MONTHS_ES = ["enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre",
              "octubre", "noviembre", "diciembre"]
 
-# Three-letter month prefixes accepted in period labels; 'set' is an accepted spelling of September.
-MONTH_PREFIXES_ES = {"ene": 1, "feb": 2, "mar": 3, "abr": 4, "may": 5, "jun": 6, "jul": 7, "ago": 8,
-                     "sep": 9, "set": 9, "oct": 10, "nov": 11, "dic": 12}
+# Month spellings in period labels: full names, their first three letters, and the other forms of September.
+MONTH_SPELLINGS = ({name: i for i, name in enumerate(MONTHS_ES, 1)} | {name[:3]: i for i, name in enumerate(MONTHS_ES, 1)}
+                   | {"setiembre": 9, "set": 9, "sept": 9})
 
 _MICROS_PER_DAY = 86_400_000_000
 _WEEK_SHIFT_MICROS = 3_600_000_000  # weeks start one hour before Monday 00:00 UTC
@@ -97,30 +98,25 @@ def previous_week_bounds(as_of: dt.date) -> tuple[dt.datetime, dt.datetime]:
 
 
 def parse_period_label(c, as_of) -> Column:
-    """Parse a free-form period label such as ``5enero``, ``29_dic`` or ``1-set25`` to a DATE.
+    """Date that a person means by a period label such as ``5enero``, ``29_dic`` or ``1-set-25``.
 
-    ``c`` is a column name (folded here) or an already folded Column.
-
-    The label is folded (accents removed, trimmed, lower-cased), then read as a day, an
-    optional ``_`` or ``-``, a month word recognised by its first three letters and an
-    optional year.  Years under 100 get 2000 added.  Without a year the year of ``as_of``
-    (a date or a DATE column) is used, less one for a December label read in January.
-    Anything else gives null.
+    A label is a day, a month and, if given, a year, in this order.  The month is its Spanish name or an
+    abbreviation of it in use, in any letter case, with or without accents.  The year has two or four digits;
+    without one it is the year that brings the date nearest to ``as_of``, a date or a DATE column.  Spaces and
+    ``_ - . /`` may stand between the parts.  Any other label, and a day that the month doesn't have, gives null.
     """
-    from mailflow.functions.text import fold_text_sql
-
-    txt = F.expr(fold_text_sql(quote_ident(c))) if isinstance(c, str) else c
-    pattern = r"^\s*(\d{1,2})\s*[_\-]?\s*([a-z]+)\s*(\d{2,4})?\s*$"
-    ok = txt.rlike(pattern)
-    day = F.regexp_extract(txt, pattern, 1)
-    word = F.regexp_extract(txt, pattern, 2)
-    year_txt = F.regexp_extract(txt, pattern, 3)
-    months = F.create_map(*[x for k, v in MONTH_PREFIXES_ES.items() for x in (F.lit(k), F.lit(v))])
-    month = months[F.substring(word, 1, 3)]
-    ref = F.lit(as_of) if isinstance(as_of, dt.date) else _col(as_of)
-    default_year = F.when((F.month(ref) == 1) & (month == 12), F.year(ref) - 1).otherwise(F.year(ref))
-    year_num = year_txt.try_cast("int")
-    year = F.when(year_txt == "", default_year) \
-        .otherwise(F.when(year_num < 100, year_num + 2000).otherwise(year_num))
-    made = F.try_make_timestamp(year, month, day.try_cast("int"), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
-    return F.when(ok, utc_day(made))
+    text = fold_text(c)
+    parts = F.regexp_extract_all(text, F.lit("[0-9]+|[a-z]+"), F.lit(0))
+    day, name, year = (F.get(parts, F.lit(i)) for i in range(3))
+    month = F.create_map(*[F.lit(x) for entry in MONTH_SPELLINGS.items() for x in entry])[name]
+    # What stands beside digits and letters may only be separators.
+    complete = (F.size(parts).between(2, 3) & text.rlike("^[0-9]{1,2}[^0-9]") & ~text.rlike("[^0-9a-z _./-]")
+                & (year.isNull() | year.rlike("^([0-9]{2}|[0-9]{4})$")))
+    read_on = F.lit(as_of) if isinstance(as_of, dt.date) else _col(as_of)
+
+    def date_in(y: Column) -> Column:
+        return F.concat_ws("-", F.lpad(y.cast("string"), 4, "20"), F.lpad(month.cast("string"), 2, "0"), F.lpad(day, 2, "0")).try_cast("date")
+
+    around = F.filter(F.array(*[date_in(F.year(read_on) + i) for i in (-1, 0, 1)]), lambda d: d.isNotNull())
+    nearest = F.array_min(F.transform(around, lambda d: F.struct(F.abs(F.datediff(d, read_on)).alias("apart"), d.alias("date"))))
+    return F.when(complete & month.isNotNull(), F.when(year.isNull(), nearest["date"]).otherwise(date_in(year)))

@@ -27,7 +27,11 @@ def _falsy_sql(v: str) -> str:
 
 def contact_gap_sql(arg: str) -> str:
     """SQL text of ``contact_gap`` over the SQL expression ``arg``."""
-    doc = f"try_parse_json({arg})"
+    # The parser ignores what follows a value, so the text has to be the only element before an end mark.
+    marked = f"try_parse_json(concat('[', {arg}, ', \"~end~\"]'))"
+    whole = (f"try_variant_get({marked}, '$[1]', 'string') = '~end~' "
+             f"AND size(try_variant_get({marked}, '$', 'array<variant>')) = 2")
+    doc = f"CASE WHEN {whole} THEN try_parse_json({arg}) END"
     params = f"try_variant_get({doc}, '$.{PARAMS_FIELD}', 'variant')"
     missing = " OR ".join(_falsy_sql(f"try_variant_get({params}, {quote_str(f'$[{chr(39)}{name}{chr(39)}]')}, "
                                      f"'variant')") for name in CONTACT_FIELDS)

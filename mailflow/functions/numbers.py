@@ -13,8 +13,3 @@ def _col(c) -> Column:
 def safe_ratio(n, d) -> Column:
     """``n / d`` as a double, or 0.0 when ``d`` is 0 or null.  No rounding or cap."""
     return F.coalesce(F.try_divide(_col(n).cast("double"), _col(d).cast("double")), F.lit(0.0))
-
-
-def coerce_number(c) -> Column:
-    """The numeric value of ``c``, or 0 when it is not a number."""
-    return F.coalesce(_col(c).cast("string").try_cast("double"), F.lit(0.0))

@@ -2,10 +2,11 @@
 
 Labels arrive in case, accent and white-space variants.  ``fold_text`` maps them to one
 form: Unicode compatibility decomposition, combining marks removed, surrounding white
-space trimmed, lower-cased.  Spark has no Unicode normalisation function, so the
-decomposition is a ``translate`` table derived from Python's ``unicodedata`` for the
-Latin blocks (plus a few multi-character expansions such as ligatures), followed by the
-removal of any combining mark left in the input.  It runs as native Spark expressions.
+space trimmed, lower-cased.  Spark has no Unicode normalisation function, so whole Arrow
+batches go to Python, where each distinct label of a batch is folded once.
+
+``is_blank_text`` looks at whole mail bodies and stays inside Spark: only texts of a few
+characters can be blank, and for those a ``translate`` table of the Latin blocks decides.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import functools
 import unicodedata
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -95,11 +97,6 @@ def _expr(fn, c) -> Column:
     raise TypeError("pass a column name")
 
 
-def strip_accents(c) -> Column:
-    """Compatibility-decompose Latin letters and drop combining marks; case is kept."""
-    return _expr(strip_accents_sql, c)
-
-
 def trim_unicode(c) -> Column:
     """Remove surrounding white space of any kind (not only ASCII spaces)."""
     if isinstance(c, str):
@@ -107,9 +104,21 @@ def trim_unicode(c) -> Column:
     return F.regexp_replace(c, _WHITESPACE_EDGES, "")
 
 
+def fold_name(text: str) -> str:
+    """One label folded in Python, the same way as ``fold_text`` folds a column."""
+    decomposed = unicodedata.normalize("NFKD", text)
+    return "".join(c for c in decomposed if not unicodedata.combining(c)).strip().lower()
+
+
+def _fold_labels(labels: pa.Array) -> pa.Array:
+    distinct = labels.dictionary_encode()
+    folded = pa.array([None if x is None else fold_name(x) for x in distinct.dictionary.to_pylist()], pa.string())
+    return folded.take(distinct.indices)
+
+
 def fold_text(c) -> Column:
-    """Accents removed, trimmed, lower-cased; null stays null.  ``c`` is a column name."""
-    return _expr(fold_text_sql, c)
+    """Accents removed, trimmed, lower-cased; null stays null."""
+    return F.arrow_udf(_fold_labels, "string")(_col(c))
 
 
 def is_blank_text_sql(arg: str) -> str:

@@ -233,7 +233,7 @@ def mail_key_union(spark: SparkSession, root: str) -> DataFrame:
 # Review sample ------------------------------------------------------------------------
 
 def _rules(spark: SparkSession, root: str):
-    return load_review_rules(_t(spark, root).review_weights)
+    return load_review_rules(_t(spark, root).review_weights, review.NO_ACTION)
 
 
 def _pool(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +269,8 @@ def daily_quota_allocation(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_exact_per_day(spark: SparkSession, root: str) -> DataFrame:
     pool = _pool(spark, root)
-    daily = review.daily_quota_allocation(pool, review.quota_allocation(review.strata(pool, _rules(spark, root))))
+    daily = reliable_checkpoint(
+        review.daily_quota_allocation(pool, review.quota_allocation(review.strata(pool, _rules(spark, root)))))
     return review.sample_exact_per_day(pool, daily).select(
         "week", "automatismo_label", "segmento_label", "day", "id_correo")
 

@@ -11,19 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TOTAL = "Total"
 
 
-def zero_filled_counts(df: DataFrame, group: Sequence[str], axes: Sequence[str]) -> DataFrame:
+def zero_filled_counts(df: DataFrame, group: Sequence[str], axes: Sequence[str], count: Column | None = None) -> DataFrame:
     """Counts per (group, axes...) over the product of labels observed per group, zeros included.
 
-    ``df`` holds one row per counted item with non-null label columns ``axes``.
+    ``df`` holds one row per counted item with non-null label columns ``axes``, or rows that are counted
+    already, which the aggregate ``count`` adds up.
     """
     group = list(group)
-    counts = df.groupBy(*group, *axes).agg(F.count(F.lit(1)).alias("n"))
+    counts = df.groupBy(*group, *axes).agg((F.count(F.lit(1)) if count is None else count).alias("n"))
     grid = None
     for axis in axes:
         labels = counts.select(*group, axis).distinct()

@@ -13,7 +13,6 @@ from mailflow.functions.ids import base_id
 from mailflow.functions.json import contact_gap
 from mailflow.functions.text import blank_label, canonical_sublocation, fold_text, sanitize_text
 from mailflow.operators.dedup import newest
-from mailflow.operators.labels import with_folded
 from mailflow.plans.common import CLASSIFIER_TYPE, PROD, assistant_classification_filter, with_week
 
 CLASSIFIER_COLUMNS = ["id_lotus", "event_ts", "ingested_at", "proyecto", "log_type", "cantidad", "location",
@@ -127,7 +126,7 @@ def reconciliation_gaps(classifier: DataFrame, validations: DataFrame, tickets:
 def unclassified_extract(classifier: DataFrame) -> DataFrame:
     """Assistant classifications whose subtopic folds to 'categoria no contemplada' or 'otros'."""
     rows = classifier.filter((F.col("proyecto") == "MAIL_ASSISTANT") & (F.col("log_type") == CLASSIFIER_TYPE))
-    rows = with_folded(rows, "sublocation", "category").filter(F.col("category").isin(*UNCLASSIFIED_CATEGORIES))
+    rows = rows.withColumn("category", fold_text("sublocation")).filter(F.col("category").isin(*UNCLASSIFIED_CATEGORIES))
     return with_week(rows).select("week", "category", "id_lotus", "event_ts",
                                   *[sanitize_text(c).alias(c) for c in EXTRACT_TEXT_COLUMNS])
 

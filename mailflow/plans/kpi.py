@@ -18,7 +18,6 @@ from mailflow.plans.common import is_validated
 SEGMENTS = ("GGCC", "ME", "PE")
 SEGMENT_ALIASES = {"GC": "GGCC"}
 OVERALL = "overall"
-MAX_TOPICS = 1_000
 
 
 def mail_segment(c) -> F.Column:
@@ -40,16 +39,14 @@ def _levels(df: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
 def kpi_topic_funnel_detail(segmented: DataFrame, tickets: DataFrame, rules: DataFrame) -> DataFrame:
     """Funnel per (week, kpi_topic, level) with all_mails kept for the headline.
 
-    ``segmented`` holds the classified-and-handled mail rows with their dimension segment.
+    ``segmented`` holds the classified-and-handled mails counted per labels and dimension segment.
     The topic and subtopic crosstabs would add only zero cells, which change no sum, so
-    the counts are taken from one aggregate of those rows.  Mails and tickets are counted
-    per raw label first and labels are folded per count cell, never per row.  The rules
-    table is broadcast: it is configuration, a few rows per KPI topic.
+    the counts are taken from these rows.  Tickets are counted per raw label too, so labels
+    are folded per count cell, never per row.
     """
     rules = rules.select("kpi_topic", "match_on", fold_text("mail_label").alias("label"),
                          fold_text("ticket_label").alias("ticket"))
-    cells = segmented.filter(F.col("segmento").isNotNull()) \
-        .groupBy("week", "location", "sublocation", "segmento").agg(F.count(F.lit(1)).alias("n"))
+    cells = segmented.filter(F.col("segmento").isNotNull())
     topic_rows = cells.filter(F.col("location").isNotNull()) \
         .select("week", fold_text("location").alias("label"), "segmento", "n", F.lit("topic").alias("match_on"))
     sub_rows = cells.filter(F.col("sublocation").isNotNull()) \
@@ -58,7 +55,7 @@ def kpi_topic_funnel_detail(segmented: DataFrame, tickets: DataFrame, rules: Dat
     mail_rows = topic_rows.unionByName(sub_rows).withColumn("level", mail_segment("segmento")) \
         .filter(F.col("level").isin(*SEGMENTS))
     label_rules = rules.select("kpi_topic", "match_on", "label").distinct()
-    mails = mail_rows.join(F.broadcast(label_rules), ["match_on", "label"]) \
+    mails = mail_rows.join(label_rules, ["match_on", "label"]) \
         .groupBy("week", "kpi_topic", "level").agg(F.sum("n").cast("bigint").alias("mails"))
     all_mails = mail_rows.filter(F.col("match_on") == "topic") \
         .groupBy("week", "level").agg(F.sum("n").cast("bigint").alias("all_mails"))
@@ -67,15 +64,12 @@ def kpi_topic_funnel_detail(segmented: DataFrame, tickets: DataFrame, rules: Dat
         .groupBy("week", "automatismo", "segmento").agg(F.count(F.lit(1)).alias("n"))
     ticket_rows = ticket_cells.select("week", fold_text("automatismo").alias("ticket"),
                                       F.col("segmento").alias("level"), "n")
-    ticket_counts = ticket_rows.join(F.broadcast(ticket_rules), "ticket") \
+    ticket_counts = ticket_rows.join(ticket_rules, "ticket") \
         .groupBy("week", "kpi_topic", "level").agg(F.sum("n").cast("bigint").alias("tickets"))
 
-    weeks = topic_rows.select("week").unionByName(tickets.select("week")).distinct()
-    topics = rules.select("kpi_topic").distinct().limit(MAX_TOPICS + 1).collect()
-    if len(topics) > MAX_TOPICS:
-        raise ValueError(f"kpi_topics names more than {MAX_TOPICS} topics; it is expected to be configuration")
-    topics = sorted(r["kpi_topic"] for r in topics)
-    grid = weeks.select("week", F.explode(F.array(*[F.lit(t) for t in topics])).alias("kpi_topic")) \
+    weeks = segmented.select("week").unionByName(tickets.select("week")).distinct()
+    topics = sorted(r["kpi_topic"] for r in rules.select("kpi_topic").distinct().collect())
+    grid = weeks.select("week", F.explode(F.array(*[F.lit(t) for t in topics]).cast("array<string>")).alias("kpi_topic")) \
         .select("week", "kpi_topic", F.explode(F.array(*[F.lit(s) for s in SEGMENTS])).alias("level"))
     seg = (grid.join(mails, ["week", "kpi_topic", "level"], "left")
            .join(ticket_counts, ["week", "kpi_topic", "level"], "left")
@@ -97,7 +91,7 @@ def kpi_headline(detail: DataFrame, rules: DataFrame, not_found: DataFrame) -> D
     """Per week and level: all mails, headline-topic mails and tickets, their rate, customers not found."""
     headline = rules.filter(F.col("headline")).select("kpi_topic").distinct()
     per_level = detail.groupBy("week", "level").agg(F.max("all_mails").alias("all_mails"))
-    heads = detail.join(F.broadcast(headline), "kpi_topic").groupBy("week", "level").agg(
+    heads = detail.join(headline, "kpi_topic").groupBy("week", "level").agg(
         F.sum("mails").cast("bigint").alias("headline_mails"),
         F.sum("tickets").cast("bigint").alias("headline_tickets"))
     out = per_level.join(heads, ["week", "level"], "left").join(

@@ -14,20 +14,21 @@ per-task limit.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailflow.functions.calendar import utc_day
 from mailflow.functions.json import missing_contact
 from mailflow.functions.seeds import stable_seed
-from mailflow.functions.text import BLANK_LABEL, blank_label, fold_text, is_blank_text
+from mailflow.functions.text import BLANK_LABEL, blank_label, fold_name, fold_text, is_blank_text
 from mailflow.operators.allocation import allocate_quota, take_ranked
 from mailflow.operators.dedup import first_per_key, oldest
-from mailflow.operators.labels import with_folded
 from mailflow.plans.common import CLASSIFIER_TYPE, is_validated, with_week
 from mailflow.plans.validation import REPORT_COLUMNS, first_validations, validation_report
 from mailflow.session import reliable_checkpoint
-from mailflow.sources.rules import ReviewRules, fold_name
+from mailflow.sources.rules import ReviewRules
 
 NO_ACTION = "Accion no requerida"
 FIXED_SEGMENT = "fixed"
@@ -38,12 +39,6 @@ MISSING_FILL = "-"
 STRATUM = ["week", "automatismo_label", "segmento_label"]
 
 
-def _literal_map(values: dict[str, float]) -> Column:
-    if not values:
-        return F.create_map().cast("map<string,double>")
-    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), F.lit(float(v)))])
-
-
 def _required_blank(columns: list[str], names: tuple[str, ...]) -> Column:
     """True when any required field is blank; a required field with no column blanks every row."""
     by_name = {c.replace("_", "").lower(): c for c in columns}
@@ -73,19 +68,23 @@ def review_pool(pool: DataFrame) -> DataFrame:
     return pool.select("week", "id_correo", "automatismo_label", "segmento_label", "event_ts")
 
 
-def stratum_weight(rules: ReviewRules) -> Column:
-    """max(0, default x automation x segment x pair), factors looked up by folded label (missing = 1)."""
-    a, s = fold_text("automatismo_label"), fold_text("segmento_label")
-    fa = F.coalesce(_literal_map(rules.automatismo)[a], F.lit(1.0))
-    fs = F.coalesce(_literal_map(rules.segmento)[s], F.lit(1.0))
-    fp = F.coalesce(_literal_map(rules.pair)[F.concat(a, F.lit("||"), s)], F.lit(1.0))
-    return F.greatest(F.lit(0.0), F.lit(float(rules.default)) * fa * fs * fp)
-
-
 def strata(pool: DataFrame, rules: ReviewRules) -> DataFrame:
-    """One row per weekly stratum: population and weight."""
-    counts = pool.groupBy(*STRATUM).agg(F.count(F.lit(1)).alias("population"))
-    return counts.withColumn("weight", stratum_weight(rules))
+    """One row per weekly stratum: population and weight.
+
+    The weight is max(0, default x automation x segment x pair), with factors looked up by folded label
+    (missing = 1).
+    """
+    table = pool.groupBy(*STRATUM).agg(F.count(F.lit(1)).alias("population"))
+    if rules.factors is None:
+        return table.withColumn("weight", F.lit(max(0.0, float(rules.default))))
+    table = table.withColumns({"_automatismo": fold_text("automatismo_label"), "_segmento": fold_text("segmento_label")})
+    table = table.withColumn("_pair", F.concat("_automatismo", F.lit("||"), "_segmento"))
+    scopes = ("automatismo", "segmento", "pair")
+    for scope in scopes:
+        factor = rules.factors.filter(F.col("scope") == scope).select(F.col("name").alias(f"_{scope}"), F.col("value").alias(f"_f_{scope}"))
+        table = table.join(factor, f"_{scope}", "left")
+    weight = reduce(lambda w, scope: w * F.coalesce(f"_f_{scope}", F.lit(1.0)), scopes, F.lit(float(rules.default)))
+    return table.select(*STRATUM, "population", F.greatest(F.lit(0.0), weight).alias("weight"))
 
 
 def small_strata_selection(stratum_table: DataFrame, max_n: int = MIN_FULL_STRATUM,
@@ -128,11 +127,13 @@ def daily_quota_allocation(pool: DataFrame, stratum_quota: DataFrame) -> DataFra
         .select(*STRATUM, "day", "population", "k")
 
 
-def sample_exact_per_day(pool: DataFrame, daily: DataFrame, bound: int = SAMPLE_SIZE,
-                         base_seed: int = BASE_SEED) -> DataFrame:
-    """Exactly ``k`` pool rows per (stratum, day), ranked by MD5 of ``day_seed|id_correo``."""
+def sample_exact_per_day(pool: DataFrame, daily: DataFrame, base_seed: int = BASE_SEED) -> DataFrame:
+    """Exactly ``k`` pool rows per (stratum, day), ranked by MD5 of ``day_seed|id_correo``.
+
+    ``daily`` is read twice, so it should be a stored table.
+    """
     quotas = daily.filter(F.col("k") > 0).select(*STRATUM, "day", "k")
-    return take_ranked(seeds(pool, base_seed), [*STRATUM, "day"], "day_seed", "id_correo", quotas, bound) \
+    return take_ranked(seeds(pool, base_seed), [*STRATUM, "day"], "day_seed", "id_correo", quotas) \
         .drop("stratum_seed", "day_seed")
 
 
@@ -141,13 +142,17 @@ def sample_exact_per_day(pool: DataFrame, daily: DataFrame, bound: int = SAMPLE_
 CANDIDATE_TEXT = ["location", "sublocation", "subject", "question", "mail_to_agent"]
 
 
-def _labelled_candidates(classifier: DataFrame, rules: ReviewRules, label: str) -> DataFrame:
-    """Classification rows labelled ``label`` on topic or subtopic (folded), with every required field."""
+def _labelled_rows(classifier: DataFrame, label: str) -> DataFrame:
+    """Classification rows labelled ``label`` on topic or subtopic (folded)."""
     folded = fold_name(label)
     rows = classifier.filter((F.col("log_type") == CLASSIFIER_TYPE) & F.col("id_lotus").isNotNull()) \
         .select("id_lotus", "event_ts", *CANDIDATE_TEXT)
-    rows = with_folded(with_folded(rows, "location", "_loc"), "sublocation", "_sub")
-    rows = rows.filter((F.col("_loc") == folded) | (F.col("_sub") == folded)).drop("_loc", "_sub")
+    return rows.filter((fold_text("location") == folded) | (fold_text("sublocation") == folded))
+
+
+def _labelled_candidates(classifier: DataFrame, rules: ReviewRules, label: str) -> DataFrame:
+    """The rows labelled ``label`` that carry every required field."""
+    rows = _labelled_rows(classifier, label)
     return rows.filter(~_required_blank(rows.columns, rules.required))
 
 
@@ -171,7 +176,7 @@ def fixed_quota_candidates(candidate_rows: DataFrame) -> DataFrame:
 def fixed_quota_sample(candidate_rows: DataFrame, pool: DataFrame, rules: ReviewRules, label: str = NO_ACTION,
                        sample_size: int = SAMPLE_SIZE, base_seed: int = BASE_SEED) -> DataFrame:
     """Draw min(fixed quota, sample size) candidates per week with a review pool, spread over days."""
-    quota = min(rules.fixed_quota(label), sample_size)
+    quota = min(rules.fixed_quota, sample_size)
     keys = ["event_ts", "documento", "segmento", "matricula_asesor"]
     firsts = first_per_key(candidate_rows.select("week", "id_lotus", *keys), ["week", "id_lotus"],
                            [oldest("event_ts")], keys)
@@ -180,8 +185,8 @@ def fixed_quota_sample(candidate_rows: DataFrame, pool: DataFrame, rules: Review
         .withColumn("automatismo_label", F.lit(label)).withColumn("segmento_label", F.lit(FIXED_SEGMENT))
     days = firsts.groupBy(*STRATUM, "day").agg(F.count(F.lit(1)).alias("population"))
     daily = allocate_quota(days, STRATUM, ["day"], "population", None, F.lit(quota))
-    quotas = daily.filter(F.col("k") > 0).select(*STRATUM, "day", "k")
-    drawn = take_ranked(seeds(firsts, base_seed), [*STRATUM, "day"], "day_seed", "id_lotus", quotas, max(quota, 1))
+    quotas = reliable_checkpoint(daily.filter(F.col("k") > 0).select(*STRATUM, "day", "k"))
+    drawn = take_ranked(seeds(firsts, base_seed), [*STRATUM, "day"], "day_seed", "id_lotus", quotas)
     return drawn.select("week", "id_lotus", "day", "segmento", "documento", "matricula_asesor", "event_ts")
 
 
@@ -209,7 +214,7 @@ def review_sample_parts(report: DataFrame, classifier: DataFrame, validations: D
     Returns ``(sample, stratum_table, fixed_population)``: the drawn rows in the report
     layout plus ``automatismo_label, segmento_label, day, source``; the strata after the
     fixed draw with population, weight, selected flag and quota; and per week the number
-    of distinct fixed-quota candidates.  All three are small (bounded by the sample size
+    of distinct mails with the fixed quota's label, whether or not they carry the required fields.  All three are small (bounded by the sample size
     and the strata per week) and are stored once, so the summary and the workbook reuse
     them.  ``report`` may be reduced to the pool's columns; the wide rows of the drawn
     mails are computed again for those mails only.
@@ -239,7 +244,7 @@ def review_sample_parts(report: DataFrame, classifier: DataFrame, validations: D
     table = table.filter("selected").withColumn("k", F.col("population")).unionByName(alloc)
 
     daily = reliable_checkpoint(daily_quota_allocation(rest, alloc))
-    drawn = sample_exact_per_day(rest, daily, sample_size, base_seed).withColumn("source", F.lit("sampled"))
+    drawn = sample_exact_per_day(rest, daily, base_seed).withColumn("source", F.lit("sampled"))
     whole = rest.join(table.filter("selected").select(*STRATUM), STRATUM, "left_semi").withColumn("source", F.lit("small"))
     picked = drawn.select(*POOL_COLUMNS, "source").unionByName(whole.select(*POOL_COLUMNS, "source"))
     columns = [*REPORT_COLUMNS, "automatismo_label", "segmento_label", "day", "source"]
@@ -248,7 +253,8 @@ def review_sample_parts(report: DataFrame, classifier: DataFrame, validations: D
                                                                           ["week", "id_correo"])
     sample = (_fixed_as_report_rows(fixed, classifier, rules, label).select(*columns)
               .unionByName(picked_rows.select(*columns)))
-    fixed_population = cands.groupBy("week").agg(F.count_distinct("id_lotus").alias("population"))
+    fixed_population = with_week(_labelled_rows(classifier, label).select("id_lotus", "event_ts")).join(
+        pool.select("week").distinct(), "week", "left_semi").groupBy("week").agg(F.count_distinct("id_lotus").alias("population"))
     return reliable_checkpoint(sample), reliable_checkpoint(table), reliable_checkpoint(fixed_population)
 
 
@@ -268,11 +274,10 @@ def review_sample_summary(sample: DataFrame, stratum_table: DataFrame, fixed_pop
     regular = stratum_table.select(*STRATUM, "population", "weight").join(drawn, STRATUM, "left") \
         .select(*STRATUM, "population", "weight", F.coalesce("sample", F.lit(0)).alias("sample"),
                 F.lit(1).alias("_part"))
-    fixed_weight = float(rules.automatismo_exact.get(label, 1.0))
     fixed = fixed_population.join(drawn.filter(F.col("segmento_label") == FIXED_SEGMENT).drop(
         "automatismo_label", "segmento_label"), "week", "left").select(
         "week", F.lit(label).alias("automatismo_label"), F.lit(FIXED_SEGMENT).alias("segmento_label"),
-        "population", F.lit(fixed_weight).alias("weight"), F.coalesce("sample", F.lit(0)).alias("sample"),
+        "population", F.lit(float(rules.fixed_weight)).alias("weight"), F.coalesce("sample", F.lit(0)).alias("sample"),
         F.lit(0).alias("_part"))
     parts = fixed.unionByName(regular)
     total = parts.groupBy("week").agg(F.sum("population").alias("population"), F.sum("sample").alias("sample")) \

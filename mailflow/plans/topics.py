@@ -50,23 +50,31 @@ def customer_not_found_count(trace: DataFrame) -> DataFrame:
 
 
 def segmented_traces(trace: DataFrame, segments: DataFrame) -> DataFrame:
-    """Trace rows joined to every dimension row of their customer (the dimension is not deduplicated)."""
-    dim = segments.select(F.col("numero_documento"), F.col("segmento"))
-    return trace.join(dim, trace["documento"] == dim["numero_documento"], "left").drop("numero_documento")
+    """Trace rows counted per week, labels and segment of their customer, as ``n``.
+
+    A mail counts once for each dimension row of its customer (the dimension is not deduplicated).  Rows are
+    counted per customer before the join, so one with a large share of all mails is a few rows there.
+    """
+    labels = ["week", "location", "sublocation"]
+    counts = trace.groupBy(*labels, "documento").agg(F.count(F.lit(1)).alias("n"))
+    dim = segments.groupBy("numero_documento", "segmento").agg(F.count(F.lit(1)).alias("_times"))
+    joined = counts.join(dim, counts["documento"] == dim["numero_documento"], "left")
+    return joined.groupBy(*labels, "segmento").agg(
+        F.sum(F.col("n") * F.coalesce("_times", F.lit(1))).cast("bigint").alias("n"))
 
 
 def segment_mail_totals(segmented: DataFrame) -> DataFrame:
     """Per week and segment (null included): joined rows."""
-    return segmented.groupBy("week", "segmento").agg(F.count(F.lit(1)).alias("n"))
+    return segmented.groupBy("week", "segmento").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def segment_crosstab(segmented: DataFrame, label: str) -> DataFrame:
     """Label x segment per week over observed labels and segments, zero-filled."""
-    rows = segmented.filter(F.col(label).isNotNull() & F.col("segmento").isNotNull()).select("week", label, "segmento")
-    return zero_filled_counts(rows, ["week"], [label, "segmento"])
+    rows = segmented.filter(F.col(label).isNotNull() & F.col("segmento").isNotNull()).select("week", label, "segmento", "n")
+    return zero_filled_counts(rows, ["week"], [label, "segmento"], F.sum("n"))
 
 
 def label_variant_merge(subtopic_counts: DataFrame) -> DataFrame:
     """Subtopic counts merged across labels equal after folding (fold runs per distinct label)."""
-    return subtopic_counts.groupBy("week", fold_text("sublocation").alias("label")).agg(
+    return subtopic_counts.select("week", fold_text("sublocation").alias("label"), "n").groupBy("week", "label").agg(
         F.sum("n").cast("bigint").alias("n"))

@@ -1,68 +1,49 @@
-"""Review sampling rules, read from the ``review_weights`` table.
+"""Review sampling rules, read from the ``review_weights`` table of ``(scope, name, value)``.
 
-The table is configuration, not data: a few dozen rows of ``(scope, name, value)``.
 Scopes: ``default`` (one global factor), ``automatismo``, ``segmento`` and ``pair``
 (weight factors per folded label, a pair named ``automation||segment``), ``fixed`` (the
-fixed review quota per label) and ``required`` (fields a review row must carry).  It is
-read once on the driver, with a hard size check, and the factors become literal maps in
-the plans, so no join against it is needed.
+fixed review quota per label) and ``required`` (fields a review row must carry).  The factors
+stay a table that is joined to the strata; only the few values that shape a plan are read.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import unicodedata
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-MAX_RULE_ROWS = 10_000
-DEFAULT_REQUIRED = ("Question", "MailToAgent")
-
+from mailflow.functions.text import fold_text
 
-def fold_name(text: str) -> str:
-    """Compatibility decomposition, combining marks removed, trimmed, lower-cased."""
-    decomposed = unicodedata.normalize("NFKD", text)
-    return "".join(c for c in decomposed if not unicodedata.combining(c)).strip().lower()
+FACTOR_SCOPES = ("automatismo", "segmento", "pair")
+DEFAULT_REQUIRED = ("Question", "MailToAgent")
 
 
 @dataclasses.dataclass(frozen=True)
 class ReviewRules:
-    default: float
-    automatismo: dict[str, float]
-    segmento: dict[str, float]
-    pair: dict[str, float]
-    fixed: dict[str, float]
-    automatismo_exact: dict[str, float]
-    required: tuple[str, ...]
+    """``factors`` has one row per ``scope`` and folded ``name`` with its ``value``; None means no factors."""
+
+    default: float = 1.0
+    fixed_quota: int = 0
+    fixed_weight: float = 1.0
+    required: tuple[str, ...] = DEFAULT_REQUIRED
+    factors: DataFrame | None = None
+
+
+def load_review_rules(weights: DataFrame, fixed_label: str) -> ReviewRules:
+    """Read the rules; when names collide after folding, the largest factor counts.
 
-    def fixed_quota(self, label: str) -> int:
-        """Fixed quota of a label, looked up by exact name (0 when absent)."""
-        return int(self.fixed.get(label, 0) or 0)
+    The fixed quota and its weight are those of ``fixed_label``, looked up by exact name.
+    """
+    factors = (weights.filter(F.col("scope").isin(*FACTOR_SCOPES) & F.col("name").isNotNull() & F.col("value").isNotNull())
+               .select("scope", fold_text("name").alias("name"), "value")
+               .groupBy("scope", "name").agg(F.max("value").alias("value")))
 
+    def largest(scope: str, name=None):
+        return F.max(F.when((F.col("scope") == scope) & (F.lit(True) if name is None else F.col("name") == name), F.col("value")))
 
-def load_review_rules(weights: DataFrame) -> ReviewRules:
-    """Read the rules; when names collide after folding, the largest factor counts."""
-    rows = weights.select("scope", "name", "value").limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"review_weights has more than {MAX_RULE_ROWS} rows; it is expected to be configuration")
-    default = None
-    factors: dict[str, dict[str, float]] = {"automatismo": {}, "segmento": {}, "pair": {}}
-    exact: dict[str, float] = {}
-    fixed: dict[str, float] = {}
-    required: list[str] = []
-    for scope, name, value in rows:
-        if scope == "default" and value is not None:
-            default = value if default is None else max(default, value)
-        elif scope in factors and name is not None and value is not None:
-            key = fold_name(name)
-            table = factors[scope]
-            table[key] = max(table.get(key, value), value)
-            if scope == "automatismo":
-                exact[name] = value
-        elif scope == "fixed" and name is not None and value is not None:
-            fixed[name] = value
-        elif scope == "required" and name:
-            required.append(name)
-    return ReviewRules(default=1.0 if default is None else default, automatismo=factors["automatismo"],
-                       segmento=factors["segmento"], pair=factors["pair"], fixed=fixed,
-                       automatismo_exact=exact, required=tuple(required) or DEFAULT_REQUIRED)
+    default, quota, weight = weights.agg(largest("default"), largest("fixed", fixed_label), largest("automatismo", fixed_label)).first()
+    required = [r["name"] for r in weights.filter((F.col("scope") == "required") & (F.col("name") != "")).select("name").distinct().collect()]
+    return ReviewRules(default=1.0 if default is None else default, fixed_quota=int(quota or 0),
+                       fixed_weight=1.0 if weight is None else weight, required=tuple(sorted(required)) or DEFAULT_REQUIRED,
+                       factors=factors)

@@ -57,11 +57,13 @@ def test_labels_and_period_parse(spark):
     df = spark.createDataFrame([(dt.date(2026, 1, 5),)], "d date")
     row = df.select(folder_label("d").alias("f"), period_range_label("d").alias("r")).first()
     assert (row.f, row.r) == ("enero/5_enero", "29-dic - 2-ene")
-    labels = ["5enero", "5_ene26", "1-set25", "29dic", "31feb", "garbage", None, " 12 Octubre "]
+    labels = ["5enero", "5_ene26", "1-set25", "29dic", "31feb", "garbage", None, " 12 Octubre ",
+              "5ene202", "5enemigo", "5 ene 2025", "05.ENE.2026", "7_sept", "2026-01-04", "diciembre/8_diciembre", "5", "5 5 5", "5+ene"]
     df = spark.createDataFrame([(x,) for x in labels], "s string")
     got = [r[0] for r in df.select(parse_period_label("s", dt.date(2026, 1, 7))).collect()]
     assert got == [dt.date(2026, 1, 5), dt.date(2026, 1, 5), dt.date(2025, 9, 1), dt.date(2025, 12, 29), None, None,
-                   None, dt.date(2026, 10, 12)]
+                   None, dt.date(2025, 10, 12), None, None, dt.date(2025, 1, 5), dt.date(2026, 1, 5), dt.date(2025, 9, 7),
+                   None, None, None, None, None]
 
 
 def test_contact_gap_cases(spark):
@@ -79,7 +81,9 @@ def test_contact_gap_cases(spark):
         ('{"Parametros": {"PERSONA CONTACTO": {}, "TELEFONO CONTACTO": "600"}}', True),
         ('{"Parametros": {"PERSONA CONTACTO": 1, "TELEFONO CONTACTO": true}}', False),
         ('{"Parametros": []}', False), ('{"Parametros": null}', False), ('{}', False), ('[1]', False),
-        ('Parametros=PERSONA CONTACTO;Ana', False), (None, False),
+        ('Parametros=PERSONA CONTACTO;Ana', False), (None, False), ("", False),
+        ('{"Parametros": {}}', True), ('{"Parametros": {}} and more', False), ('{"Parametros": {}}, 5', False),
+        ('{"Parametros": {}}]', False), ('{"Parametros": {}}{', False),
     ]
     df = spark.createDataFrame(cases, "j string, want boolean")
     got = df.select("want", contact_gap("j").alias("gap"), F.lit("Apertura avería fijo").alias("a"), "j") \

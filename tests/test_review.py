@@ -12,8 +12,7 @@ from mailflow.sources.rules import ReviewRules
 from mailflow.sources.tables import SCHEMAS
 
 UTC = dt.timezone.utc
-RULES = ReviewRules(default=1.0, automatismo={}, segmento={}, pair={}, fixed={"Accion no requerida": 4},
-                    automatismo_exact={}, required=("Question", "MailToAgent"))
+RULES = ReviewRules(fixed_quota=4, required=("Question", "MailToAgent"))
 
 
 def _logs(spark, strata, fixed):
@@ -75,3 +74,21 @@ def test_draw_matches_plain_python_and_ignores_partitioning(spark, sf001):
         per_week[week] = per_week.get(week, 0) + 1
     strata_rows = review.strata(pool, rules).groupBy("week").agg(F.sum("population").alias("p")).collect()
     assert all(per_week.get(r.week, 0) == min(40, r.p) for r in strata_rows)
+
+
+def test_draw_follows_a_budget_of_any_size(spark):
+    validations, classifier = _logs(spark, [("A", 1700)], 0)
+    pool = review.pool_rows(validation_report(validations, classifier), RULES)
+    daily = review.daily_quota_allocation(pool, review.quota_allocation(review.strata(pool, RULES), budget=1500))
+    assert review.sample_exact_per_day(pool, daily).count() == 1500
+
+
+def test_summary_counts_every_labelled_mail(spark):
+    validations, classifier = _logs(spark, [("A", 8), ("B", 3)], 6)
+    # Two of the six no-action mails, made up like the others, lack their text.
+    classifier = classifier.withColumn("question", F.when(F.col("id_lotus").isin("MBF0000", "MBF0001"), None).otherwise(F.col("question")))
+    report = validation_report(validations, classifier)
+    sample, table, fixed = review.review_sample_parts(report, classifier, validations, RULES, sample_size=10)
+    rows = review.review_sample_summary(sample, table, fixed, RULES).orderBy("section", "automatismo_label").collect()
+    assert [(r.section, r.automatismo_label, r.population, r.sample) for r in rows] == [
+        (0, "Accion no requerida", 6, 4), (1, "A", 8, 3), (1, "B", 3, 3), (2, "Total", 17, 10)]
