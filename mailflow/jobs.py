@@ -1,8 +1,9 @@
 """One function per report, taking a SparkSession and the folder holding the log tables
 (or a ``LogTables`` over it, to restrict the time range or allow missing inputs).
 
-Each returns a lazy DataFrame over the whole tables; nothing is collected.  The functions
-compose the DataFrame-level builders of ``mailflow.plans``.
+Each returns a DataFrame over the whole tables.  Reports of several stages store small
+intermediate tables in the checkpoint folder while they are built.  The functions compose
+the DataFrame-level builders of ``mailflow.plans``.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ from pyspark.sql import functions as F
 from mailflow.plans import (
     classification, execution, extraction, kpi, overview, review, stats, tickets, timing, topics, validation, weekly,
 )
+from mailflow.plans.common import with_week
 from mailflow.session import reliable_checkpoint, scratch_path
 from mailflow.sources.rules import load_review_rules
 from mailflow.sources.tables import LogTables
+from mailflow.sources.writers import read_weeks
 
 
 def _t(spark: SparkSession, root) -> LogTables:
@@ -367,6 +370,10 @@ def stats_report(spark: SparkSession, root: str) -> DataFrame:
         execution_pivot(spark, root), review_sample_summary(spark, root), t.review_weights, t.kpi_topics)
 
 
+def _dated_handling_times(spark: SparkSession, root: str) -> DataFrame:
+    return with_week(handling_time_context(spark, root), "tiempo_inicio")
+
+
 # Reports of one weekly run, in stage order, with the partition columns of their stores.
 WEEKLY_REPORTS = [
     ("validation_report", validation_report), ("validation_pivot", validation_pivot),
@@ -379,58 +386,33 @@ WEEKLY_REPORTS = [
     ("segment_mail_totals", segment_mail_totals), ("segment_by_subtopic", segment_by_subtopic),
     ("segment_by_topic", segment_by_topic), ("kpi_topic_funnel", kpi_topic_funnel), ("kpi_headline", kpi_headline),
     ("stats_report", stats_report, ("sheet", "week")), ("mail_overview", mail_overview),
-    ("extract_classifier_log", extract_classifier_log, ("folder_label",)),
-    ("extract_robot_log", extract_robot_log, ("folder_label",)),
-    ("extract_context_log", extract_context_log, ("folder_label",)),
-    ("handling_time_context", handling_time_context, ("topic",)),
+    ("extract_classifier_log", extract_classifier_log, ("week", "folder_label")),
+    ("extract_robot_log", extract_robot_log, ("week", "folder_label")),
+    ("extract_context_log", extract_context_log, ("week", "folder_label")),
+    ("handling_time_context", _dated_handling_times, ("topic", "week")),
 ]
 
-# Input tables of each weekly report.
-REPORT_INPUTS = {
-    "validation_report": ["validations", "classifier_log"], "validation_pivot": ["validations", "classifier_log"],
-    "ticket_report": ["tickets"], "ticket_pivot": ["tickets"],
-    "execution_report": ["validations", "classifier_log", "process_log"],
-    "execution_pivot": ["validations", "classifier_log", "process_log"],
-    "execution_rate": ["validations", "classifier_log", "process_log"],
-    "review_sample": ["validations", "classifier_log", "review_weights"],
-    "review_sample_summary": ["validations", "classifier_log", "review_weights"],
-    "unclassified_extract": ["classifier_log"], "otros_topic_counts": ["classifier_log"],
-    "classified_trace_join": ["classifier_log", "process_log"],
-    "subtopic_mail_counts": ["classifier_log", "process_log"], "topic_mail_counts": ["classifier_log", "process_log"],
-    "robot_status_counts": ["classifier_log", "process_log"],
-    "segment_mail_totals": ["classifier_log", "process_log", "customer_segments"],
-    "segment_by_subtopic": ["classifier_log", "process_log", "customer_segments"],
-    "segment_by_topic": ["classifier_log", "process_log", "customer_segments"],
-    "kpi_topic_funnel": ["classifier_log", "process_log", "customer_segments", "tickets", "kpi_topics"],
-    "kpi_headline": ["classifier_log", "process_log", "customer_segments", "tickets", "kpi_topics"],
-    "stats_report": ["validations", "classifier_log", "process_log", "customer_segments", "tickets", "kpi_topics",
-                     "review_weights"],
-    "mail_overview": ["classifier_log", "validations", "process_log", "tickets"],
-    "extract_classifier_log": ["classifier_log"], "extract_robot_log": ["process_log"],
-    "extract_context_log": ["process_log"], "handling_time_context": ["process_log"],
-}
-
-
-def weekly_report_run(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write every weekly report under ``out`` (a fresh folder under the checkpoint folder by default).
-
-    The run is resumable: each written report leaves a marker, and a second call over the
-    same folder skips what is done.  Returns the manifest of the last call.
+def weekly_report_run(spark: SparkSession, root: str, out: str | None = None, first_week: dt.date | None = None,
+                      last_week: dt.date | None = None) -> DataFrame:
+    """Store every weekly report under ``out`` (a fresh folder under the checkpoint folder by default).
+
+    ``first_week`` and ``last_week`` are Mondays, inclusive; without them all weeks are computed.  A call goes on
+    with a run for the same weeks that was stopped, and otherwise computes them again.  Returns one row per report.
     """
     out = out or scratch_path(spark, f"weekly-run-{uuid.uuid4().hex}")
-    manifest = weekly.run_weekly_reports(spark, root, out, WEEKLY_REPORTS)
+    manifest = weekly.run_weekly_reports(spark, root, out, WEEKLY_REPORTS, first_week, last_week)
     overview.legend(spark).write.mode("overwrite").parquet(f"{out}/mail_overview_legend")
     return manifest
 
 
 def missing_input_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Each weekly report run with only its own inputs; absent inputs read as typed empty tables."""
-    return weekly.available_reports(spark, root, [(n, f) for n, f, *_ in WEEKLY_REPORTS], REPORT_INPUTS)
+    """Each weekly report run with the tables that are there; absent ones read as typed empty tables."""
+    return weekly.available_reports(spark, root, [(n, f) for n, f, *_ in WEEKLY_REPORTS])
 
 
-# First run covers rows before this instant, the second run rows from the later instant on.
-UPSERT_FIRST_END = dt.datetime(2026, 1, 11, 23, 0, tzinfo=dt.timezone.utc)
-UPSERT_SECOND_START = dt.datetime(2025, 12, 14, 23, 0, tzinfo=dt.timezone.utc)
+# The first run covers the weeks up to this one, the second those from the other one on.
+UPSERT_FIRST_LAST = dt.date(2026, 1, 5)
+UPSERT_SECOND_FIRST = dt.date(2025, 12, 15)
 
 
 def report_week_upsert(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -440,8 +422,6 @@ def report_week_upsert(spark: SparkSession, root: str, store: str | None = None)
     report over the whole input.
     """
     store = store or scratch_path(spark, f"validation-store-{uuid.uuid4().hex}")
-    weekly.upsert_report_weeks(spark, root, store, validation_report, end=UPSERT_FIRST_END)
-    weekly.upsert_report_weeks(spark, root, store, validation_report, start=UPSERT_SECOND_START)
-    stored = spark.read.parquet(store)
-    return stored.select(F.col("week").cast("date").alias("week"), "id_correo", "validado", "automatismo",
-                         "faltan_datos")
+    weekly.upsert_report_weeks(spark, root, store, validation_report, last_week=UPSERT_FIRST_LAST)
+    weekly.upsert_report_weeks(spark, root, store, validation_report, first_week=UPSERT_SECOND_FIRST)
+    return read_weeks(spark, store).select("week", "id_correo", "validado", "automatismo", "faltan_datos")

@@ -65,21 +65,29 @@ class LogTables:
 
     ``start`` and ``end`` (UTC instants, end exclusive) restrict the timed logs to a time
     range; the predicate is on the stored ``event_ts`` column, so it reaches the Parquet
-    scan.  With ``optional`` a missing table reads as a typed empty table and its name is
-    recorded in ``missing``.
+    scan.  ``used`` names the tables read so far.  With ``optional`` a missing table reads as a
+    typed empty table and its name is recorded in ``missing``; tables named in ``absent``
+    count as missing even if they are there.
     """
 
-    def __init__(self, spark: SparkSession, root: str, start=None, end=None, optional: bool = False):
+    def __init__(self, spark: SparkSession, root: str, start=None, end=None, optional: bool = False,
+                 absent: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root
         self.start = start
         self.end = end
         self.optional = optional
+        self.absent = absent
+        self.used: set[str] = set()
         self.missing: set[str] = set()
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
+        self.used.add(name)
+        if name in self.absent:
+            self.missing.add(name)
+            return self.spark.createDataFrame([], SCHEMAS[name])
         if self.optional:
             from mailflow.sources.writers import read_optional
             df, present = read_optional(self.spark, table_path(self.root, name), SCHEMAS[name])

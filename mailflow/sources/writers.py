@@ -1,9 +1,9 @@
-"""Report writers and optional-input readers.
+"""Stored reports and optional-input readers.
 
-Reports are written as Parquet partitioned by their period column with dynamic partition
-overwrite: a run replaces exactly the weeks it computed and leaves the others in place.
-Spark stages the new partitions and moves them only when the job commits, so a run that
-fails leaves the stored table as it was.
+A stored report is a folder of runs.  A run writes its rows under ``rows/run=<n>`` and then
+notes in ``runs`` the period it covered.  Reading takes each week from the last run that covered
+it, so a run replaces exactly its own weeks, also those that have no rows any more, a run that
+fails changes nothing, and no file is ever removed.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+RUNS_SCHEMA = "run bigint, first_week date, end_week date"
+
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("week",), fmt: str = "parquet") -> None:
     """Replace the partitions present in ``df`` under ``path``; keep every other partition."""
@@ -21,13 +24,41 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("w
      .partitionBy(*partition_by).format(fmt).save(path))
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """A stored table, or None when nothing is stored at ``path`` yet."""
+def write_weeks(df: DataFrame, path: str, first_week=None, end_week=None, partition_by: Sequence[str] = ("week",)) -> None:
+    """Store ``df`` as the weeks from ``first_week`` up to, not including, ``end_week`` (Mondays; None: open)."""
+    spark = df.sparkSession
+    runs = read_stored(spark, f"{path}/runs", RUNS_SCHEMA)
+    last = runs.agg(F.max("run")).first()[0] if runs is not None else None
+    run = (last or 0) + 1
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path}/rows/run={run}")
+    spark.createDataFrame([(run, first_week, end_week)], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/runs")
+
+
+def read_weeks(spark: SparkSession, path: str) -> DataFrame:
+    """The stored report: every week as the last run that covered it left it.
+
+    Rows of no week belong to the last run.
+    """
+    rows = spark.read.option("basePath", f"{path}/rows").parquet(f"{path}/rows")
+    runs = spark.read.schema(RUNS_SCHEMA).parquet(f"{path}/runs")
+    weeks = rows.select(F.col("week").cast("date").alias("week")).distinct()
+    covered = (F.col("week").isNull() | ((F.coalesce("first_week", "week") <= F.col("week"))
+                                         & (F.col("end_week").isNull() | (F.col("week") < F.col("end_week")))))
+    newest = weeks.join(runs, covered).groupBy("week").agg(F.max("run").alias("_run")).withColumnRenamed("week", "_week")
+    found = rows.withColumn("week", F.col("week").cast("date")).join(
+        newest, (F.col("run") == F.col("_run")) & F.col("week").eqNullSafe(F.col("_week")), "left_semi")
+    return found.drop("run")
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame | None:
+    """A stored table, or None when there is nothing at ``path``.  Any other failure is raised."""
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, bool]:
