@@ -1,13 +1,13 @@
 """Landing CSV exports of the logs as typed tables.
 
 Exports are headered CSV with quoted, possibly multi-line text (quotes doubled inside
-quoted fields).  Column names come from each export's header, so exports that order
-their columns differently land the same; every field is read as text, then conformed by
+quoted fields).  Every file is read by its own header, so files that order their columns
+differently land the same; every field is read as text, then conformed by
 name to the declared schema: missing columns are null, the usual not-a-value tokens are
 null, timestamps and numbers are parsed leniently (null when they do not parse).
 
-A row with more fields than its header is malformed: it is set aside, not landed.  A
-spare trailing column in the read schema catches the surplus field.  Rows keep their
+A row with more fields than its header is malformed, whatever the surplus fields hold: it is
+set aside, not landed.  A row with fewer fields lands with nulls.  Rows keep their
 file order in ``_ord`` (file path, then position in the file), which is the order that
 "first row" rules rely on.  A multi-line export cannot be split, so each file is read by
 one task; landing once as Parquet makes every later read splittable and columnar.
@@ -15,6 +15,9 @@ one task; landing once as Parquet makes every later read splittable and columnar
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,21 +27,32 @@ from mailflow.sources.tables import SCHEMAS
 # Text values read as missing (the common spreadsheet and dataframe not-a-value spellings).
 NA_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None", "NaN", "nan",
              "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
-SPARE = "_surplus"
-
-
-def _reader(spark: SparkSession, sep: str):
-    return (spark.read.option("header", True).option("sep", sep).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE"))
-
-
-def read_export(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """All-text read of one export folder or file, names from the header, plus the surplus column."""
-    header = _reader(spark, sep).csv(path).columns
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in header] + [T.StructField(SPARE, T.StringType())])
-    raw = _reader(spark, sep).option("enforceSchema", True).schema(schema).csv(path)
+RECORD = "_record"
+
+
+def _headers(spark: SparkSession, path: str, sep: str) -> dict[tuple[str, ...], list[str]]:
+    """The files under ``path`` by the column names in their first line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), "value",
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("line")).orderBy("file").collect():
+        names = next(csv.reader([row["line"].lstrip("\ufeff")], delimiter=sep))
+        found.setdefault(tuple(names), []).append(row["file"])
+    return found
+
+
+def _read_files(spark: SparkSession, files: list[str], names: tuple[str, ...], sep: str) -> DataFrame:
+    """All-text rows of files with one header, with ``_ord``, and the record itself where it has too many fields."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in (*names, RECORD)])
+    rows = (spark.read.schema(schema).option("header", True).option("sep", sep).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").option("columnPruning", False)
+            .option("columnNameOfCorruptRecord", RECORD).csv(files))
+    # Spark keeps the record of every row that differs from the header in length.
+    bare = F.regexp_replace(RECORD, '"[^"]*"', "")
+    fields = F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1
     order = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("pos"))
-    return raw.withColumn("_ord", order)
+    return rows.withColumns({RECORD: F.when(fields > len(names), F.col(RECORD)), "_ord": order})
 
 
 def _typed(c: str, dtype: T.DataType):
@@ -53,17 +67,20 @@ def _typed(c: str, dtype: T.DataType):
 
 
 def land_export(spark: SparkSession, path: str, table: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """``(landed, set_aside)``: typed rows of the declared schema with ``_ord``, and malformed raw rows."""
-    raw = read_export(spark, path, sep)
-    ok = raw.filter(F.col(SPARE).isNull())
-    bad = raw.filter(F.col(SPARE).isNotNull())
-    cols = []
-    for field in SCHEMAS[table].fields:
-        if field.name in raw.columns:
-            cols.append(_typed(field.name, field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return ok.select(*cols, "_ord"), bad
+    """``(landed, set_aside)``: typed rows of the declared schema with ``_ord``, and malformed records with theirs.
+
+    Malformed records come with their first fields.  Store them before counting: Spark refuses a query of raw files
+    that needs nothing but the record.
+    """
+    landed, aside = [], []
+    for names, files in _headers(spark, path, sep).items():
+        rows = _read_files(spark, files, names, sep)
+        cols = [_typed(f.name, f.dataType).alias(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name)
+                for f in SCHEMAS[table].fields]
+        landed.append(rows.filter(F.col(RECORD).isNull()).select(*cols, "_ord"))
+        aside.append(rows.filter(F.col(RECORD).isNotNull()).select(
+            F.array(*[F.col(f"`{c}`") for c in names]).alias("fields"), F.col(RECORD).alias("record"), "_ord"))
+    return reduce(DataFrame.union, landed), reduce(DataFrame.union, aside)
 
 
 def land_exports(spark: SparkSession, exports: dict[str, str], out: str, sep: dict[str, str] | None = None) -> None:
@@ -72,4 +89,4 @@ def land_exports(spark: SparkSession, exports: dict[str, str], out: str, sep: di
     for table, path in exports.items():
         landed, bad = land_export(spark, path, table, sep.get(table, ","))
         landed.write.mode("overwrite").parquet(f"{out}/{table}.parquet")
-        bad.drop("_ord").write.mode("overwrite").parquet(f"{out}/_set_aside/{table}")
+        bad.write.mode("overwrite").parquet(f"{out}/_set_aside/{table}")

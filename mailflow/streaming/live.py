@@ -1,20 +1,20 @@
 """Streaming reports.
 
-``latest_classification``: the newest classification per mail.  A native streaming
-aggregation keeps one state row per mail (Spark's state store, versioned per batch, so a
-replayed batch never counts twice); each batch's changed rows replace those mails in a
-table bucketed by mail id, rewriting only the buckets touched.
-
-``execution_rate``: validations and context executions arrive as one stream.  Each batch
-folds its rows into two stored tables, the earliest validation per (week, id) and the
-executed (week, id) pairs, then recomputes the rate of the weeks it touched.  Folding is
-a minimum and a set union, so replaying a batch gives the same tables; a later,
-earlier-timestamped validation replaces the one counted before.
-
-``topic_counts``: classification counts per (week, topic) of rows that arrive within 72
-hours of their event, as a windowed aggregation whose watermark closes each week 72
-hours after its end; later rows are counted as dropped by a stateless second query that
-writes each batch's counts under its batch id (replaced on replay).
+Every batch adds its rows to a stored table under its batch id, where a replayed batch
+replaces what it wrote before, and nothing else is rewritten.  Reading a report puts the
+batches together, so it is right after every batch and needs no order of arrival.
+
+``latest_classification``: a streaming aggregation keeps one state row per mail (Spark's
+state store) and each batch stores the rows that it changed; reading takes each mail from the
+last batch that changed it.
+
+``execution_rate``: validations and context executions arrive as one stream.  Each batch stores
+its earliest validation per (week, id) and its executed (week, id) pairs; reading takes the
+earliest validation of all batches and computes the rate.
+
+``topic_counts``: each batch stores its counts per (week, topic) of rows that arrive within 72
+hours of their event and of later ones, which don't count.  A week is closed when rows
+arrive that were ingested 72 hours after its end.
 """
 
 from __future__ import annotations
@@ -23,25 +23,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailflow.functions.calendar import utc_day, week_start
+from mailflow.functions.calendar import week_start
 from mailflow.functions.ids import base_id
 from mailflow.operators.dedup import first_per_key, newest, oldest
-from mailflow.plans.common import assistant_classification_filter, context_execution_filter, is_validated
+from mailflow.plans.common import (
+    ASSISTANT_PROJECT, CLASSIFIER_TYPE, assistant_classification_filter, context_execution_filter, is_validated,
+)
 from mailflow.plans.execution import FOUND, NOT_FOUND
 from mailflow.plans.execution import execution_rate as rate_of
 from mailflow.plans.validation import VALIDATION_COLUMNS
-from mailflow.session import reliable_checkpoint
-from mailflow.sources.writers import read_stored, write_partitions
 
-BUCKETS = 64
 LATE_LIMIT_SECONDS = 72 * 3600
 CLASSIFIER_COLUMNS = ["id_lotus", "event_ts", "ingested_at", "proyecto", "log_type", "cantidad", "location",
                       "sublocation", "subject", "question", "mail_to_agent"]
 
 
-def _weeks_in(df: DataFrame) -> list:
-    """Distinct weeks of a micro-batch (a short list: the weeks the batch touches)."""
-    return [r["week"] for r in df.select("week").distinct().collect()]
+def _store_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def _start(stream: DataFrame, store, checkpoint: str, available_now: bool, mode: str = "append") -> StreamingQuery:
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(store)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 # Latest classification per mail -----------------------------------------------------------
@@ -57,34 +60,19 @@ def latest_classification_updates(classifier_stream: DataFrame) -> DataFrame:
                                       F.max(label).alias("_hi"))
     return agg.select("mail_id", F.col("_b.event_ts").alias("event_ts"), F.col("_b.location").alias("location"),
                       F.col("_b.sublocation").alias("sublocation"), "n_rows",
-                      (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("relabelled"),
-                      F.pmod(F.xxhash64("mail_id"), F.lit(BUCKETS)).cast("int").alias("bucket"))
-
-
-def _upsert_buckets(store: str):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        stored = read_stored(spark, store)
-        merged = batch
-        if stored is not None:
-            kept = stored.filter(F.col("bucket").isin(buckets)).join(batch.select("mail_id"), "mail_id", "left_anti")
-            merged = batch.unionByName(kept.select(*batch.columns))
-        write_partitions(reliable_checkpoint(merged), store, ("bucket",))
-    return upsert
+                      (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("relabelled"))
 
 
 def start_latest_classification(classifier_stream: DataFrame, store: str, checkpoint: str,
                                 available_now: bool = True) -> StreamingQuery:
-    writer = (latest_classification_updates(classifier_stream).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(_upsert_buckets(store)))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(latest_classification_updates(classifier_stream), lambda batch, i: _store_batch(batch, i, store),
+                  checkpoint, available_now, "update")
 
 
 def read_latest_classification(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select("mail_id", "event_ts", "location", "sublocation", "n_rows", "relabelled")
+    columns = ["event_ts", "location", "sublocation", "n_rows", "relabelled"]
+    last = spark.read.parquet(store).groupBy("mail_id").agg(F.max_by(F.struct(*columns), "batch_id").alias("last"))
+    return last.select("mail_id", "last.*")
 
 
 # Execution rate -----------------------------------------------------------------------------
@@ -105,142 +93,53 @@ def arrivals(validations_stream: DataFrame, process_stream: DataFrame) -> DataFr
     return v.unionByName(p)
 
 
-def _fold_execution_batch(root: str):
-    firsts_path, execs_path, rate_path = f"{root}/first_validations", f"{root}/executions", f"{root}/rate"
-
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+def _store_execution_batch(root: str):
+    def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("week", week_start("event_ts"))
-        v = rows.filter(F.col("kind") == "v").select("week", F.col("id").alias("id_correo"),
-                                                    *VALIDATION_COLUMNS[1:])
-        e = rows.filter((F.col("kind") == "p") & context_execution_filter()) \
-            .select("week", base_id("id").alias("exec_id"))
-        weeks = _weeks_in(v.select("week").unionByName(e.select("week")))
-        if not weeks:
-            return
-        stored_v = read_stored(spark, firsts_path)
-        if stored_v is not None:
-            v = v.unionByName(stored_v.filter(F.col("week").isin(weeks)).select(*v.columns))
-        firsts = reliable_checkpoint(first_per_key(v, ["week", "id_correo"], [oldest("event_ts")],
-                                                   VALIDATION_COLUMNS[1:]))
-        stored_e = read_stored(spark, execs_path)
-        if stored_e is not None:
-            e = e.unionByName(stored_e.filter(F.col("week").isin(weeks)).select(*e.columns))
-        execs = reliable_checkpoint(e.distinct())
-        mails = firsts.filter(is_validated() & F.col("automatismo").isNotNull() & F.col("id_correo").isNotNull())
-        found = execs.select(F.col("week").alias("_ew"), F.col("exec_id").alias("_eid"))
-        matched = mails.join(found, (F.col("week") == F.col("_ew")) & (F.col("id_correo") == F.col("_eid")), "left")
-        report = matched.select("week", "id_correo", "automatismo",
-                                F.when(F.col("_eid").isNotNull(), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND))
-                                .alias("encontrados"))
-        write_partitions(firsts, firsts_path)
-        write_partitions(execs, execs_path)
-        write_partitions(rate_of(report), rate_path)
-
-    return fold
+        firsts = first_per_key(rows.filter(F.col("kind") == "v").withColumnRenamed("id", "id_correo"), ["week", "id_correo"],
+                               [oldest("event_ts")], VALIDATION_COLUMNS[1:])
+        executions = rows.filter((F.col("kind") == "p") & context_execution_filter()).select(
+            "week", base_id("id").alias("exec_id")).distinct()
+        _store_batch(firsts, batch_id, f"{root}/first_validations")
+        _store_batch(executions, batch_id, f"{root}/executions")
+    return store
 
 
 def start_execution_rate(validations_stream: DataFrame, process_stream: DataFrame, root: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    writer = (arrivals(validations_stream, process_stream).writeStream
-              .option("checkpointLocation", checkpoint).foreachBatch(_fold_execution_batch(root)))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _start(arrivals(validations_stream, process_stream), _store_execution_batch(root), checkpoint, available_now)
 
 
 def read_execution_rate(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/rate").select(F.col("week").cast("date").alias("week"), "automatismo",
-                                                     "validated", "executed", "rate_pct")
+    firsts = first_per_key(spark.read.parquet(f"{root}/first_validations"), ["week", "id_correo"], [oldest("event_ts")],
+                           VALIDATION_COLUMNS[1:])
+    mails = firsts.filter(is_validated() & F.col("automatismo").isNotNull() & F.col("id_correo").isNotNull())
+    executions = spark.read.parquet(f"{root}/executions").select("week", F.col("exec_id").alias("id_correo")).distinct()
+    matched = mails.join(executions.withColumn("_found", F.lit(True)), ["week", "id_correo"], "left")
+    return rate_of(matched.withColumn("encontrados", F.when(F.col("_found"), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND))))
 
 
 # Topic counts with a 72-hour lateness limit ---------------------------------------------------
 
-# Weekly event-time windows: seven days starting Sunday 23:00 UTC, i.e. offset from the
-# epoch (a Thursday 00:00 UTC) by three days and 23 hours.
-WEEK_WINDOW = ("7 days", "7 days", "95 hours")
-LATE_LIMIT = "72 hours"
-
-
-def _assistant_topic_rows(classifier_stream: DataFrame) -> DataFrame:
-    rows = classifier_stream.filter((F.col("proyecto") == "MAIL_ASSISTANT") & (F.col("log_type") == "Clasificador")
-                                    & F.col("location").isNotNull())
-    late = (F.unix_micros("ingested_at") - F.unix_micros("event_ts")) > F.lit(LATE_LIMIT_SECONDS * 1_000_000)
-    return rows.select("event_ts", "ingested_at", "location", late.alias("late"))
-
-
-def on_time_topic_counts(classifier_stream: DataFrame) -> DataFrame:
-    """Streaming weekly counts of rows within the lateness limit, closed by the watermark.
-
-    The watermark trails the newest event time by 72 hours, so a week's window closes 72
-    hours after its end and its state is dropped.  Rows arrive in ingestion order and a
-    counted row is at most 72 hours old on arrival, so no counted row is ever behind the
-    watermark, provided no row is ingested before its own event time (a row stamped in
-    the future would move the watermark ahead of the rows still to come).
-    """
-    rows = _assistant_topic_rows(classifier_stream).filter(~F.col("late")).withWatermark("event_ts", LATE_LIMIT)
-    counts = rows.groupBy(F.window("event_ts", *WEEK_WINDOW).alias("w"), "location").agg(
-        F.count(F.lit(1)).alias("n"))
-    week = utc_day(F.col("w.start") + F.expr("INTERVAL 1 HOUR"))
-    return counts.select(week.alias("week"), "location", "n")
-
-
-def _upsert_week_counts(store: str):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        weeks = _weeks_in(batch)
-        if not weeks:
-            return
-        stored = read_stored(spark, store)
-        merged = batch
-        if stored is not None:
-            kept = stored.filter(F.col("week").isin(weeks)).join(batch.select("week", "location"),
-                                                                 ["week", "location"], "left_anti")
-            merged = batch.unionByName(kept.select(F.col("week").cast("date").alias("week"), "location", "n"))
-        write_partitions(reliable_checkpoint(merged), store)
-    return upsert
-
-
-def _late_partials(root: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = _assistant_topic_rows(batch)
-        partial = rows.filter("late").withColumn("week", week_start("event_ts")) \
-            .groupBy("week", "location").agg(F.count(F.lit(1)).alias("dropped_late"))
-        arrived = batch.agg(F.max("ingested_at").alias("arrived_until"))
-        partial.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/late")
-        arrived.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/progress")
-    return write
-
-
-def start_topic_counts(classifier_stream: DataFrame, root: str, checkpoint: str,
-                       available_now: bool = True) -> list[StreamingQuery]:
-    """Two queries on one stream: watermarked on-time counts, and per-batch counts of late rows.
-
-    Late rows are counted without state: each batch writes its counts under its batch id
-    (replaced if the batch is replayed), and the result sums them.
-    """
-    counted = (on_time_topic_counts(classifier_stream).writeStream.outputMode("update")
-               .option("checkpointLocation", f"{checkpoint}/on_time").foreachBatch(_upsert_week_counts(f"{root}/on_time")))
-    late = (classifier_stream.writeStream.option("checkpointLocation", f"{checkpoint}/late")
-            .foreachBatch(_late_partials(root)))
-    if available_now:
-        counted, late = counted.trigger(availableNow=True), late.trigger(availableNow=True)
-    return [counted.start(), late.start()]
+def _store_topic_counts(root: str):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        late = (F.unix_micros("ingested_at") - F.unix_micros("event_ts")) > F.lit(LATE_LIMIT_SECONDS * 1_000_000)
+        rows = batch.filter((F.col("proyecto") == ASSISTANT_PROJECT) & (F.col("log_type") == CLASSIFIER_TYPE)
+                            & F.col("location").isNotNull())
+        counts = rows.groupBy(week_start("event_ts").alias("week"), "location").agg(
+            F.count_if(~late).alias("n"), F.count_if(late).alias("dropped_late"))
+        _store_batch(counts, batch_id, f"{root}/counts")
+        _store_batch(batch.agg(F.max("ingested_at").alias("arrived_until")), batch_id, f"{root}/progress")
+    return store
+
+
+def start_topic_counts(classifier_stream: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    return _start(classifier_stream, _store_topic_counts(root), checkpoint, available_now)
 
 
 def read_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts per (week, topic); ``closed`` tells whether the week's 72-hour window has passed."""
-    on_time = read_stored(spark, f"{root}/on_time")
-    late = read_stored(spark, f"{root}/late")
     until = spark.read.parquet(f"{root}/progress").agg(F.max("arrived_until")).first()[0]
-    n = on_time.select(F.col("week").cast("date").alias("week"), "location", "n") if on_time is not None else \
-        spark.createDataFrame([], "week date, location string, n bigint")
-    dropped = late.groupBy(F.col("week").cast("date").alias("week"), "location").agg(
-        F.sum("dropped_late").alias("dropped_late")) if late is not None else \
-        spark.createDataFrame([], "week date, location string, dropped_late bigint")
-    counts = n.join(dropped, ["week", "location"], "full").select(
-        "week", "location", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-        F.coalesce("dropped_late", F.lit(0)).cast("bigint").alias("dropped_late"))
-    close_at = F.timestamp_seconds(F.unix_date("week").cast("bigint") * 86400 - 3600 + 7 * 86400
-                                   + LATE_LIMIT_SECONDS)
-    return counts.select("week", "location", "n", "dropped_late", (F.lit(until) >= close_at).alias("closed"))
+    close_at = F.timestamp_seconds(F.unix_date("week").cast("bigint") * 86400 - 3600 + 7 * 86400 + LATE_LIMIT_SECONDS)
+    return spark.read.parquet(f"{root}/counts").groupBy("week", "location").agg(
+        F.sum("n").alias("n"), F.sum("dropped_late").alias("dropped_late")).withColumn("closed", F.lit(until) >= close_at)
