@@ -9,20 +9,24 @@ the DataFrame-level builders of ``mailflow.plans``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.plans import (
-    classification, execution, extraction, kpi, overview, review, stats, tickets, timing, topics, validation, weekly,
+    classification, execution, extraction, journeys, kpi, overview, review, stats, tickets, timing, topics, validation, weekly,
 )
 from mailflow.plans.common import with_week
 from mailflow.session import reliable_checkpoint, scratch_path
 from mailflow.sources.rules import load_review_rules
-from mailflow.sources.tables import LogTables
+from mailflow.sources.tables import TIMED_TABLES, LogTables
 from mailflow.sources.writers import read_weeks
 
+log = logging.getLogger(__name__)
+
 
 def _t(spark: SparkSession, root) -> LogTables:
     """The tables under ``root``; a ``LogTables`` is used as given (time range, optional inputs)."""
@@ -80,6 +84,10 @@ def execution_pivot(spark: SparkSession, root: str) -> DataFrame:
     return execution.execution_pivot(execution_report(spark, root))
 
 
+def execution_pivot_layout(spark: SparkSession, root: str) -> DataFrame:
+    return execution.execution_pivot_layout(execution_pivot(spark, root))
+
+
 def execution_rollup(spark: SparkSession, root: str) -> DataFrame:
     return execution.execution_rollup(execution_report(spark, root))
 
@@ -151,6 +159,31 @@ def otros_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     return classification.otros_topic_counts(unclassified_extract(spark, root))
 
 
+def label_audit_by_week(spark: SparkSession, root: str) -> DataFrame:
+    return classification.label_audit_by_week(_t(spark, root).classifier_log)
+
+
+def unclassified_terms(spark: SparkSession, root: str) -> DataFrame:
+    return classification.unclassified_terms(_t(spark, root).classifier_log)
+
+
+# Journeys of mails ----------------------------------------------------------------------
+
+def mail_stage_times(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return journeys.mail_stage_times(t.classifier_log, t.validations, t.tickets, t.process_log)
+
+
+def repeat_contacts(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return journeys.repeat_contacts(t.classifier_log, t.validations)
+
+
+def classification_ticket_agreement(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.classification_ticket_agreement(
+        ticket_report(spark, root), classification_latest_per_mail(spark, root), _t(spark, root).kpi_topics)
+
+
 # Topics ---------------------------------------------------------------------------------
 
 def classified_trace_join(spark: SparkSession, root: str) -> DataFrame:
@@ -225,8 +258,25 @@ def customer_week_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def mail_overview(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
-    return overview.mail_overview(t.classifier_log, t.validations, execution_rollup(spark, root),
-                                  ticket_rollup(spark, root))
+    # An absent log is a table without rows, but the overview then needs another base.
+    classifier = t.classifier_log
+    return overview.mail_overview(None if "classifier_log" in t.missing else classifier, t.validations,
+                                  execution_rollup(spark, t), ticket_rollup(spark, t))
+
+
+def overview_without_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What the weekly overview still knows when one of the logs is absent, for each log in turn.
+
+    Each overview is stored whole under ``out`` (a fresh folder under the checkpoint folder by default).
+    """
+    out = out or scratch_path(spark, f"overviews-{uuid.uuid4().hex}")
+    counts = []
+    for name in TIMED_TABLES:
+        log.warning("building the mail overview without %s", name)
+        mail_overview(spark, LogTables(spark, root, absent=(name,))).write.parquet(f"{out}/absent={name}")
+        stored = spark.read.parquet(f"{out}/absent={name}")
+        counts.append(overview.overview_counts(stored).select(F.lit(name).alias("absent"), "*"))
+    return reduce(DataFrame.union, counts)
 
 
 def mail_key_union(spark: SparkSession, root: str) -> DataFrame:
@@ -327,6 +377,10 @@ def handling_time_topic_stats(spark: SparkSession, root: str) -> DataFrame:
     return timing.handling_time_topic_stats(handling_time_context(spark, root), handling_time_closure(spark, root))
 
 
+def handling_time_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return timing.handling_time_weekly(handling_time_context(spark, root), handling_time_closure(spark, root))
+
+
 def approx_handling_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return timing.approx_handling_time_quantiles(handling_time_context(spark, root))
 

@@ -6,7 +6,7 @@ other projects; a mail may be reclassified later with a newer time and another l
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailflow.functions.ids import base_id
@@ -136,3 +136,27 @@ def otros_topic_counts(extract: DataFrame) -> DataFrame:
     rows = extract.filter(F.col("category") == "otros")
     return rows.groupBy("week", blank_label("location").alias("location_label")).agg(
         F.count("id_lotus").alias("count_id_lotus"))
+
+
+def label_audit_by_week(classifier: DataFrame) -> DataFrame:
+    """Per week, topic and subtopic labels that fold to the same text as another one that is written differently."""
+    labels = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("label")) for c in ("location", "sublocation")])
+    counts = (with_week(classifier.filter(assistant_classification_filter(require_id=False)).select("event_ts", "location", "sublocation"))
+              .select("week", F.inline(labels)).filter(F.col("label").isNotNull())
+              .groupBy("week", "field", "label").agg(F.count(F.lit(1)).alias("n")))
+    alike = Window.partitionBy("week", "field", "folded")
+    return (counts.withColumn("folded", fold_text("label")).filter(F.col("folded") != "")
+            .withColumn("variants", F.count(F.lit(1)).over(alike)).filter(F.col("variants") > 1)
+            .select("week", "field", "folded", "label", "variants", "n"))
+
+
+def unclassified_terms(classifier: DataFrame, min_letters: int = 4) -> DataFrame:
+    """Per week, words of mails that the classifier could not place, with their share among all mails that have them."""
+    rows = with_week(classifier.filter(assistant_classification_filter()).select("event_ts", "id_lotus", "sublocation", "question"))
+    words = F.array_distinct(F.regexp_extract_all(fold_text("question"), F.lit("\\p{L}+"), F.lit(0)))
+    unplaced = F.coalesce(fold_text("sublocation").isin(*UNCLASSIFIED_CATEGORIES), F.lit(False))
+    terms = (rows.select("week", base_id("id_lotus").alias("mail_id"), unplaced.alias("unplaced"), F.explode(words).alias("term"))
+             .filter(F.length("term") >= min_letters))
+    mails = terms.groupBy("week", "term", "mail_id").agg(F.max("unplaced").alias("unplaced"))
+    counts = mails.groupBy("week", "term").agg(F.count_if("unplaced").alias("unclassified_mails"), F.count(F.lit(1)).alias("all_mails"))
+    return counts.filter(F.col("unclassified_mails") > 0).withColumn("share", F.col("unclassified_mails") / F.col("all_mails"))

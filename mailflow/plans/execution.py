@@ -7,13 +7,13 @@ validation ids never match, as in the process being measured.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailflow.functions.ids import base_id
 from mailflow.functions.numbers import safe_ratio
-from mailflow.functions.text import blank_label
-from mailflow.operators.pivots import with_margins, zero_filled_counts
+from mailflow.functions.text import BLANK_LABEL, blank_label
+from mailflow.operators.pivots import TOTAL, with_margins, zero_filled_counts
 from mailflow.operators.rollups import ordered_distinct_lists
 from mailflow.plans.common import context_execution_filter, is_validated, with_week
 
@@ -64,6 +64,24 @@ def execution_pivot(executions: DataFrame) -> DataFrame:
     return with_margins(cells, ["week"], ["row_label", "encontrados", "seg"], sets)
 
 
+def execution_pivot_layout(pivot: DataFrame) -> DataFrame:
+    """Display order of the pivot's rows and of its columns, which are segments grouped by found flag.
+
+    Sorted labels come first, then (blank), then Total; among segments (blank) stands right after ``PE`` when
+    the week has it.
+    """
+    rows = pivot.select("week", F.lit("row").alias("axis"), F.lit(None).cast("string").alias("encontrados"), F.col("row_label").alias("label"))
+    cols = pivot.select("week", F.lit("col").alias("axis"), "encontrados", F.col("seg").alias("label"))
+    labels = rows.unionByName(cols).distinct()
+    label, after_pe = F.col("label"), F.col("_pe") & (F.col("label") == BLANK_LABEL)
+    has_pe = F.max((F.col("axis") == "col") & (label == "PE")).over(Window.partitionBy("week", "axis"))
+    order = Window.partitionBy("week", "axis").orderBy(
+        F.col("encontrados") == TOTAL, "encontrados", F.when(label == TOTAL, 2).when((label == BLANK_LABEL) & ~after_pe, 1).otherwise(0),
+        F.when(after_pe, F.lit("PE")).otherwise(label), after_pe)
+    return labels.withColumn("_pe", has_pe).select(
+        "week", "axis", F.row_number().over(order).cast("bigint").alias("position"), "encontrados", "label")
+
+
 def execution_rollup(executions: DataFrame) -> DataFrame:
     """Per (week, base id): ordered distinct lists of the execution attributes and the row count."""
     rows = executions.withColumn("mail_id", base_id("id_correo"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from mailflow.functions.ids import base_id
 from mailflow.operators.dedup import first_per_key, newest
-from mailflow.plans.common import assistant_classification_filter, with_week
+from mailflow.plans.common import VALIDATED, assistant_classification_filter, with_week
 
 OVERVIEW_COLUMNS = ["week", "mail_id", "ia_timestamp", "location", "sublocation", "validado", "automatismo",
                     "segmento", "documento", "ejecucion_encontrados", "ejecucion_rows", "fichas_rows",
@@ -43,20 +43,33 @@ def _key(c: str) -> F.Column:
     return F.coalesce(base_id(c), F.lit(""))
 
 
-def mail_overview(classifier: DataFrame, validations: DataFrame, exec_rollup: DataFrame,
+def mail_overview(classifier: DataFrame | None, validations: DataFrame, exec_rollup: DataFrame,
                   ticket_rollup: DataFrame) -> DataFrame:
-    c = with_week(classifier.filter(assistant_classification_filter(require_id=False))
-                  .select(*CLASSIFIER_COLUMNS)).withColumn("mail_id", _key("id_lotus"))
-    c = first_per_key(c, ["week", "mail_id"], [newest("event_ts")], _through(CLASSIFIER_COLUMNS, "sublocation")) \
-        .select("week", "mail_id", F.col("event_ts").alias("ia_timestamp"), "location", "sublocation")
+    """One row per (week, mail).  Without a classifier log the newest validations are the base."""
     v = with_week(validations.select(*VALIDATION_COLUMNS)).withColumn("mail_id", _key("id_correo"))
     v = first_per_key(v, ["week", "mail_id"], [newest("event_ts")], _through(VALIDATION_COLUMNS, "documento")) \
         .select("week", "mail_id", "validado", "automatismo", "segmento", "documento")
     e = exec_rollup.select("week", "mail_id", "ejecucion_encontrados", "ejecucion_rows")
     t = ticket_rollup.select("week", "mail_id", "fichas_rows", "fichas_automatismos", "tiene_ficha")
-    out = c.join(v, ["week", "mail_id"], "left").join(e, ["week", "mail_id"], "full") \
-        .join(t, ["week", "mail_id"], "full")
-    return out.select(*OVERVIEW_COLUMNS)
+    base = v.withColumns({"ia_timestamp": F.lit(None).cast("timestamp"), "location": F.lit(None).cast("string"),
+                          "sublocation": F.lit(None).cast("string")}) if classifier is None else _classified(classifier).join(
+                              v, ["week", "mail_id"], "left")
+    return base.join(e, ["week", "mail_id"], "full").join(t, ["week", "mail_id"], "full").select(*OVERVIEW_COLUMNS)
+
+
+def overview_counts(overview: DataFrame) -> DataFrame:
+    """Per week: overview rows, and those validated, executed and ticketed."""
+    return overview.groupBy("week").agg(
+        F.count(F.lit(1)).alias("mails"), F.count_if(F.col("validado") == VALIDATED).alias("validated"),
+        F.count_if(F.col("ejecucion_encontrados").contains("SI")).alias("executed"), F.count_if(F.col("tiene_ficha") == "SI").alias("ticketed"))
+
+
+def _classified(classifier: DataFrame) -> DataFrame:
+    """The newest assistant classification per (week, mail)."""
+    c = with_week(classifier.filter(assistant_classification_filter(require_id=False))
+                  .select(*CLASSIFIER_COLUMNS)).withColumn("mail_id", _key("id_lotus"))
+    return first_per_key(c, ["week", "mail_id"], [newest("event_ts")], _through(CLASSIFIER_COLUMNS, "sublocation")) \
+        .select("week", "mail_id", F.col("event_ts").alias("ia_timestamp"), "location", "sublocation")
 
 
 def legend(spark) -> DataFrame:

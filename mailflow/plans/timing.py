@@ -15,14 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailflow.functions.ids import agent_id, base_id
 from mailflow.operators.dedup import first_per_key
 from mailflow.operators.joins import join_null_safe
 from mailflow.operators.ordering import positions
-from mailflow.plans.common import PROD
+from mailflow.plans.common import PROD, with_week
 
 EXCLUDED_AGENTS = ("t900001", "t900002", "t900003")
 OPEN_PAGE = "AperturaFicha"
@@ -92,18 +92,32 @@ def exact_medians(values: DataFrame, group: Sequence[str], value: str) -> DataFr
     return middle.groupBy(*group).agg(F.avg(value).alias("median_s"))
 
 
-def handling_time_topic_stats(context: DataFrame, closure: DataFrame) -> DataFrame:
-    """Per (mode, topic): rows, mean, exact median and the reported statistic."""
-    rows = context.select(F.lit("contexto").alias("mode"), "topic", "tiempo_total_s").unionByName(
-        closure.select(F.lit("cierre").alias("mode"), "topic", "tiempo_total_s"))
-    stats = rows.groupBy("mode", "topic").agg(F.count(F.lit(1)).alias("n"), F.avg("tiempo_total_s").alias("mean_s"))
-    medians = exact_medians(rows, ["mode", "topic"], "tiempo_total_s")
-    out = join_null_safe(stats, medians, ["mode", "topic"])
+def _handling_rows(context: DataFrame, closure: DataFrame) -> DataFrame:
+    return context.select(F.lit("contexto").alias("mode"), "topic", "tiempo_total_s", F.col("tiempo_inicio").alias("at")).unionByName(
+        closure.select(F.lit("cierre").alias("mode"), "topic", "tiempo_total_s", F.col("hora_cierre").alias("at")))
+
+
+def _handling_stats(rows: DataFrame, group: list[str]) -> DataFrame:
+    stats = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), F.avg("tiempo_total_s").alias("mean_s"))
+    out = join_null_safe(stats, exact_medians(rows, group, "tiempo_total_s"), group)
     use_median = (F.col("mode") == "cierre") | F.col("topic").isin(*MEDIAN_CONTEXT_TOPICS)
-    return out.select("mode", "topic", "n", "mean_s", "median_s",
+    return out.select(*group, "n", "mean_s", "median_s",
                       F.when(use_median, F.col("median_s")).otherwise(F.col("mean_s")).alias("reported_s"))
 
 
+def handling_time_topic_stats(context: DataFrame, closure: DataFrame) -> DataFrame:
+    """Per (mode, topic): rows, mean, exact median and the reported statistic."""
+    return _handling_stats(_handling_rows(context, closure), ["mode", "topic"])
+
+
+def handling_time_weekly(context: DataFrame, closure: DataFrame) -> DataFrame:
+    """The same per week, with the reported statistic as a ratio of the week before's."""
+    stats = _handling_stats(with_week(_handling_rows(context, closure), "at"), ["week", "mode", "topic"])
+    weeks = Window.partitionBy("mode", "topic").orderBy("week")
+    before = F.when(F.lag("week").over(weeks) == F.date_sub("week", 7), F.lag("reported_s").over(weeks))
+    return stats.withColumn("change_ratio", F.try_divide("reported_s", before))
+
+
 def approx_handling_time_quantiles(context: DataFrame) -> DataFrame:
     """Per topic: exact row count and approximate quartiles and 90th percentile (mergeable sketch)."""
     q = F.percentile_approx("tiempo_total_s", list(QUANTILES), QUANTILE_ACCURACY)
