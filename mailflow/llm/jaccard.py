@@ -2,7 +2,7 @@
 
 Sets that could be linked differ in few elements, so when both are cut into one part more than that
 by the hash of the elements, at least one part is the same in both.  Equal parts gather the sets into
-clusters.  In each cluster the sets are the leaves of a signature tree, whose nodes hold
+clusters.  Runs that many texts share take no part in this, or else they would gather texts that have little in common.  In each cluster the sets are the leaves of a signature tree, whose nodes hold
 the union of the token bitmaps below them and the range of their sizes.  Two traversals of the tree
 at once leave out pairs of nodes that can't hold a link, and the pairs of sets that
 remain are compared element by element.
@@ -23,10 +23,10 @@ from mailflow.session import reliable_checkpoint
 #: Sets of one cluster that a task compares with each other or with as many others.
 SLICE_SETS = 8_192
 FANOUT = 8
+#: Texts from which common runs are learned, in how many of them a run has to stand, and how many runs are kept.
+SAMPLE_TEXTS, COMMON_TEXTS, COMMON_RUNS = 5_000, 3, 200_000
 #: Ratio of the largest to the smallest set size of a band.
 BAND = 1.25
-#: Parts beyond the least number, which make up for as many empty ones.
-SPARE_PARTS = 2
 
 
 def shingle_sets(block: tb.Block, k: int) -> list[np.ndarray]:
@@ -50,23 +50,31 @@ def _digest(elements: np.ndarray) -> int:
     return int(tb.mix((elements * up).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
-def part_keys(elements: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set.  Any two sets that link share one of them, or are equal."""
+def part_keys(elements: np.ndarray, percent: int, common: np.ndarray = np.zeros(0, np.uint64)) -> np.ndarray:
+    """Hashes of the parts of a set without its common elements.
+
+    Any two sets that link share one of them, or are equal, whichever elements are taken as common.
+    """
     # Linked sets of sizes a and b differ in at most (a + b) * apart elements.
     n, apart, close = len(elements), (100 - percent) / (100 + percent), 1e-9
     if not n or int(2 * n / (percent / 100) * apart + close) == 0:
         return np.zeros(0, np.uint64)
     band = int(np.log(n) / np.log(BAND))
+    if len(common):
+        elements = elements[common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] != elements]
     keys = []
     for tag in (band, band + 1):
         top = BAND ** (tag + 1)
         if tag == band or n * 100 >= percent * BAND**tag * (1 - close):
-            parts = int(2 * top * apart + close) + 1 + SPARE_PARTS
+            least = int(2 * top * apart + close) + 1
+            # As many parts more as may be empty make sure that one of the equal parts is not.
+            spare = 2 + int(2 * least * np.exp(-percent / 100 / BAND / (2 * apart)))
+            parts = least + spare
             part = (elements % np.uint64(parts)).astype(np.int64)
             total = np.zeros(parts, np.uint64)
             np.add.at(total, part, tb.mix(elements))
             seen = np.bincount(part, minlength=parts) > 0
-            if (~seen).sum() <= SPARE_PARTS:
+            if (~seen).sum() <= spare:
                 total, own = total[seen], np.flatnonzero(seen)
             else:
                 own = np.arange(parts)
@@ -164,25 +172,48 @@ def link_sets(left: list[np.ndarray], right: list[np.ndarray] | None, percent: i
     return labels
 
 
-def _sets(k: int, percent: int):
-    """For each row its id, number of shingles, digest and text hash, and part keys the first time a task meets a set."""
-    def sets(batches):
-        met: set[int] = set()
+def common_runs(docs: DataFrame, k: int) -> np.ndarray:
+    """Runs of k words that stand in many texts of a sample."""
+    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
+    sample = docs.where(F.pmod("text_hash", F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["text_hash"])
+
+    def runs(batches):
         for batch in batches:
-            counts, digests, keys = [], [], []
             for block in tb.text_blocks(batch.column("text")):
-                for elements in shingle_sets(block, k):
-                    digest = _digest(elements) if len(elements) else None
-                    counts.append(len(elements))
-                    digests.append(digest)
-                    keys.append(None if digest is None or digest in met else part_keys(elements, percent).view(np.int64))
-                    met.add(digest)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingle_sets(block, k)).view(np.int64))], ["run"])
+
+    counts = sample.select("text").mapInArrow(runs, "run long").groupBy("run").agg(F.count("*").alias("n"))
+    found = counts.where(F.col("n") >= COMMON_TEXTS).orderBy(F.desc("n"), "run").limit(COMMON_RUNS).toArrow()
+    return np.sort(found["run"].to_numpy().view(np.uint64))
+
+
+def _sets(k: int):
+    """For each row its id, text hash, number of shingles and digest."""
+    def sets(batches):
+        for batch in batches:
+            found = [elements for block in tb.text_blocks(batch.column("text")) for elements in shingle_sets(block, k)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(counts, pa.int64()), pa.array(digests, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "text_hash", "n_shingles", "digest", "keys"])
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(map(len, found), pa.int64()),
+                 pa.array([_digest(x) if len(x) else None for x in found], pa.int64())],
+                ["doc_id", "text_hash", "n_shingles", "digest"])
     return sets
 
 
+def _keys(k: int, percent: int, common: np.ndarray):
+    """Digest and part keys of the sets, each the first time that a task meets it."""
+    def keys(batches):
+        met: set[int] = set()
+        for batch in batches:
+            for block in tb.text_blocks(batch.column("text")):
+                new = {digest: elements for elements in shingle_sets(block, k) if len(elements) and (digest := _digest(elements)) not in met}
+                met.update(new)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(new, pa.int64()),
+                     pa.array([part_keys(x, percent, common).view(np.int64) for x in new.values()], pa.list_(pa.int64()))],
+                    ["digest", "keys"])
+    return keys
+
+
 def _compare(k: int, percent: int):
     """Edges between the sets of one group that are connected: from each to the smallest digest."""
     def compare(group: pa.Table) -> pa.Table:
@@ -213,11 +244,11 @@ def link_rows(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The rows of ``link_texts`` with ``text_hash``, which tells texts of one id apart, and ``component``, a number."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    sets = reliable_checkpoint(docs.mapInArrow(
-        _sets(words, percent), f"doc_id {kind}, text_hash long, n_shingles long, digest long, keys array<long>"))
+    sets = reliable_checkpoint(docs.mapInArrow(_sets(words), f"doc_id {kind}, text_hash long, n_shingles long, digest long"))
 
     # Sets with an equal part: each hangs on the smallest one with that part.
-    shared = (sets.select("digest", F.explode("keys").alias("key"))
+    shared = (docs.select("text").mapInArrow(_keys(words, percent, common_runs(docs, words)), "digest long, keys array<long>")
+              .select("digest", F.explode("keys").alias("key"))
               .withColumn("least", F.min("digest").over(Window.partitionBy("key"))).where("digest <> least"))
     clusters = components(shared.select(F.col("digest").alias("a"), F.col("least").alias("b")))
     texts = (sets.where("digest IS NOT NULL").groupBy("digest")

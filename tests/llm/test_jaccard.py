@@ -74,7 +74,9 @@ def test_linked_sets_share_a_part():
             b = np.unique(np.r_[a[out:], rng.integers(0, 2**63, rng.integers(0, max(1, len(a) // 10 - out + 1))).astype(np.uint64)])
             common = len(np.intersect1d(a, b))
             if 100 * common >= 90 * (len(a) + len(b) - common) and common < max(len(a), len(b)):
-                assert len(np.intersect1d(jaccard.part_keys(a, 90), jaccard.part_keys(b, 90))), (len(a), len(b))
+                for common in (a[:0], np.union1d(a, b)[::2], np.union1d(a, b)):
+                    keys = [jaccard.part_keys(x, 90, common) for x in (a, b)]
+                    assert len(np.intersect1d(*keys)), (len(a), len(b), len(common))
 
 
 def test_components_of_a_long_chain(spark):
