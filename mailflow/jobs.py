@@ -421,7 +421,13 @@ def stats_report(spark: SparkSession, root: str) -> DataFrame:
     return stats.stats_report(
         headline, kpi.kpi_topic_funnel(detail), validation_summary(spark, root),
         validation_status_counts(spark, root), ticket_pivot(spark, root), validation_pivot(spark, root),
-        execution_pivot(spark, root), review_sample_summary(spark, root), t.review_weights, t.kpi_topics)
+        execution_pivot(spark, root), review_sample_summary(spark, root), t.review_weights, t.kpi_topics, {
+            "Subtematicas_Subtematica": (subtopic_mail_counts(spark, root), "sublocation", None),
+            "Subtematicas_Tematica": (topic_mail_counts(spark, root), "location", None),
+            "Subtematicas_Status": (robot_status_counts(spark, root), "status", None),
+            "Subtematicas_Segmento_Total": (segment_mail_totals(spark, root), "segmento", None),
+            "Subtematicas_Seg_x_Subtematica": (segment_by_subtopic(spark, root), "sublocation", "segmento"),
+            "Subtematicas_Seg_x_Tematica": (segment_by_topic(spark, root), "location", "segmento")})
 
 
 def _dated_handling_times(spark: SparkSession, root: str) -> DataFrame:
@@ -459,6 +465,46 @@ def weekly_report_run(spark: SparkSession, root: str, out: str | None = None, fi
     return manifest
 
 
+# Sheets of the statistics workbook with the report that each holds.
+WORKBOOK = {
+    "Resumen_General": validation_summary, "Validaciones_Pivot": validation_pivot,
+    "Validaciones_x_Validado": validation_status_counts, "Fichas_Data": ticket_report, "Fichas_Pivot": ticket_pivot,
+    "Ejecuciones_Data": execution_report, "Ejecuciones_Pivot": execution_pivot,
+    "Subtematicas_Subtematica": subtopic_mail_counts, "Subtematicas_Tematica": topic_mail_counts,
+    "Subtematicas_Status": robot_status_counts, "Subtematicas_Segmento_Total": segment_mail_totals,
+    "Subtematicas_Seg_x_Subtematica": segment_by_subtopic, "Subtematicas_Seg_x_Tematica": segment_by_topic,
+    "Revision_Data": review_sample,
+}
+# Further sheets, which the list of sheets leaves out.  The rule tables belong to no week.
+WORKBOOK_EXTRAS = {
+    "Estadisticas": kpi_headline, "KPI_Tematicas": kpi_topic_funnel, "Subtematicas_Resumen": customer_not_found_count,
+    "Revision_Resumen": review_sample_summary,
+    "Revision_Pesos": lambda spark, t: t.review_weights.withColumn("week", F.lit(None).cast("date")),
+    "Maestro": lambda spark, t: t.kpi_topics.withColumn("week", F.lit(None).cast("date")),
+}
+
+
+def statistics_workbook(spark: SparkSession, root: str, out: str | None = None, first_week: dt.date | None = None,
+                        last_week: dt.date | None = None) -> DataFrame:
+    """Store the tables of the statistics workbook for the chosen weeks, and list its sheets.
+
+    ``first_week`` and ``last_week`` are Mondays, inclusive; without them all weeks are computed.  Sheets are stored
+    under ``out`` (a fresh folder under the checkpoint folder by default), where those weeks are replaced.  Returns
+    the rows of each sheet and week, and the sum of its column ``n`` where it has one.
+    """
+    out = out or scratch_path(spark, f"workbook-{uuid.uuid4().hex}")
+    sheets = []
+    for name, fn in (WORKBOOK | WORKBOOK_EXTRAS).items():
+        weekly.upsert_report_weeks(spark, root, f"{out}/{name}", fn, first_week, last_week)
+        if name in WORKBOOK:
+            stored = read_weeks(spark, f"{out}/{name}")
+            total = F.sum("n").cast("bigint") if "n" in stored.columns else F.lit(None).cast("bigint")
+            chosen = stored.filter(F.coalesce(F.col("week") >= F.lit(first_week), F.lit(True)) & F.coalesce(F.col("week") <= F.lit(last_week), F.lit(True)))
+            sheets.append(chosen.groupBy("week").agg(F.count(F.lit(1)).alias("n_rows"), total.alias("n_total"))
+                          .select("week", F.lit(name).alias("sheet"), "n_rows", "n_total"))
+    return reduce(DataFrame.union, sheets)
+
+
 def missing_input_reports(spark: SparkSession, root: str) -> DataFrame:
     """Each weekly report run with the tables that are there; absent ones read as typed empty tables."""
     return weekly.available_reports(spark, root, [(n, f) for n, f, *_ in WEEKLY_REPORTS])

@@ -31,7 +31,9 @@ def _cells(df: DataFrame, sheet: str, row: Column, values: Mapping[str, Column]
 
 def stats_report(headline: DataFrame, funnel: DataFrame, summary: DataFrame, status_counts: DataFrame,
                  ticket_pivot: DataFrame, validation_pivot: DataFrame, execution_pivot: DataFrame,
-                 review_summary: DataFrame, weights: DataFrame, kpi_topics: DataFrame) -> DataFrame:
+                 review_summary: DataFrame, weights: DataFrame, kpi_topics: DataFrame,
+                 counts: Mapping[str, tuple[DataFrame, str, str | None]]) -> DataFrame:
+    """All sheets; ``counts`` has further tables of ``n`` by sheet, with the columns of their row and column labels."""
     sep = " | "
     sheets = [
         _cells(headline, "Estadisticas", F.col("level"),
@@ -55,6 +57,8 @@ def stats_report(headline: DataFrame, funnel: DataFrame, summary: DataFrame, sta
                col=F.concat_ws(sep, "match_on", "mail_label", "ticket_label"),
                value=F.col("headline").cast("int")),
     ]
+    sheets += [_cells(df, sheet, F.col(row), col=F.col(col) if col else F.lit("n"), value=F.col("n"))
+               for sheet, (df, row, col) in counts.items()]
     out = sheets[0]
     for sheet in sheets[1:]:
         out = out.unionByName(sheet)

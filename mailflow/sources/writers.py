@@ -18,12 +18,6 @@ from pyspark.sql import types as T
 RUNS_SCHEMA = "run bigint, first_week date, end_week date"
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("week",), fmt: str = "parquet") -> None:
-    """Replace the partitions present in ``df`` under ``path``; keep every other partition."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).format(fmt).save(path))
-
-
 def write_weeks(df: DataFrame, path: str, first_week=None, end_week=None, partition_by: Sequence[str] = ("week",)) -> None:
     """Store ``df`` as the weeks from ``first_week`` up to, not including, ``end_week`` (Mondays; None: open)."""
     spark = df.sparkSession
