@@ -20,13 +20,12 @@ from mailflow.llm.columns import unused_name
 from mailflow.session import reliable_checkpoint
 
 LENGTH = 50
-SEED = 24
+SEED = 16
 #: Windows that can have the same anchor.
 SPAN = LENGTH - SEED + 1
 #: Stands for a missing id: such texts come after all others.
 LAST = np.iinfo(np.int64).max
 SAMPLE_TEXTS = 2_000
-WORDS = -(-(SPAN - 1 + LENGTH) // 8)
 
 
 def anchors(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -106,20 +105,13 @@ def repeated(bodies: np.ndarray, reach: np.ndarray, windows: np.ndarray, docs: n
 
 
 def _seeds(batches):
-    """Seeds of each text, unless the task has had the same text with an id as small."""
-    met: dict[bytes, int] = {}
+    """The seeds of each text, once."""
     for batch in batches:
         ids = batch.column("doc").to_numpy()
-        texts = list(zip(batch.column("text_hash").to_pylist(), batch.column("mark").to_pylist()))
         for block in tb.text_blocks(batch.column("text")):
-            own = ids[block.rows]
-            new = np.zeros(len(block), bool)
-            for i, (text, doc) in enumerate(zip(texts[block.rows], own)):
-                if doc < met.get(text, LAST + 1):
-                    met[text], new[i] = int(doc), True
             text, _, _, _, seeds = anchors(block)
-            rows = np.unique(np.stack([text, seeds], 1)[new[text]], axis=0) if len(text) else np.zeros((0, 2), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 1]), pa.array(own[rows[:, 0]])], ["seed", "doc"])
+            rows = np.unique(np.stack([text, seeds], 1), axis=0) if len(text) else np.zeros((0, 2), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:, 1]), pa.array(ids[block.rows][rows[:, 0]])], ["seed", "doc"])
 
 
 def _leading(data: np.ndarray, place: np.ndarray) -> np.ndarray:
@@ -196,20 +188,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(int(LAST))).alias("doc"), F.hash("text").alias("mark"),
                         F.xxhash64("text").alias("text_hash"), "text")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A whole copy of an earlier text needs no suffixes: it goes, and others find the same strings in the first one.
+    sizes = texts.select("doc", "mark", "text_hash", F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= LENGTH)
+    firsts = sizes.groupBy("text_hash", "mark", "end").agg(F.min("doc").alias("least"))
+    copies = reliable_checkpoint(sizes.join(firsts, ["text_hash", "mark", "end"]).where("least < doc")
+                                 .select("doc", "mark", F.lit(0).cast("long").alias("start"), "end"))
+
+    # The same columns and the same key in all three joins, so that the texts are dealt by id once.
+    dealt = texts.select("doc", "mark", "text")
+    copied = copies.select(F.col("doc").alias("copy"), F.col("mark").cast("long").alias("copy_mark")).hint("merge")
+    first_hand = dealt.join(copied, (F.col("doc") == F.col("copy")) & (F.col("mark") - F.col("copy_mark") == 0), "left_anti")
     by_seed = Window.partitionBy("seed")
-    shared = (texts.mapInArrow(_seeds, "seed long, doc long")
+    shared = (first_hand.mapInArrow(_seeds, "seed long, doc long")
               .withColumn("several", F.min("doc").over(by_seed) != F.max("doc").over(by_seed)).where("several")
               .groupBy("doc").agg(F.collect_set("seed").alias("seeds")))
-    # The same columns on both ways, so that the texts are dealt by id once.
-    dealt = texts.select("doc", "mark", "text")
     suffixes = dealt.join(shared.hint("merge"), "doc").mapInArrow(
         _suffixes(_splitters(texts, buckets)), "bucket int, doc long, mark int, at int, reach int, body binary")
     spans = suffixes.groupBy("bucket").applyInArrow(_spans, "doc long, mark int, start long, end long")
 
-    # A whole copy of an earlier text needs no suffixes.
-    sizes = texts.select("doc", "mark", "text_hash", F.octet_length("text").cast("long").alias("end")).where(F.col("end") >= LENGTH)
-    firsts = sizes.groupBy("text_hash", "mark", "end").agg(F.min("doc").alias("least"))
-    copies = sizes.join(firsts, ["text_hash", "mark", "end"]).where("least < doc").select("doc", "mark", F.lit(0).cast("long").alias("start"), "end")
     listed = spans.union(copies).groupBy("doc").agg(F.collect_list(F.struct("mark", "start", "end")).alias("spans"))
     cut_spans = F.arrow_udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")
     cut = dealt.join(listed.hint("merge"), "doc", "left").withColumn("cut", cut_spans("text", "mark", "spans"))
