@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -28,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: A task forgets its words once it knows this many, which bounds its memory.
 MAX_WORDS = 1_000_000
 #: Positions merged in one query.
-QUERY_POSITIONS = 200_000
+QUERY_POSITIONS = 100_000
 #: Longer words, in bytes, are merged by the query that keeps only the newest state of each position.
 LONG_WORD = 128
 
@@ -110,6 +111,7 @@ class _WordEncoder:
         pairs = pa.table(dict(zip(("first", "second", "rank"), vocabulary.merges.T)))
         self.db.register("pairs", pairs)
         self.db.execute("CREATE TABLE merges AS SELECT * FROM pairs")
+        self.db.unregister("pairs")
         self.forget()
 
     def forget(self) -> None:
@@ -118,7 +120,7 @@ class _WordEncoder:
 
     def learn(self) -> None:
         """Encode the words added since the last call."""
-        new = [w.encode() for w in list(self.words)[len(self.sizes) :]]
+        new = [w.encode() for w in islice(reversed(self.words), len(self.words) - len(self.sizes))][::-1]
         found: list[np.ndarray | list[int] | None] = [None if (t := self.tokens.get(w)) is None else [t] for w in new]
         open_ = [i for i, ids in enumerate(found) if ids is None]
         for sql, part in ((MERGE_WORDS, [i for i in open_ if len(new[i]) <= LONG_WORD]),
@@ -157,23 +159,66 @@ class _WordEncoder:
         return np.split(out["token"].to_numpy(), np.cumsum(np.bincount(out["word"].to_numpy(), minlength=len(words)))[:-1])
 
 
+class _Encoder(_WordEncoder):
+    """Encodes columns of texts."""
+
+    def __init__(self, vocabulary: Vocabulary, pattern: str):
+        super().__init__(vocabulary)
+        self.split = regex.compile(pattern).findall
+
+    def ids_of(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text, block by block; a null text has none."""
+        if len(self.words) > MAX_WORDS:
+            self.forget()
+        lists = [pa.array([], pa.list_(pa.int32()))]
+        for block in tb.text_blocks(texts):
+            parts, words = [self.split(t) for t in texts[block.rows].fill_null("").to_pylist()], self.words
+            known = np.array([words.setdefault(w, len(words)) for part in parts for w in part], np.int32)
+            self.learn()
+            lists.append(self.lists(known, np.fromiter(map(len, parts), np.int64, len(parts))))
+        return pa.concat_arrays(lists)
+
+
+class _Decoder:
+    """Decodes columns of ids."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.db = _connect()
+        self.db.register("given", pa.table({"token": pa.array(list(vocabulary.tokens.values()), pa.int32()),
+                                            "hex": [t.hex() for t in vocabulary.tokens]}))
+        self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
+        self.db.unregister("given")
+
+    def bytes_of(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list of ids; null for null."""
+        out: list[bytes | None] = [b"" if known else None for known in lists.is_valid().to_pylist()]
+        ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(lists):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + QUERY_POSITIONS, "right")))
+            tokens = lists[first:last].flatten()
+            text = np.repeat(np.arange(first, last), np.diff(ends[first:last], prepend=done))
+            self.db.register("tokens", pa.table({"text": text, "place": np.arange(len(tokens)), "token": tokens}))
+            found = self.db.execute(DECODE).to_arrow_table()
+            self.db.unregister("tokens")
+            if sum(found["n"].to_pylist()) != len(tokens):
+                raise ValueError("ids hold a number that is no token of the vocabulary")
+            for i, data in zip(found["text"].to_pylist(), found["bytes"].to_pylist()):
+                out[i] = data
+            first = last
+        return pa.array(out, pa.binary())
+
+
 def encode(text: Column | str, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of a text as ``array<int>``, without special tokens; a null text has none."""
 
     @F.arrow_udf("array<int>")
     def encoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, encoder = regex.compile(pattern).findall, _WordEncoder(vocabulary)
+        encoder = _Encoder(vocabulary, pattern)
         for texts in columns:
-            if len(encoder.words) > MAX_WORDS:
-                encoder.forget()
-            words, known, sizes = encoder.words, [], []
-            for block in tb.text_blocks(texts):
-                parts = [split(t) for t in texts[block.rows].fill_null("").to_pylist()]
-                known.append(np.array([words.setdefault(w, len(words)) for part in parts for w in part], np.int32))
-                sizes.append(np.fromiter(map(len, parts), np.int64, len(parts)))
-            encoder.learn()
-            lists = [encoder.lists(order, size) for order, size in zip(known, sizes)]
-            yield pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
+            yield encoder.ids_of(texts)
+        encoder.db.close()
 
     return encoded(text)
 
@@ -183,27 +228,24 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        db = _connect()
-        db.register("given", pa.table({"token": pa.array(list(vocabulary.tokens.values()), pa.int32()),
-                                       "hex": [t.hex() for t in vocabulary.tokens]}))
-        db.execute("CREATE TABLE vocabulary AS SELECT * FROM given")
+        decoder = _Decoder(vocabulary)
         for lists in columns:
-            out: list[bytes | None] = [b"" if known else None for known in lists.is_valid().to_pylist()]
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-            first = 0
-            while first < len(lists):
-                done = ends[first - 1] if first else 0
-                last = max(first + 1, int(np.searchsorted(ends, done + QUERY_POSITIONS, "right")))
-                tokens = lists[first:last].flatten()
-                text = np.repeat(np.arange(first, last), np.diff(ends[first:last], prepend=done))
-                db.register("tokens", pa.table({"text": text, "place": np.arange(len(tokens)), "token": tokens}))
-                found = db.execute(DECODE).to_arrow_table()
-                db.unregister("tokens")
-                if sum(found["n"].to_pylist()) != len(tokens):
-                    raise ValueError("ids hold a number that is no token of the vocabulary")
-                for i, data in zip(found["text"].to_pylist(), found["bytes"].to_pylist()):
-                    out[i] = data
-                first = last
-            yield pa.array(out, pa.binary())
+            yield decoder.bytes_of(lists)
+        decoder.db.close()
 
     return decoded(ids)
+
+
+def round_trip(text: Column | str, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> Column:
+    """Both at once, as ``struct<ids:array<int>,bytes:binary>``: the ids of a text and what they decode to."""
+
+    @F.arrow_udf("struct<ids:array<int>,bytes:binary>")
+    def coded(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(vocabulary, pattern), _Decoder(vocabulary)
+        for texts in columns:
+            ids = encoder.ids_of(texts)
+            yield pa.StructArray.from_arrays([ids, decoder.bytes_of(ids)], ["ids", "bytes"])
+        encoder.db.close()
+        decoder.db.close()
+
+    return coded(text)

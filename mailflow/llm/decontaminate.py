@@ -37,11 +37,6 @@ def _words(texts: list[str | None]) -> list[np.ndarray]:
     return out
 
 
-def _runs(words: np.ndarray, k: int) -> np.ndarray:
-    """Hashes of every k words in a row."""
-    return tb.sequence_hashes(tb.Words(words, words, words, np.array([0, len(words)])), k)[0]
-
-
 @dataclass
 class Block:
     """Items of similar length.  Row t of ``weights`` has the BM25 weight of word t in each of them."""
@@ -70,7 +65,7 @@ class ItemIndex:
         self.padded = np.r_[self.words, np.uint64(0)]
         self.slots = np.full(1 << max(10, 6 + len(self.words).bit_length()), len(self.words), np.int32)
         self.slots[(self.words & np.uint64(len(self.slots) - 1)).astype(np.int64)] = np.arange(len(self.words))
-        runs = [np.unique(_runs(q, RUN)) for q in asked]
+        runs = [np.unique(tb.run_hashes(q, RUN)) for q in asked]
         self.run_counts = np.array([len(r) for r in runs], np.int64)
         owner = np.repeat(np.arange(len(runs)), self.run_counts)
         flat = np.concatenate(runs) if runs else np.zeros(0, np.uint64)
@@ -153,7 +148,7 @@ class ItemIndex:
         """Share of the runs of the item's answer that the passage has; None without an answer."""
         answer = self.answers[item]
         k = min(RUN, len(answer))
-        return float(np.isin(np.unique(_runs(answer, k)), _runs(passage, k)).mean()) if k else None
+        return float(np.isin(np.unique(tb.run_hashes(answer, k)), tb.run_hashes(passage, k)).mean()) if k else None
 
 
 def _matches(index: ItemIndex) -> Column:

@@ -36,17 +36,13 @@ def shingle_sets(block: tb.Block, k: int) -> list[np.ndarray]:
     sets = np.split(hashes, np.searchsorted(first, found.offsets[1:-1]))
     counts = found.counts()
     for text in np.flatnonzero((counts > 0) & (counts < k)):
-        own = found.hashes[found.offsets[text] : found.offsets[text + 1]]
-        total = np.uint64(len(own))
-        for h in own:
-            total = tb.mix(np.array([total * np.uint64(31) + h]))[0]
-        sets[text] = np.array([total])
+        sets[text] = tb.run_hashes(found.hashes[found.offsets[text] : found.offsets[text + 1]], int(counts[text]))
     return [np.unique(s) for s in sets]
 
 
 def _digest(elements: np.ndarray) -> int:
     """Hash of a sorted set."""
-    up, _ = tb._Powers.get(len(elements))
+    up, _ = tb.powers(len(elements))
     return int(tb.mix((elements * up).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
@@ -191,10 +187,11 @@ def _sets(k: int):
     """For each row its id, text hash, number of shingles and digest."""
     def sets(batches):
         for batch in batches:
-            found = [elements for block in tb.text_blocks(batch.column("text")) for elements in shingle_sets(block, k)]
+            found = [(len(x), _digest(x) if len(x) else None)
+                     for block in tb.text_blocks(batch.column("text")) for x in shingle_sets(block, k)]
+            sizes, digests = zip(*found) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_hash"), pa.array(map(len, found), pa.int64()),
-                 pa.array([_digest(x) if len(x) else None for x in found], pa.int64())],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64())],
                 ["doc_id", "text_hash", "n_shingles", "digest"])
     return sets
 

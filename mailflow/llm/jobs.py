@@ -24,11 +24,10 @@ def bpe_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None
     ``tokenizers`` is the folder of the rank file, by default the one that TOKENIZER_DIR names.
     """
     vocabulary = _vocabulary(tokenizers)
-    coded = _table(spark, root, "documents").select("doc_id", bpe.encode("text", vocabulary).alias("ids"))
-    both = coded.select("doc_id", "ids", bpe.decode("ids", vocabulary).alias("decoded"))
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = _table(spark, root, "documents").select("doc_id", bpe.round_trip("text", vocabulary).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2("coded.bytes", 256).alias("decoded_sha256"))
 
 
 def language_id(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,7 @@ def anchors(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     n = len(block.data)
     if n < LENGTH:
         return (np.zeros(0, np.int64),) * 5
-    up, down = tb._Powers.get(n + 1)
+    up, down = tb.powers(n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((block.data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
     hashes = tb.mix((total[SEED:] - total[:-SEED]) * down[: n - SEED + 1])

@@ -15,7 +15,6 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
-_MASK = (1 << 64) - 1
 
 
 def byte_class(excluded: bytes) -> np.ndarray:
@@ -49,7 +48,10 @@ class Block:
 
 
 def text_blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string column into blocks of about ``size`` bytes; a null is an empty text."""
+    """Cut a string column into blocks of about ``size`` bytes; a null is an empty text.
+
+    After the last block, Arrow gives memory that it no longer uses back to the system, for workers live on.
+    """
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -64,6 +66,7 @@ def text_blocks(column: pa.Array | pa.ChunkedArray, size: int = BLOCK_BYTES) ->
         last = min(max(last, first + 1), len(column))
         yield Block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], slice(first, last))
         first = last
+    pa.default_memory_pool().release_unused()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -73,25 +76,21 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse modulo 2**64, grown on demand."""
+_POWERS = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
-    up = np.ones(1, np.uint64)
-    down = np.ones(1, np.uint64)
 
-    @classmethod
-    def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, BLOCK_BYTES + (BLOCK_BYTES >> 2))
-            cls.up = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, _BASE, np.uint64)], dtype=np.uint64)
-            cls.down = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, pow(_BASE, -1, 1 << 64), np.uint64)],
-                                  dtype=np.uint64)
-        return cls.up[:n], cls.down[:n]
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the hash base and of its inverse modulo 2**64; they are kept for the next call."""
+    if len(_POWERS["up"]) < n:
+        size = max(n, BLOCK_BYTES + (BLOCK_BYTES >> 2))
+        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
+            _POWERS[name] = np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)], dtype=np.uint64)
+    return _POWERS["up"][:n], _POWERS["down"][:n]
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each byte range; equal ranges have equal hashes wherever they stand."""
-    up, down = _Powers.get(len(data) + 1)
+    up, down = powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
@@ -142,6 +141,11 @@ def sequence_hashes(found: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[first]), first
 
 
+def run_hashes(words: np.ndarray, k: int) -> np.ndarray:
+    """Hashes of every k words in a row of one text, given the words' own hashes."""
+    return sequence_hashes(Words(words, words, words, np.array([0, len(words)])), k)[0]
+
+
 def hash_words(texts: list[str], k: int) -> list[np.ndarray]:
     """The k-word hashes of a few texts, as ``sequence_hashes`` gives them for a column."""
     out = []

@@ -28,7 +28,10 @@ TEXTS = [None, "", " ", "  two  spaces \n\n", "<|endoftext|> is text", "It's the
 
 def coded(spark, docs, vocabulary):
     ids = docs.select("doc_id", "text", bpe.encode("text", vocabulary).alias("ids"))
-    return ids.select("*", bpe.decode("ids", vocabulary).alias("bytes")).collect()
+    rows = ids.select("*", bpe.decode("ids", vocabulary).alias("bytes")).collect()
+    both = docs.select("doc_id", "text", bpe.round_trip("text", vocabulary).alias("both")).select("doc_id", "text", "both.*")
+    assert both.collect() == rows
+    return rows
 
 
 def test_same_ids_and_round_trip(spark, tokenizer):
