@@ -290,7 +290,12 @@ def _rules(spark: SparkSession, root: str):
 
 
 def _pool(spark: SparkSession, root: str) -> DataFrame:
-    return review.pool_rows(validation_report(spark, root), _rules(spark, root))
+    return review.pool_rows(_marked_report(spark, root), _rules(spark, root))
+
+
+def _marked_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return validation.marked_validation_report(t.validations, t.classifier_log)
 
 
 def review_pool(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +349,7 @@ def fixed_quota_sample(spark: SparkSession, root: str) -> DataFrame:
 
 def _review_parts(spark: SparkSession, root: str, strict_budget: bool = False):
     t = _t(spark, root)
-    return review.review_sample_parts(validation_report(spark, root), t.classifier_log, t.validations,
+    return review.review_sample_parts(_marked_report(spark, root), t.classifier_log, t.validations,
                                       _rules(spark, root), strict_budget=strict_budget)
 
 

@@ -8,15 +8,21 @@ flags mails whose automation opens a fault but whose agent parameters lack a con
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailflow.functions.ids import base_id
 from mailflow.functions.json import missing_contact
+from mailflow.functions.text import is_blank_text
 from mailflow.operators.dedup import first_per_key, newest, oldest
 from mailflow.operators.ordering import positions
 from mailflow.plans.common import assistant_classification_filter, is_validated, with_week
+from mailflow.session import reliable_checkpoint
 
+# The wide columns: a mail's body and the parameters handed to the agent.
+BODY_COLUMNS = ("question", "mail_to_agent")
 VALIDATION_COLUMNS = ["id_correo", "event_ts", "validado", "automatismo", "segmento", "documento",
                       "matricula_asesor"]
 CLASSIFICATION_COLUMNS = ["id_lotus", "event_ts", "ingested_at", "proyecto", "log_type", "cantidad", "location",
@@ -64,6 +70,38 @@ def validation_report(validations: DataFrame, classifier: DataFrame, keys: DataF
                          missing_contact("automatismo", "mail_to_agent").alias("faltan_datos"))
 
 
+def _marked(column: str):
+    """``"text"`` for a text that says something, null for a blank one."""
+    return F.when(~is_blank_text(column), F.lit("text")).alias(column)
+
+
+def _marked_classifications(classifier: DataFrame) -> DataFrame:
+    """The rows of ``first_classifications`` with marks for the mail's body and parameters.
+
+    The first row is chosen by the columns before the body, so bodies are read where they are stored and don't move.  Only
+    where rows tie in those columns and differ in their marks, the choice is made by the whole text.
+    """
+    lead = [c for c in CLASSIFICATION_COLUMNS if c not in ("id_lotus", *BODY_COLUMNS)]
+    rows = with_week(classifier.filter(assistant_classification_filter()).select(*CLASSIFICATION_COLUMNS))
+    blank = [is_blank_text(c).alias(c) for c in BODY_COLUMNS]
+    marked = rows.select("week", "id_lotus", F.struct(*lead).alias("lead"), *blank)
+    ends = reliable_checkpoint(marked.groupBy("week", "id_lotus").agg(
+        F.min(F.struct("lead", *BODY_COLUMNS)).alias("low"), F.min(F.struct("lead", *[(~F.col(c)).alias(c) for c in BODY_COLUMNS])).alias("high")))
+    differ = reduce(lambda a, b: a | b, [F.col(f"low.{c}") == F.col(f"high.{c}") for c in BODY_COLUMNS])
+    clear = ends.filter(~differ).select("week", "id_lotus", "low.lead.*", *[F.when(~F.col(f"low.{c}"), F.lit("text")).alias(c) for c in BODY_COLUMNS])
+    unclear = ends.filter(differ).select("week", F.col("id_lotus").alias("id_correo"))
+    if unclear.isEmpty():
+        return clear
+    return clear.unionByName(first_classifications(classifier, unclear).select("week", "id_lotus", *lead, *map(_marked, BODY_COLUMNS)))
+
+
+def marked_validation_report(validations: DataFrame, classifier: DataFrame) -> DataFrame:
+    """The validation report with marks instead of mail bodies and parameters, for callers that ask only what is blank."""
+    c = _marked_classifications(classifier).withColumnRenamed("event_ts", "ia_timestamp").drop("ingested_at", "proyecto", "log_type", "cantidad")
+    v = first_validations(validations)
+    return v.join(c, (v["week"] == c["week"]) & (v["id_correo"] == c["id_lotus"]), "left").drop(c["week"]).select(*REPORT_COLUMNS[:-1])
+
+
 def validation_summary(report: DataFrame) -> DataFrame:
     """Per week: mails in the validation log and those not validated (null status included)."""
     return report.groupBy("week").agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailflow import jobs
 from mailflow.plans import review
-from mailflow.plans.validation import validation_report
+from mailflow.plans.validation import marked_validation_report, validation_report
 from mailflow.sources.rules import ReviewRules
 from mailflow.sources.tables import SCHEMAS
 
@@ -92,3 +92,17 @@ def test_summary_counts_every_labelled_mail(spark):
     rows = review.review_sample_summary(sample, table, fixed, RULES).orderBy("section", "automatismo_label").collect()
     assert [(r.section, r.automatismo_label, r.population, r.sample) for r in rows] == [
         (0, "Accion no requerida", 6, 4), (1, "A", 8, 3), (1, "B", 3, 3), (2, "Total", 17, 10)]
+
+
+def test_pool_without_moving_bodies_is_the_same(spark, odd):
+    validations, classifier = _logs(spark, [("A", 9)], 0)
+    # Made-up copies that tie up to the body: some blank, some with another text before or after it in order.
+    copies = [classifier.filter(F.col("id_lotus").endswith(str(i))).withColumn("question", F.lit(q)).withColumn("mail_to_agent", F.lit(m))
+              for i, q, m in ((1, None, "{}"), (2, "a", " "), (3, "z", None), (4, " nan ", "{}"), (5, "~", "nan"))]
+    for copy in copies:
+        classifier = classifier.unionByName(copy)
+    t = jobs._t(spark, odd)
+    for v, c in ((validations, classifier), (t.validations, t.classifier_log)):
+        want = review.pool_rows(validation_report(v, c), RULES)
+        got = review.pool_rows(marked_validation_report(v, c), RULES)
+        assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
