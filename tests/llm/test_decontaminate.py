@@ -1,10 +1,14 @@
 """Benchmark items in texts against a plain comparison of word runs."""
 
 import os
+import pickle
 import random
 import re
 
+import pyarrow as pa
+
 from mailflow.llm import decontaminate, jobs
+from mailflow.llm import textbytes as tb
 from mailflow.llm.decontaminate import drop_leaks, find_leaks
 from tests.llm.odd_rows import documents, odd_documents
 
@@ -21,7 +25,7 @@ def made_up(rng, n, words=400):
 
 
 def test_nothing_is_lost_against_comparing_all(spark, monkeypatch):
-    monkeypatch.setattr(decontaminate, "PASS_CHARS", 9000)
+    monkeypatch.setattr(decontaminate, "PASS_POSTINGS", 2000)
     rng = random.Random(5)
     items = [(i, made_up(rng, rng.randint(6, 70))) for i in range(150)]
     texts = []
@@ -41,6 +45,17 @@ def test_nothing_is_lost_against_comparing_all(spark, monkeypatch):
     assert got == want and len(want) > 50
 
 
+def test_index_grows_with_its_postings():
+    rng = random.Random(6)
+    # Few words are common to these made-up items, so a table of all words by all items would be nearly empty.
+    texts = [" ".join(f"w{rng.randrange(40_000)}" for _ in range(rng.randint(20, 60))) for _ in range(3000)]
+    index = decontaminate.ItemIndex(list(range(3000)), texts, [None] * 3000, 0.8)
+    assert len(pickle.dumps(index)) < 40_000_000
+    block = next(tb.text_blocks(pa.array([f"before {texts[7]} after", texts[2900], "w1 w2 w3"])))
+    found = index.search(tb.words(block, tb.ALNUM))
+    assert {(text, int(index.ids[item])) for text, item in found} == {(0, 7), (1, 2900)}
+
+
 def test_answers_and_odd_items(spark):
     items = spark.createDataFrame([(1, ITEM, "the Avon"), (2, ITEM, "the Severn"), (3, None, "x"), (4, "too short", None),
                                    (None, ITEM, None), (1, ITEM, "the Avon"), (5, ITEM, ""), (6, "", "")],
