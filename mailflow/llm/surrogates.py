@@ -39,7 +39,11 @@ _IP = re.compile(rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)")
 _CARD = re.compile(r"(?<![\w+.-])\d(?:[ -]?\d){12,18}(?![\w-])")
 _PHONE = re.compile(r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,4}(?![\w-])")
 _IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?[A-Z\d]{1,3})?(?!\w)")
-_NAME = re.compile(r"(?<!\w)(?:" + "|".join(TITLES.values()) + r")\.? ([^\W\d_a-zа-я][^\W\d_]+)(?: ([^\W\d_a-zа-я][^\W\d_]+))?")
+#: A capitalized word of a name; single letters, as in J. or O'Brien, are no words of their own.
+_WORD = re.compile(r"(?<![^\W_])[^\W\d_a-zа-я][^\W\d_]+(?![^\W_])")
+_INITIALS = r"(?:[^\W\d_a-zа-я](?:\. ?|-| ))*"
+_PART = rf"{_INITIALS}(?:[^\W\d_]['’])?{_WORD.pattern}(?:[-'’]{_WORD.pattern})*"
+_NAME = re.compile(rf"(?<!\w)({'|'.join(TITLES.values())})\.? ({_PART}(?: {_PART}){{0,2}})")
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles.split("|")}
 
 #: Values that needed another attempt and are sent to every task; more of them are joined to their texts.
@@ -52,7 +56,9 @@ def find_entities(text: str) -> list[Found]:
     """Start, end, kind and identity of personal data in a text, in order and without overlaps.
 
     The identity is the same for all spellings of one value: letter case of an address and separators
-    of a number don't matter, nor does a phone number's prefix, which stays as it is.
+    of a number don't matter, nor does a phone number's prefix, which stays as it is.  Names are learned where they follow
+    a title and found wherever the text has them with a capital letter; each word of a double name counts by itself, and
+    initials stay as they are.
     """
     found: list[Found] = []
     if "@" in text:
@@ -66,11 +72,21 @@ def find_entities(text: str) -> list[Found]:
             if 9 <= len(digits) <= 15 and (m[0][0] in "+(" or len(re.findall(r"\D+", m[0])) >= 2):
                 found.append((m.start(), m.end(), "phone", digits[-9:]))
         found += [(m.start(), m.end(), "iban", m[0].replace(" ", "")) for m in _IBAN.finditer(text)]
+    names: dict[str, str] = {}
     for m in _NAME.finditer(text):
-        gender = _GENDER[re.match(r"\w+", m[0])[0]]
-        parts = [i for i in (1, 2) if m[i]]
-        # A name after a title is a surname; with two of them, the first is a given name.
-        found += [(m.start(i), m.end(i), "surname" if i == parts[-1] else f"given_{gender}", m[i].lower()) for i in parts]
+        words = list(_WORD.finditer(text, m.start(2), m.end(2)))
+        # The last name after a title is a surname, with all its words; those before it are given names.
+        surname = m.start(2) + m[2].rfind(" ", 0, words[-1].start() - m.start(2)) + 1
+        for word in words:
+            kind = "surname" if word.start() >= surname else f"given_{_GENDER[m[1]]}"
+            found.append((word.start(), word.end(), kind, word[0].lower()))
+            if kind == "surname" or word[0].lower() not in names:
+                names[word[0].lower()] = kind
+    if names:
+        # The same people are also mentioned without a title.
+        titled = {start for start, *_ in found}
+        found += [(m.start(), m.end(), names[m[0].lower()], m[0].lower()) for m in _WORD.finditer(text)
+                  if m[0].lower() in names and m.start() not in titled]
     out: list[Found] = []
     for one in sorted(found, key=lambda f: (f[0], -f[1])):
         if not out or one[0] >= out[-1][1]:

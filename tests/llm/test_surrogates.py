@@ -15,6 +15,10 @@ FOUND = [
     ("Card 4007 2767 6742 5961 or 4007276767425961", [("card", "4007276767425961")] * 2),
     ("IBAN DE89 3704 0044 0532 0130 00 in 2024", [("iban", "DE89370400440532013000")]),
     ("Mrs. Jane Miller met Mr Miller and Dr. Stone.", [("given_f", "jane"), ("surname", "miller"), ("surname", "miller"), ("surname", "stone")]),
+    ("Smith is here. Mr Smith called. SMITH's smith said: Smithson", [("surname", "smith")] * 3),
+    ("Dr. J. Smith, Mrs O'Brien and Prof J.R.R. Tolkien", [("surname", "smith"), ("surname", "brien"), ("surname", "tolkien")]),
+    ("Mr John F. Kennedy: John, Kennedy", [("given_m", "john"), ("surname", "kennedy")] * 2),
+    ("Mrs Smith-Jones or Ms Jones", [("surname", "smith"), ("surname", "jones"), ("surname", "jones")]),
     ("12 of 1000 rows in 2019-2020, token 2abc3ff2ca8fb1e4c565a0eb63815530a948bdde, 1,234,567,890", []),
 ]
 
@@ -40,6 +44,12 @@ def test_stand_ins_keep_format_and_identity():
     assert own.identity("surname", "иванов").endswith("ко") and own.identity("given_f", "jane").endswith("na")
 
 
+def test_later_mentions_get_the_same_stand_in():
+    new, n = Surrogates("k").replace("Mr Smith called. Smith said that Mrs O'Brien and O'Brien's son left.", {})
+    smith, again, brien, last = re.fullmatch(r"Mr (\w+) called. (\w+) said that Mrs O'(\w+) and O'(\w+)'s son left.", new).groups()
+    assert n == 4 and smith == again != "Smith" and brien == last != "Brien"
+
+
 @pytest.mark.parametrize("sent", [100_000, 0])
 def test_values_that_draw_the_same_try_again(spark, monkeypatch, sent):
     monkeypatch.setattr(surrogates, "MAX_SENT", sent)
