@@ -59,22 +59,24 @@ def part_keys(elements: np.ndarray, percent: int, common: np.ndarray = np.zeros(
     if len(common):
         elements = elements[common[np.minimum(np.searchsorted(common, elements), len(common) - 1)] != elements]
     keys = []
-    for tag in (band, band + 1):
+    tag = band
+    # The largest set that can link to this one may be several bands up.
+    while tag == band or n * 100 >= percent * BAND**tag * (1 - close):
         top = BAND ** (tag + 1)
-        if tag == band or n * 100 >= percent * BAND**tag * (1 - close):
-            least = int(2 * top * apart + close) + 1
-            # As many parts more as may be empty make sure that one of the equal parts is not.
-            spare = 2 + int(2 * least * np.exp(-percent / 100 / BAND / (2 * apart)))
-            parts = least + spare
-            part = (elements % np.uint64(parts)).astype(np.int64)
-            total = np.zeros(parts, np.uint64)
-            np.add.at(total, part, tb.mix(elements))
-            seen = np.bincount(part, minlength=parts) > 0
-            if (~seen).sum() <= spare:
-                total, own = total[seen], np.flatnonzero(seen)
-            else:
-                own = np.arange(parts)
-            keys.append(tb.mix(total + own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(tag)))
+        least = int(2 * top * apart + close) + 1
+        # As many parts more as may be empty make sure that one of the equal parts is not.
+        spare = 2 + int(2 * least * np.exp(-percent / 100 / BAND / (2 * apart)))
+        parts = least + spare
+        part = (elements % np.uint64(parts)).astype(np.int64)
+        total = np.zeros(parts, np.uint64)
+        np.add.at(total, part, tb.mix(elements))
+        seen = np.bincount(part, minlength=parts) > 0
+        if (~seen).sum() <= spare:
+            total, own = total[seen], np.flatnonzero(seen)
+        else:
+            own = np.arange(parts)
+        keys.append(tb.mix(total + own.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(tag)))
+        tag += 1
     return np.concatenate(keys)
 
 

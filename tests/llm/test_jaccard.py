@@ -89,3 +89,12 @@ def test_all_given_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{root}/documents.parquet").collect()]
     assert joined(jobs.similar_documents(spark, root)) == plain(rows)
+
+
+def test_linked_sets_share_a_key_at_low_percentages():
+    rng = np.random.default_rng(4)
+    for percent in (30, 50, 70, 79, 90):
+        for n in (20, 100, 777):
+            large = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
+            small = np.sort(rng.permutation(large)[: -(-n * percent // 100)])
+            assert np.isin(jaccard.part_keys(small, percent), jaccard.part_keys(large, percent)).any()
