@@ -112,15 +112,27 @@ def _count(batches):
                                           pa.array(mine[seen])], ["lang", "bucket", "n"])
 
 
+#: Rows that are learned from in each language, if it has as many.
+LEAST_ROWS = 100
+
+
 def learn_languages(labelled: DataFrame, max_rows: int = 20_000) -> LanguageModel:
     """Learn from rows with ``text`` and ``lang``; rows that lack either are left out.
 
-    At most about ``max_rows`` rows are used, chosen by a hash of the text, the same in every run.  All
-    languages weigh the same, however many texts each has.
+    About ``max_rows`` rows are used, chosen by a hash of the text, the same in every run.  Languages share them evenly, and
+    one with fewer rows than its part is used whole; a part is never under ``LEAST_ROWS``.  All languages weigh the same,
+    however many texts each has.
     """
     labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = min(1.0, max_rows / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = sorted((n, lang) for lang, n in labelled.groupBy("lang").count().collect())
+    limits, left = [], max_rows
+    for i, (n, lang) in enumerate(sizes):
+        part = max(LEAST_ROWS, left // (len(sizes) - i))
+        limits.append((lang, int(np.ceil(min(1.0, part / n) * 1_000_000))))
+        left -= min(n, part)
+    limits = labelled.sparkSession.createDataFrame(limits, "lang string, below int")
+    sample = (labelled.join(F.broadcast(limits), "lang")
+              .where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("below")).select("text", "lang"))
     counts = sample.mapInArrow(_count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
     languages = sorted(set(table["lang"].to_pylist()))

@@ -53,3 +53,10 @@ def test_nothing_to_learn(spark):
     docs = odd_documents(spark)
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(docs.limit(0))).collect()} == {"und"}
     assert {r.lang_pred for r in identify_languages(docs, learn_languages(docs)).collect()} == {"en", "und"}
+
+
+def test_rare_language_is_learned_among_many_rows(spark):
+    many = [("en", f"the cat and the dog were in house number {i}") for i in range(20_000)]
+    rare = [("de", f"der Hund und die Katze sind nicht in Haus {i}") for i in range(5)]
+    model = learn_languages(spark.createDataFrame(many + rare, "lang string, text string"), max_rows=500)
+    assert model.languages == ["de", "en"]
