@@ -3,7 +3,7 @@
 The network predicts every word from the two words on each side of it.  Words fall into
 classes: the most frequent ones have a class each, the others share one by their ending.  The
 probability of a word is that of its class between its neighbours times its share of the
-class, for which the words of all texts are counted.  The network is trained in numpy: in every round
+class, for which the words of all texts are counted in a table that grows with them.  The network is trained in numpy: in every round
 each task goes on from the same weights over its own texts, and the results are averaged by
 the number of examples.  A text's score is the sum of the logarithms over all its words.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailflow.llm import textbytes as tb
+from mailflow.session import reliable_checkpoint
 
 REACH = 2
 FREQUENT, ENDINGS = 192, 64
@@ -25,34 +26,44 @@ CLASSES = FREQUENT + ENDINGS
 #: Stands where a neighbour lies beyond the text.
 OUTSIDE = CLASSES
 HIDDEN = 32
-#: Words are counted in this many slots for each ending.
-SLOTS = 1 << 14
 BATCH = 2_048
+#: Bytes of text whose distinct words look up their counts together.
+LOOKUP_BYTES = 4 << 20
 
 
-def _slots(block: tb.Block) -> tuple[tb.Words, np.ndarray]:
-    """Words of the block and the slot in which each is counted; the ending is the slot's remainder."""
+def _endings(block: tb.Block) -> tuple[tb.Words, np.ndarray]:
+    """Words of the block and the ending of each."""
     found = tb.words(block, tb.SPACED)
     data = tb.LOWER[block.data].astype(np.int64)
     last, before = data[found.ends - 1], data[np.maximum(found.ends - 2, found.starts)]
-    return found, (found.hashes % np.uint64(SLOTS)).astype(np.int64) * ENDINGS + (last * 31 + before) % ENDINGS
+    return found, (last * 31 + before) % ENDINGS
 
 
 @dataclass
 class WordClasses:
-    """Class of every slot and the logarithm of the slot's share of its class."""
+    """Sorted hashes of the frequent words with the class of each, and how many words every class has in all texts."""
 
-    classes: np.ndarray
-    shares: np.ndarray
+    frequent: np.ndarray
+    own: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> WordClasses:
-        classes = FREQUENT + np.arange(len(counts)) % ENDINGS
-        top = np.argsort(-counts, kind="stable")[:FREQUENT]
-        classes[top[counts[top] > 0]] = np.arange((counts[top] > 0).sum())
-        # One more of each, so that every word has a share.
-        total = np.bincount(classes, counts + 1, minlength=CLASSES)
-        return cls(classes.astype(np.int16), (np.log(counts + 1) - np.log(total[classes])).astype(np.float32))
+    def of(cls, counts: DataFrame) -> WordClasses:
+        top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+        frequent, sizes = top["word"].to_numpy().view(np.uint64), np.ones(CLASSES)
+        sizes[: len(frequent)] = top["n"].to_numpy()
+        # One more of each, and one for words that were not counted, so that every word has a share.
+        for ending, total in counts.groupBy("ending").agg(F.sum(F.col("n") + 1)).collect():
+            sizes[FREQUENT + ending] += total
+        np.subtract.at(sizes, FREQUENT + top["ending"].to_numpy(), top["n"].to_numpy() + 1)
+        order = np.argsort(frequent)
+        return cls(frequent[order], order, sizes)
+
+    def classes(self, hashes: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        if not len(self.frequent):
+            return FREQUENT + endings
+        place = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+        return np.where(self.frequent[place] == hashes, self.own[place], FREQUENT + endings)
 
 
 class Network:
@@ -86,32 +97,30 @@ class Network:
         return np.concatenate([near.ravel(), (hidden.T @ error).ravel(), error.sum(0)])
 
 
-def _examples(block: tb.Block, words: WordClasses) -> tuple[tb.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, neighbouring classes and own class of each word, and the logarithm of its share."""
-    found, slots = _slots(block)
-    classes = words.classes[slots].astype(np.int64)
+def _examples(block: tb.Block, words: WordClasses) -> tuple[tb.Words, np.ndarray, np.ndarray]:
+    """Words, neighbouring classes and own class of each word."""
+    found, endings = _endings(block)
+    classes = words.classes(found.hashes, endings)
     text = np.repeat(np.arange(len(block)), found.counts())
     at = np.arange(len(classes)) + REACH * (text + 1)
     padded = np.full(len(classes) + REACH * (len(block) + 1), OUTSIDE)
     padded[at] = classes
     context = np.stack([padded[at + j] for j in range(-REACH, REACH + 1) if j], axis=1) if len(at) else np.zeros((0, 2 * REACH), int)
-    return found, context, classes, words.shares[slots]
+    return found, context, classes
 
 
-def count_words(docs: DataFrame) -> np.ndarray:
-    """How often words of each slot stand in all texts."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """Hash and ending of every distinct word of all texts, and how often it stands there: ``word``, ``ending``, ``n``."""
     def count(batches):
-        total = np.zeros(SLOTS * ENDINGS, np.int64)
-        for batch in batches:
-            for block in tb.text_blocks(batch.column("text")):
-                total += np.bincount(_slots(block)[1], minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["slot", "n"])
+        for batch in _joined(batches):
+            for block in tb.text_blocks(batch.column("text"), 2 * LOOKUP_BYTES):
+                found, endings = _endings(block)
+                hashes, first, times = np.unique(found.hashes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(endings[first].astype(np.int32)),
+                                                  pa.array(times.astype(np.int64))], ["word", "ending", "n"])
 
-    found = docs.select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SLOTS * ENDINGS, np.int64)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return counts
+    found = docs.select("text").mapInArrow(count, "word long, ending int, n long")
+    return reliable_checkpoint(found.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")))
 
 
 def train(docs: DataFrame, words: WordClasses, rounds: int = 2, stride: int = 8, rate: float = 0.01) -> Network:
@@ -123,7 +132,7 @@ def train(docs: DataFrame, words: WordClasses, rounds: int = 2, stride: int = 8,
             mean, spread, steps = np.zeros_like(own.flat), np.zeros_like(own.flat), 0
             for batch in batches:
                 for block in tb.text_blocks(batch.column("text")):
-                    _, context, target, _ = _examples(block, words)
+                    _, context, target = _examples(block, words)
                     context, target = context[number % stride :: stride], target[number % stride :: stride]
                     for at in range(0, len(target), BATCH):
                         slope = own.gradient(context[at : at + BATCH], target[at : at + BATCH])
@@ -145,39 +154,81 @@ def train(docs: DataFrame, words: WordClasses, rounds: int = 2, stride: int = 8,
     return network
 
 
-def score_texts(docs: DataFrame, network: Network, words: WordClasses) -> DataFrame:
+def _joined(batches):
+    """Batches of at least ``LOOKUP_BYTES``, but for the last one."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting, size = [*waiting, batch], size + batch.nbytes
+        if size >= LOOKUP_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def score_texts(docs: DataFrame, network: Network, words: WordClasses, counts: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood`` of every text, a row for each input row.
 
-    A text that is null or has no words scores 0 in sum and null in the mean.  Other columns are ignored.
+    ``counts`` are those of ``count_words`` that ``words`` was made of.  A text that is null or has no words scores 0 in sum
+    and null in the mean.  Other columns are ignored.
     """
-    weights = network.flat
+    weights, kind = network.flat, docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches):
+        """A row for each distinct word of a block that shares its class, and one with the block's texts."""
         own = Network(weights)
-        for batch in batches:
-            sums, counts = [], []
-            for block in tb.text_blocks(batch.column("text")):
-                found, context, target, shares = _examples(block, words)
+        for batch in _joined(batches):
+            # Room for what the last batch has beyond the size.
+            for block in tb.text_blocks(batch.column("text"), 2 * LOOKUP_BYTES):
+                found, context, target = _examples(block, words)
                 logs = np.zeros(len(target) + 1)
                 for at in range(0, len(target), BATCH):
                     part = slice(at, at + BATCH)
                     _, classes = own.forward(context[part])
-                    logs[1:][part] = classes[np.arange(len(classes)), target[part]] + shares[part]
+                    logs[1:][part] = classes[np.arange(len(classes)), target[part]]
+                shared = np.flatnonzero(target >= FREQUENT)
+                logs[1 + shared] -= np.log(words.sizes[target[shared]])
                 total = np.cumsum(logs)
-                sums.append(total[found.offsets[1:]] - total[found.offsets[:-1]])
-                counts.append(found.counts())
-            sums, counts = (np.concatenate(x) if x else np.zeros(0) for x in (sums, counts))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts.astype(np.int64)), pa.array(sums),
-                 pa.array(sums / np.maximum(counts, 1), mask=counts == 0)],
-                ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, n_words long, log_likelihood double, mean_log_likelihood double")
+                hashes, place = np.unique(found.hashes[shared], return_inverse=True)
+                text = np.searchsorted(found.offsets, shared, "right") - 1
+                number = batch.column("row")[block.rows.start].as_py()
+                texts = pa.StructArray.from_arrays(
+                    [batch.column("doc_id")[block.rows], pa.array(found.counts().astype(np.int64)),
+                     pa.array(total[found.offsets[1:]] - total[found.offsets[:-1]])], ["doc_id", "n_words", "base"])
+                head = pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts),
+                     pa.array([place.astype(np.int32).tobytes()]), pa.array([text.astype(np.int32).tobytes()])],
+                    ["texts", "places", "owners"])
+                # The row with the texts has a made-up hash, so that such rows are dealt evenly.
+                spread = tb.mix(np.array([number + 1], np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(hashes) + 1, number)), pa.array(np.arange(len(hashes) + 1, dtype=np.int32)),
+                     pa.array(np.r_[hashes, spread].view(np.int64)),
+                     pa.concat_arrays([pa.nulls(len(hashes), head.type), head])], ["block", "place", "word", "head"])
+
+    def finish(rows: pa.Table) -> pa.Table:
+        """Add the logarithms of the words' counts to the texts of one block."""
+        head = rows.filter(rows["head"].is_valid())["head"].combine_chunks()
+        head = head.chunk(0) if isinstance(head, pa.ChunkedArray) else head
+        logs = np.zeros(len(rows))
+        logs[rows["place"].to_numpy()] = np.log1p(rows["n"].to_numpy())
+        texts = head.field("texts").flatten()
+        doc_id, n_words, base = texts.flatten()
+        places, owners = (np.frombuffer(head.field(x)[0].as_py(), np.int32) for x in ("places", "owners"))
+        sums, sizes = base.to_numpy() + np.bincount(owners, logs[places], minlength=len(texts)), n_words.to_numpy()
+        return pa.table({"doc_id": doc_id, "n_words": n_words, "log_likelihood": sums,
+                         "mean_log_likelihood": pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)})
+
+    scored = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        score, f"block long, place int, word long, head struct<texts:array<struct<doc_id:{kind},n_words:long,base:double>>,"
+               "places:binary,owners:binary>")
+    return (scored.join(counts.select("word", "n"), "word", "left")
+            .select("block", "place", F.coalesce("n", F.lit(0)).alias("n"), "head")
+            .groupBy("block").applyInArrow(finish, f"doc_id {kind}, n_words long, log_likelihood double, mean_log_likelihood double"))
 
 
 def score_corpus(docs: DataFrame) -> DataFrame:
     """Count the words of ``docs``, train on them and score them, as ``score_texts`` returns it."""
-    words = WordClasses.of(count_words(docs))
-    return score_texts(docs, train(docs, words), words)
+    counts = count_words(docs)
+    words = WordClasses.of(counts)
+    return score_texts(docs, train(docs, words), words, counts)

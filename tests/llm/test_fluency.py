@@ -28,10 +28,10 @@ def test_beats_word_frequencies_on_held_out_texts(spark):
     words = WordClasses.of(counts)
     network = train(known, words)
     # Without its weights the network knows class frequencies alone.
-    shares = np.bincount(words.classes, counts, minlength=fluency.CLASSES) + 1
+    shares = words.sizes
     flat = np.zeros_like(network.flat)
     flat[-fluency.CLASSES :] = np.log(shares / shares.sum())
-    total = lambda n: score_texts(held, n, words).selectExpr("sum(log_likelihood) / sum(n_words)").first()[0]
+    total = lambda n: score_texts(held, n, words, counts).selectExpr("sum(log_likelihood) / sum(n_words)").first()[0]
     assert total(network) > total(Network(flat)) + 0.1
 
 
@@ -39,13 +39,26 @@ def test_shuffled_words_score_lower_and_neighbours_do_not_matter(spark):
     text = "one two three four five six seven eight nine ten " * 30
     mixed = " ".join(np.random.default_rng(1).permutation(text.split()))
     docs = documents(spark, [text] * 200 + [mixed])
-    words = WordClasses.of(count_words(docs))
+    counts = count_words(docs)
+    words = WordClasses.of(counts)
     network = train(docs, words, rounds=6, stride=2)
-    rows = {r.doc_id: r for r in score_texts(docs, network, words).collect()}
+    rows = {r.doc_id: r for r in score_texts(docs, network, words, counts).collect()}
     assert rows[0].log_likelihood > rows[200].log_likelihood and rows[0].n_words == 300
     assert np.ptp([rows[i].log_likelihood for i in range(200)]) < 1e-3
 
 
+def test_every_word_has_its_own_count(spark):
+    # Made-up words with one ending, more than any fixed table of counts would keep apart.
+    rare = [f"w{i}ab" for i in range(40_000)]
+    docs = documents(spark, [" ".join(rare[i : i + 1000]) for i in range(0, 40_000, 1000)] + ["often cab " * 300] * 2)
+    counts = count_words(docs)
+    assert counts.count() == 40_002 and counts.where("n = 1").count() == 40_000
+    words = WordClasses.of(counts)
+    few = documents(spark, [rare[-1], "unheardab"])
+    one, none = (r.log_likelihood for r in sorted(score_texts(few, Network(), words, counts).collect()))
+    assert abs(one - none - np.log(2)) < 1e-3
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark, extra="n_words")
     rows = fluency.score_corpus(docs).collect()
