@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.llm import bpe, decontaminate, fluency, jaccard, languages, licenses, nearest, secrets, substrings, surrogates
+from mailflow.llm import bpe, decontaminate, fluency, jaccard, languages, licenses, minhash, nearest, secrets, substrings, surrogates
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -79,6 +79,11 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     return jaccard.link_texts(_table(spark, root, "documents"), words=3, percent=90)
 
 
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share at least four fifths of their runs of two words, and which of them stay."""
+    return minhash.link_similar(_table(spark, root, "documents"), words=2, percent=80)
+
+
 def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely the words of every document are between their neighbours."""
     return fluency.score_corpus(_table(spark, root, "documents"))

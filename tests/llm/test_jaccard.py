@@ -17,9 +17,9 @@ def shingles(text, k=3):
     return {tuple(words[i : i + k]) for i in range(len(words) - k + 1)} or ({tuple(words)} if words else set())
 
 
-def plain(rows, percent=90):
+def plain(rows, percent=90, k=3):
     """Rows of the join by comparing all sets that have an element in common."""
-    sets, root, owners = [shingles(t) for _, t in rows], list(range(len(rows))), {}
+    sets, root, owners = [shingles(t, k) for _, t in rows], list(range(len(rows))), {}
     def find(i):
         while root[i] != i:
             i = root[i]
