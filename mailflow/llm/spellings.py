@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,10 @@ from mailflow.session import reliable_checkpoint
 SHORTEST, LONGEST = 2, 5
 #: A gram is frequent if more than this share of all places of grams are its own, so there are never more than 50,000 of them.
 FREQUENT = 1 / 50_000
+#: Words of a gram's list that a task compares with the whole list.
+LIST_PART = 4_096
+#: Pairs whose masks are compared at a time.
+PAIRS = 1 << 20
 #: Different words that a task counts before it passes the counts on.
 HELD_WORDS = 500_000
 END = "$"
@@ -68,10 +73,10 @@ def frequent_grams(words: DataFrame) -> dict[str, int]:
     return {r.gram: r.places for r in grams.where(F.col("places") > total * FREQUENT).collect()}
 
 
-def rarest_grams(word: str, frequent: dict[str, int]) -> list[str]:
+def rarest_grams(word: str, frequent: dict[str, int]) -> list[tuple[int, str]]:
     """So many of the word's grams, rarest first, that any word one edit away has one of them among its own.
 
-    Grams that a word has several times are numbered.
+    Each comes with the number of its places if it is frequent, else 0.  Grams that a word has several times are numbered.
     """
     ended = word + END
     reaches, found, seen = [0] * (len(ended) + 1), [], Counter()
@@ -88,7 +93,67 @@ def rarest_grams(word: str, frequent: dict[str, int]) -> list[str]:
     for change in reaches:
         affected += change
         most = max(most, affected)
-    return [f"{gram}{count}" for _, gram, count in sorted(found)[: most + 1]]
+    return [(places, f"{gram}{count}") for places, gram, count in sorted(found)[: most + 1]]
+
+
+def masks(word: str) -> tuple[int, int]:
+    """64 bits for the letters, and 64 for the pairs of letters, that stand an odd number of times in ``word``.
+
+    One edit flips at most two of the first and four of the second.
+    """
+    letters = pairs = before = 0
+    for letter in map(ord, word):
+        letters ^= 1 << (letter & 63)
+        pairs ^= 1 << ((before * 37 + letter) % 61)
+        before = letter
+    return letters, pairs
+
+
+def _close_pairs(lists: pa.Table):
+    """Pairs of words, the earlier one first, that stand in one list and whose masks are close.  The lists come one after the other."""
+    letters, letter_pairs = lists["letters"].to_numpy(), lists["pairs"].to_numpy()
+    own = lists["own"].to_numpy(zero_copy_only=False)
+    keys = np.stack([lists["gram"].to_numpy(), lists["part"].to_numpy()])
+    cuts = np.r_[0, np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1, lists.num_rows]
+    words, places = lists["word"].combine_chunks(), lists["n"].combine_chunks()
+    found, held = [], 0
+
+    def rows():
+        left, right = (np.concatenate(side) for side in zip(*found))
+        return pa.RecordBatch.from_arrays([words.take(left), places.take(left), words.take(right), places.take(right)],
+                                          ["word", "n", "near", "near_n"])
+
+    for start, end in zip(cuts[:-1], cuts[1:]):
+        some = start + np.flatnonzero(own[start:end]) if end - start > 1 else []
+        step = max(1, PAIRS // (end - start))
+        for at in range(0, len(some), step):
+            i, j = np.nonzero(np.bitwise_count(letters[some[at : at + step], None] ^ letters[start:end]) <= 2)
+            i, j = some[at + i], start + j
+            i, j = i[i < j], j[i < j]
+            close = np.bitwise_count(letter_pairs[i] ^ letter_pairs[j]) <= 4
+            found.append((i[close], j[close]))
+            held += len(found[-1][0])
+            if held > PAIRS // 8:
+                yield rows()
+                found, held = [], 0
+    if held:
+        yield rows()
+
+
+def _merge(batches):
+    """``_close_pairs`` of whole lists, of about a batch at a time."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table]).combine_chunks()
+        gram, part = held["gram"].to_numpy(), held["part"].to_numpy()
+        # The last list may go on in the next batch.
+        last = int(np.argmax((gram == gram[-1]) & (part == part[-1]))) if len(gram) else 0
+        if last:
+            yield from _close_pairs(held[:last])
+            held = held[last:]
+    if held is not None:
+        yield from _close_pairs(held)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -100,18 +165,24 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def index(batches):
         for batch in batches:
+            words = batch.column("word").to_pylist()
+            found = [rarest_grams(w, frequent) for w in words]
+            rows = pa.array(np.repeat(np.arange(len(words)), [len(f) for f in found]))
+            letters, pairs = np.array([masks(w) for w in words], np.uint64).reshape(-1, 2).T.view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("word"), batch.column("n"),
-                 pa.array([rarest_grams(w, frequent) for w in batch.column("word").to_pylist()], pa.list_(pa.string()))], ["word", "n", "grams"])
-
-    indexed = words.select("word", "n").mapInArrow(index, "word string, n long, grams array<string>")
-    lists = reliable_checkpoint(indexed.withColumn("grams", F.transform("grams", lambda g: F.xxhash64(g))).withColumn("gram", F.explode("grams")))
-    left = lists.select("gram", "word", "n", "grams")
-    right = lists.select(F.col("gram").alias("near_gram"), F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("grams").alias("near_grams"))
-    # Two words that share several grams count where they share the first one.
-    return left.join(right, (F.col("gram") == F.col("near_gram")) & (F.abs(F.length("word") - F.length("near")) <= 1)
-                     & (F.levenshtein("word", "near", 1) == 1)
-                     & (F.array_min(F.array_intersect("grams", "near_grams")) == F.col("gram"))).select("word", "n", "near", "near_n")
+                [pa.array([gram for f in found for _, gram in f], pa.string()),
+                 pa.array([-(-places // LIST_PART) or 1 for f in found for places, _ in f], pa.int64()),
+                 *(column.take(rows) for column in (batch.column("word"), batch.column("n"), pa.array(letters), pa.array(pairs)))],
+                ["gram", "parts", "word", "n", "letters", "pairs"])
+
+    indexed = words.select("word", "n").mapInArrow(index, "gram string, parts long, word string, n long, letters long, pairs long")
+    # A long list is dealt into parts, and each part meets the whole list.
+    lists = indexed.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        F.xxhash64("gram").alias("gram"), "part", "word", "n", "letters", "pairs", (F.pmod(F.xxhash64("word"), F.col("parts")) == F.col("part")).alias("own"))
+    pairs = (lists.repartition("gram", "part").sortWithinPartitions("gram", "part", "word").mapInArrow(_merge, "word string, n long, near string, near_n long")
+             .where(F.levenshtein("word", "near", 1) == 1).distinct())
+    return pairs.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), F.struct(
+        F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n")))))
 
 
 def group_variants(words: DataFrame, ratio: int = 5) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from mailflow.llm import spellings
 from tests.llm.odd_rows import documents
 
@@ -40,7 +42,9 @@ def made_up_words(rng, letters, n):
     return sorted(w for w in words if len(w) >= 6)
 
 
-def test_same_as_comparing_all(spark):
+@pytest.mark.parametrize("part", [4096, 20])
+def test_same_as_comparing_all(spark, monkeypatch, part):
+    monkeypatch.setattr(spellings, "LIST_PART", part)
     rng = random.Random(6)
     counts = {w: rng.choice([5, 7, 25, 26, 130, 700, 4000]) for letters, n in (("abé", 150), ("abcdefghijklm", 300), ("ab", 60))
               for w in made_up_words(rng, letters, n)}
@@ -54,10 +58,19 @@ def test_a_near_word_has_one_of_the_rarest_grams():
     words = made_up_words(rng, "abcd", 200)
     grams = {w[i : i + k] for w in words for k in range(2, 6) for i in range(len(w) - k + 1)}
     for frequent in ({}, dict.fromkeys(sorted(grams)[::2], 3), dict.fromkeys(grams, 1)):
-        rarest = {w: set(spellings.rarest_grams(w, frequent)) for w in words}
+        rarest = {w: {gram for _, gram in spellings.rarest_grams(w, frequent)} for w in words}
         assert all(rarest[a] & rarest[b] for a in words for b in words if near(a, b))
 
 
+def test_masks_of_near_words_are_close():
+    words = made_up_words(random.Random(8), "abcdéz", 200)
+    for a in words:
+        for b in words:
+            if near(a, b):
+                letters, pairs = (x ^ y for x, y in zip(spellings.masks(a), spellings.masks(b)))
+                assert letters.bit_count() <= 2 and pairs.bit_count() <= 4
+
+
 def test_words_of_odd_texts(spark):
     texts = [None, "", "Straße straße STRASSE", "Ünïcode×÷ünïcode Ünïcode", "plainer " * 20_000, "short a b", "naïveté1naïveté"]
     counted = spellings.count_words(documents(spark, texts, extra="word"), min_count=1)
