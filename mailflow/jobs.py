@@ -259,9 +259,11 @@ def customer_week_activity(spark: SparkSession, root: str) -> DataFrame:
 def mail_overview(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     # An absent log is a table without rows, but the overview then needs another base.
-    classifier = t.classifier_log
-    return overview.mail_overview(None if "classifier_log" in t.missing else classifier, t.validations,
-                                  execution_rollup(spark, t), ticket_rollup(spark, t))
+    classifier, executions = t.classifier_log, execution_rollup(spark, t)
+    if t.missing & {"validations", "process_log"}:
+        # Without one of its logs the rollup would report every mail as not executed.
+        executions = executions.where(F.lit(False))
+    return overview.mail_overview(None if "classifier_log" in t.missing else classifier, t.validations, executions, ticket_rollup(spark, t))
 
 
 def overview_without_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -439,7 +441,8 @@ def _dated_handling_times(spark: SparkSession, root: str) -> DataFrame:
     return with_week(handling_time_context(spark, root), "tiempo_inicio")
 
 
-# Reports of one weekly run, in stage order, with the partition columns of their stores.
+# Reports of one weekly run, in stage order, with the partition columns of their stores.  Extracts replace only weeks
+# that they have rows for, so a log that no longer reaches back leaves the older extracts alone.
 WEEKLY_REPORTS = [
     ("validation_report", validation_report), ("validation_pivot", validation_pivot),
     ("ticket_report", ticket_report), ("ticket_pivot", ticket_pivot),
@@ -451,9 +454,9 @@ WEEKLY_REPORTS = [
     ("segment_mail_totals", segment_mail_totals), ("segment_by_subtopic", segment_by_subtopic),
     ("segment_by_topic", segment_by_topic), ("kpi_topic_funnel", kpi_topic_funnel), ("kpi_headline", kpi_headline),
     ("stats_report", stats_report, ("sheet", "week")), ("mail_overview", mail_overview),
-    ("extract_classifier_log", extract_classifier_log, ("week", "folder_label")),
-    ("extract_robot_log", extract_robot_log, ("week", "folder_label")),
-    ("extract_context_log", extract_context_log, ("week", "folder_label")),
+    ("extract_classifier_log", extract_classifier_log, ("week", "folder_label"), True),
+    ("extract_robot_log", extract_robot_log, ("week", "folder_label"), True),
+    ("extract_context_log", extract_context_log, ("week", "folder_label"), True),
     ("handling_time_context", _dated_handling_times, ("topic", "week")),
 ]
 

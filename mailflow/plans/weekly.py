@@ -48,7 +48,8 @@ def run_weekly_reports(spark: SparkSession, root: str, out: str, reports: Sequen
                        last_week: dt.date | None = None) -> DataFrame:
     """Store every report for the weeks from ``first_week`` to ``last_week`` (Mondays, inclusive; None: open).
 
-    ``reports`` holds ``(name, fn)`` or ``(name, fn, partition columns)`` entries.  Returns one row per report.
+    ``reports`` holds ``(name, fn)`` entries, which may add the partition columns and whether only weeks with rows are
+    replaced.  Returns one row per report.
     """
     tables, end_week = _tables(spark, root, first_week, last_week)
     label = f"{first_week or 'open'}..{last_week or 'open'}"
@@ -68,10 +69,10 @@ def run_weekly_reports(spark: SparkSession, root: str, out: str, reports: Sequen
         run_id = uuid.uuid4().hex
         note(None, None)
     manifest = []
-    for name, fn, *partition in reports:
+    for name, fn, *stored_how in reports:
         resumed = name in done
         if not resumed:
-            write_weeks(fn(spark, tables), f"{out}/{name}", first_week, end_week, partition[0] if partition else ("week",))
+            write_weeks(fn(spark, tables), f"{out}/{name}", first_week, end_week, *stored_how)
             done[name] = read_weeks(spark, f"{out}/{name}").count()
             note(name, done[name])
         manifest.append((name, label, done[name], resumed))

@@ -165,10 +165,24 @@ def test_execution_pivot_layout(spark, logs):
 
 
 def test_overview_without_log(spark, logs):
-    root, _ = logs
+    root, t = logs
     got = jobs.overview_without_log(spark, root).collect()
     by = {name: [r for r in got if r.absent == name] for name in ("classifier_log", "validations", "process_log", "tickets")}
     assert all(by.values()) and not sum(r.ticketed for r in by["tickets"]) and not sum(r.executed for r in by["process_log"])
     assert not sum(r.validated + r.executed for r in by["validations"]) and sum(r.validated for r in by["classifier_log"])
-    whole = jobs.mail_overview(spark, root).count()
-    assert sum(r.mails for r in by["process_log"]) <= whole
+    # Each count again from the keys of the logs that are left.
+    whole = {(r.week, r.mail_id): r for r in jobs.mail_overview(spark, root).collect()}
+    key = lambda i: (i or "").split("-")[0]
+    classified = {(week_of(r.event_ts), key(r.id_lotus)) for r in t["assistant"]}
+    executed, ticketed = ({(r.week, r.mail_id) for r in f(spark, root).collect()} for f in (jobs.execution_rollup, jobs.ticket_rollup))
+    validated = {(week_of(r.event_ts), key(r.id_correo)) for r in t["validations"]}
+    left = {"classifier_log": validated | executed | ticketed, "validations": classified | ticketed, "process_log": classified | ticketed,
+            "tickets": classified | executed}
+    assert classified | executed | ticketed == set(whole)
+    for name, keys in left.items():
+        assert {r.week: r.mails for r in by[name]} == Counter(week for week, _ in keys)
+        if name != "tickets":
+            assert {r.week: r.ticketed for r in by[name] if r.ticketed} == Counter(k[0] for k in keys if k in ticketed)
+    for name in ("process_log", "tickets"):
+        assert {r.week: r.validated for r in by[name] if r.validated} == Counter(
+            k[0] for k in left[name] & classified if whole[k].validado == "VALIDADO")
