@@ -6,7 +6,7 @@ from mailflow.functions.calendar import (
 )
 from mailflow.functions.ids import agent_id, base_id
 from mailflow.functions.json import missing_contact
-from mailflow.functions.numbers import safe_ratio
+from mailflow.functions.numbers import number_or_zero, safe_ratio
 from mailflow.functions.seeds import md5_rank_key, stable_seed
 from mailflow.functions.text import (
     blank_label, canonical_location, canonical_sublocation, fold_text, is_blank_automation, is_blank_text,
@@ -16,6 +16,6 @@ from mailflow.functions.text import (
 __all__ = [
     "agent_id", "base_id", "blank_label", "canonical_location", "canonical_sublocation",
     "fold_text", "folder_label", "is_blank_automation", "is_blank_text", "md5_rank_key", "missing_contact",
-    "parse_period_label", "period_range_label", "previous_week_bounds", "safe_ratio", "sanitize_text",
+    "number_or_zero", "parse_period_label", "period_range_label", "previous_week_bounds", "safe_ratio", "sanitize_text",
     "stable_seed", "utc_day", "week_start",
 ]

@@ -8,54 +8,120 @@ null, timestamps and numbers are parsed leniently (null when they do not parse).
 
 A row with more fields than its header is malformed, whatever the surplus fields hold: it is
 set aside, not landed.  A row with fewer fields lands with nulls.  Rows keep their
-file order in ``_ord`` (file path, then position in the file), which is the order that
-"first row" rules rely on.  A multi-line export cannot be split, so each file is read by
-one task; landing once as Parquet makes every later read splittable and columnar.
+file order in ``_ord`` (file path, start of the part of the file, position in it), which is the order that
+"first row" rules rely on.
+
+A large export is read by many tasks although a line break can stand inside a field.  A first pass counts the quotes of
+each part of a file; whether a part begins inside a field follows from their number before it.  A second pass then
+puts the lines of each record together, and the few records that cross parts are joined afterwards.
 """
 
 from __future__ import annotations
 
 import csv
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailflow.session import reliable_checkpoint
 from mailflow.sources.tables import SCHEMAS
 
 # Text values read as missing (the common spreadsheet and dataframe not-a-value spellings).
 NA_TOKENS = ["", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None", "NaN", "nan",
              "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"]
 RECORD = "_record"
-
-
-def _headers(spark: SparkSession, path: str, sep: str) -> dict[tuple[str, ...], list[str]]:
-    """The files under ``path`` by the column names in their first line."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"), "value",
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("at"))
-    found: dict[tuple[str, ...], list[str]] = {}
-    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("line")).orderBy("file").collect():
-        names = next(csv.reader([row["line"].lstrip("\ufeff")], delimiter=sep))
-        found.setdefault(tuple(names), []).append(row["file"])
-    return found
-
-
-def _read_files(spark: SparkSession, files: list[str], names: tuple[str, ...], sep: str) -> DataFrame:
-    """All-text rows of files with one header, with ``_ord``, and the record itself where it has too many fields."""
+PIECE_SCHEMA = "file string, start bigint, pos bigint, piece string, continues boolean, open boolean"
+
+
+@contextmanager
+def _same_parts(spark: SparkSession):
+    """Makes Spark cut files alike in both passes, also if executors come or go in between."""
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    if before is None:
+        spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines in file order, with the part of the file that they stand in."""
+    return spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
+
+
+def _parts(lines: DataFrame) -> DataFrame:
+    """One row for each part of a file: ``inside``, whether it begins inside a quoted field, and its first line."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    parts = lines.withColumn("at", F.monotonically_increasing_id()).groupBy("file", "start").agg(
+        F.sum(quotes).alias("quotes"), F.min_by("value", "at").alias("line"))
+    before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select("file", "start", "line", (F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2 == 1).alias("inside"))
+
+
+def _pieces(batches):
+    """Records put together from the lines of each part.  A piece that ``continues`` began in an earlier part; one that is ``open`` goes on in a later one."""
+    part, held, pos, continues, inside = None, [], 0, False, False
+
+    def batch_of(rows):
+        columns = zip(*rows) if rows else [()] * 6
+        kinds = pa.string(), pa.int64(), pa.int64(), pa.string(), pa.bool_(), pa.bool_()
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["file", "start", "pos", "piece", "continues", "open"])
+
+    for batch in batches:
+        out = []
+        for file, start, line, begins_inside in zip(*(batch.column(c).to_pylist() for c in ("file", "start", "value", "inside"))):
+            if (file, start) != part:
+                if held:
+                    out.append((*part, pos, "\n".join(held), continues, True))
+                part, held, pos, continues, inside = (file, start), [], 0, begins_inside, begins_inside
+            held.append(line)
+            inside ^= line.count('"') % 2 == 1
+            if not inside:
+                out.append((*part, pos, "\n".join(held), continues, False))
+                held, pos, continues = [], pos + 1, False
+        yield batch_of(out)
+    if held:
+        yield batch_of([(*part, pos, "\n".join(held), continues, True)])
+
+
+def _records(lines: DataFrame, parts: DataFrame) -> DataFrame:
+    """``file``, ``start``, ``pos`` and ``record`` of every record, headers included."""
+    # The table of parts has one row for each slice that Spark reads a file in, so it is small.
+    placed = lines.join(F.broadcast(parts.select("file", "start", "inside")), ["file", "start"]).select("file", "start", "value", "inside")
+    pieces = reliable_checkpoint(placed.mapInArrow(_pieces, PIECE_SCHEMA))
+    whole = pieces.where("NOT continues AND NOT open").select("file", "start", "pos", F.col("piece").alias("record"))
+    # At most two pieces of a part belong to records that cross its ends.
+    order = Window.partitionBy("file").orderBy("start", "pos")
+    place = F.struct("start", "pos")
+    crossing = (pieces.where("continues OR open").withColumn("head", F.last(F.when(~F.col("continues"), place), ignorenulls=True).over(order))
+                .groupBy("file", "head").agg(F.array_sort(F.collect_list(F.struct(place.alias("place"), "piece"))).alias("pieces")))
+    return whole.union(crossing.select("file", "head.start", "head.pos", F.array_join("pieces.piece", "\n")))
+
+
+def _fields(records: DataFrame, names: tuple[str, ...], sep: str) -> DataFrame:
+    """All-text fields of records with one header, with ``_ord``, and the record itself where it has too many fields."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in (*names, RECORD)])
-    rows = (spark.read.schema(schema).option("header", True).option("sep", sep).option("multiLine", True)
-            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").option("columnPruning", False)
-            .option("columnNameOfCorruptRecord", RECORD).csv(files))
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true", "columnNameOfCorruptRecord": RECORD}
+    line = F.regexp_replace("record", "\r$", "")
+    rows = records.where(line != "").select(F.from_csv(line, schema.toDDL(), options).alias("fields"),
+                                            F.struct("file", "start", "pos").alias("_ord")).select("fields.*", "_ord")
     # Spark keeps the record of every row that differs from the header in length.
     bare = F.regexp_replace(RECORD, '"[^"]*"', "")
     fields = F.length(bare) - F.length(F.replace(bare, F.lit(sep), F.lit(""))) + 1
-    order = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("pos"))
-    return rows.withColumns({RECORD: F.when(fields > len(names), F.col(RECORD)), "_ord": order})
+    return rows.withColumn(RECORD, F.when(fields > len(names), F.col(RECORD)))
 
 
-def _typed(c: str, dtype: T.DataType):
+def _typed(c: str, dtype: T.DataType, raw: bool):
+    if raw and isinstance(dtype, T.StringType):
+        return F.coalesce(F.col(c), F.lit(""))
     text = F.when(F.col(c).isin(NA_TOKENS), F.lit(None)).otherwise(F.col(c))
     if isinstance(dtype, T.TimestampType):
         return F.coalesce(F.try_to_timestamp(text), F.try_to_timestamp(text, F.lit("MMM d, yyyy @ H:mm:ss.SSSSSS")))
@@ -66,16 +132,24 @@ def _typed(c: str, dtype: T.DataType):
     return text.try_cast(dtype)
 
 
-def land_export(spark: SparkSession, path: str, table: str, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+def land_export(spark: SparkSession, path: str, table: str, sep: str = ",", raw: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(landed, set_aside)``: typed rows of the declared schema with ``_ord``, and malformed records with theirs.
 
-    Malformed records come with their first fields.  Store them before counting: Spark refuses a query of raw files
-    that needs nothing but the record.
+    With ``raw``, text columns keep what the export says: ``NA``, ``null`` or ``None`` stay texts, and an empty field is an empty
+    text.  Malformed records come with their first fields.  A quote inside a field must be doubled and the field quoted.
     """
+    lines = _lines(spark, path)
+    with _same_parts(spark):
+        parts = reliable_checkpoint(_parts(lines))
+        records = reliable_checkpoint(_records(lines, parts).where("start > 0 OR pos > 0"))
+    files: dict[tuple[str, ...], list[str]] = {}
+    for row in parts.where("start = 0").orderBy("file").collect():
+        names = next(csv.reader([row["line"].lstrip("﻿").rstrip("\r")], delimiter=sep))
+        files.setdefault(tuple(names), []).append(row["file"])
     landed, aside = [], []
-    for names, files in _headers(spark, path, sep).items():
-        rows = _read_files(spark, files, names, sep)
-        cols = [_typed(f.name, f.dataType).alias(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name)
+    for names, same in files.items():
+        rows = _fields(records.where(F.col("file").isin(same)), names, sep)
+        cols = [_typed(f.name, f.dataType, raw).alias(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name)
                 for f in SCHEMAS[table].fields]
         landed.append(rows.filter(F.col(RECORD).isNull()).select(*cols, "_ord"))
         aside.append(rows.filter(F.col(RECORD).isNotNull()).select(
@@ -83,10 +157,10 @@ def land_export(spark: SparkSession, path: str, table: str, sep: str = ",") -> t
     return reduce(DataFrame.union, landed), reduce(DataFrame.union, aside)
 
 
-def land_exports(spark: SparkSession, exports: dict[str, str], out: str, sep: dict[str, str] | None = None) -> None:
+def land_exports(spark: SparkSession, exports: dict[str, str], out: str, sep: dict[str, str] | None = None, raw: bool = False) -> None:
     """Land every export (table name -> path) under ``out``: ``<table>.parquet`` and ``_set_aside/<table>``."""
     sep = sep or {}
     for table, path in exports.items():
-        landed, bad = land_export(spark, path, table, sep.get(table, ","))
+        landed, bad = land_export(spark, path, table, sep.get(table, ","), raw)
         landed.write.mode("overwrite").parquet(f"{out}/{table}.parquet")
         bad.write.mode("overwrite").parquet(f"{out}/_set_aside/{table}")

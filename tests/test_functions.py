@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from mailflow.functions.calendar import folder_label, parse_period_label, period_range_label, week_start
 from mailflow.functions.ids import agent_id, base_id
 from mailflow.functions.json import contact_gap, missing_contact
+from mailflow.functions.numbers import number_or_zero
 from mailflow.functions.seeds import stable_seed
 from mailflow.functions.text import fold_text, is_blank_automation, is_blank_text, sanitize_text
 
@@ -104,3 +105,8 @@ def test_sanitize_keeps_tab_and_newlines(spark):
     df = spark.createDataFrame([("a\x00b\tc\nd\re\x1ff" + "x" * 40000,)], "s string")
     out = df.select(sanitize_text("s")).first()[0]
     assert out.startswith("ab\tc\nd\ref") and len(out) == 32767
+
+
+def test_number_or_zero(spark):
+    texts = spark.createDataFrame([("1.5",), (" 7 ",), ("x",), ("",), (None,), ("NaN",)], "t string")
+    assert [r[0] for r in texts.select(number_or_zero("t")).collect()] == [1.5, 7.0, 0.0, 0.0, 0.0, 0.0]
