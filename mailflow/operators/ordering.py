@@ -40,3 +40,20 @@ def positions(df: DataFrame, group: Sequence[str], order: Sequence[Column], name
     joined = sliced.join(F.broadcast(offsets), [sliced[k].eqNullSafe(F.col(f"_r{k}")) for k in keys], "inner")
     pos = (F.col("_idx") - F.col("_first") + F.col("_offset") + 1).cast("bigint")
     return joined.select(*df.columns, pos.alias(name))
+
+
+def running_counts(df: DataFrame, group: Sequence[str], value: str, count: str, name: str = "upto") -> DataFrame:
+    """Add ``name``: how many rows of ``group`` have this ``value`` or a smaller one, when each row of ``df`` stands for ``count``.
+
+    ``df`` has each value of a group once, so a value that very many rows share is one row here.
+    """
+    group = list(group)
+    order = [F.col(c).asc_nulls_first() for c in (*group, value)]
+    sliced = reliable_checkpoint(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    inside = Window.partitionBy("_slice", *group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    keys = ["_slice", *group]
+    earlier = (sliced.groupBy(*keys).agg(F.sum(count).alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .drop("_n").withColumnsRenamed({k: f"_r{k}" for k in keys}))
+    joined = sliced.withColumn(name, F.sum(count).over(inside)).join(earlier, [F.col(k).eqNullSafe(F.col(f"_r{k}")) for k in keys])
+    return joined.select(*df.columns, (F.col(name) + F.col("_before")).alias(name))

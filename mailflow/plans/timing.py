@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mailflow.functions.ids import agent_id, base_id
 from mailflow.operators.dedup import first_per_key
 from mailflow.operators.joins import join_null_safe
-from mailflow.operators.ordering import positions
+from mailflow.operators.ordering import running_counts
 from mailflow.plans.common import PROD, with_week
 
 EXCLUDED_AGENTS = ("t900001", "t900002", "t900003")
@@ -82,14 +82,19 @@ def handling_time_closure(process_log: DataFrame, excluded: Sequence[str] = EXCL
 
 
 def exact_medians(values: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Exact median of ``value`` per ``group``: mean of the middle one or two ranked values."""
+    """Exact median of ``value`` per ``group``: mean of the middle one or two ranked values.
+
+    Only different values are ranked, each with the number of its rows.
+    """
     group = list(group)
-    ranked = positions(values.select(*group, value), group, [F.col(value).asc()], name="_pos")
+    different = values.groupBy(*group, value).agg(F.count(F.lit(1)).alias("_times"))
+    ranked = running_counts(different, group, value, "_times", name="_upto")
     sizes = values.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    middle = join_null_safe(ranked, sizes, group).filter((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    return middle.groupBy(*group).agg(F.avg(value).alias("median_s"))
+    holds = lambda place: (F.col("_upto") >= place) & (F.col("_upto") - F.col("_times") < place)
+    # For an odd number of rows both places are the same.
+    middles = holds(F.floor((F.col("_n") + 1) / 2)).cast("int") + holds(F.ceil((F.col("_n") + 1) / 2)).cast("int")
+    middle = join_null_safe(ranked, sizes, group).withColumn("_middles", middles).filter("_middles > 0")
+    return middle.groupBy(*group).agg((F.sum(F.col(value) * F.col("_middles")) / 2).alias("median_s"))
 
 
 def _handling_rows(context: DataFrame, closure: DataFrame) -> DataFrame:
