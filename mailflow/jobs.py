@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
-from functools import reduce
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from mailflow.plans.common import with_week
 from mailflow.session import reliable_checkpoint, scratch_path
 from mailflow.sources.rules import load_review_rules
 from mailflow.sources.tables import TIMED_TABLES, LogTables
-from mailflow.sources.writers import read_weeks
+from mailflow.sources.writers import read_weeks, write_weeks
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,24 @@ def _t(spark: SparkSession, root) -> LogTables:
     return root if isinstance(root, LogTables) else LogTables(spark, root)
 
 
+def _shared(build):
+    """Makes a run of several reports, which share a ``LogTables``, compute and store this table only once.
+
+    For a report alone, the table stays part of its plan, where Spark leaves out what the report doesn't need.
+    """
+    @wraps(build)
+    def once(spark: SparkSession, root, **options):
+        built = root.built if isinstance(root, LogTables) else None
+        if built is None:
+            return build(spark, root, **options)
+        key = build.__name__, *options.items()
+        if key not in built:
+            found = build(spark, root, **options)
+            built[key] = reliable_checkpoint(found) if isinstance(found, DataFrame) else found
+        return built[key]
+    return once
+
+
 # Validation -----------------------------------------------------------------------------
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +58,7 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
     return validation.validation_report(t.validations, t.classifier_log)
 
 
+@_shared
 def _validation_mails(spark: SparkSession, root: str) -> DataFrame:
     """The validation columns of the validation report: the first validation per (week, raw id).
 
@@ -72,6 +91,7 @@ def validation_latest_per_mail(spark: SparkSession, root: str) -> DataFrame:
 
 # Execution ------------------------------------------------------------------------------
 
+@_shared
 def execution_report(spark: SparkSession, root: str) -> DataFrame:
     return execution.execution_report(_validation_mails(spark, root), _t(spark, root).process_log)
 
@@ -88,6 +108,7 @@ def execution_pivot_layout(spark: SparkSession, root: str) -> DataFrame:
     return execution.execution_pivot_layout(execution_pivot(spark, root))
 
 
+@_shared
 def execution_rollup(spark: SparkSession, root: str) -> DataFrame:
     return execution.execution_rollup(execution_report(spark, root))
 
@@ -98,6 +119,7 @@ def ticket_blank_cleanup(spark: SparkSession, root: str) -> DataFrame:
     return tickets.ticket_blank_cleanup(_t(spark, root).tickets)
 
 
+@_shared
 def ticket_report(spark: SparkSession, root: str) -> DataFrame:
     return tickets.ticket_report(_t(spark, root).tickets)
 
@@ -151,6 +173,7 @@ def reconciliation_gaps(spark: SparkSession, root: str) -> DataFrame:
     return classification.reconciliation_gaps(t.classifier_log, t.validations, t.tickets)
 
 
+@_shared
 def unclassified_extract(spark: SparkSession, root: str) -> DataFrame:
     return classification.unclassified_extract(_t(spark, root).classifier_log)
 
@@ -186,6 +209,7 @@ def classification_ticket_agreement(spark: SparkSession, root: str) -> DataFrame
 
 # Topics ---------------------------------------------------------------------------------
 
+@_shared
 def classified_trace_join(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return topics.classified_trace_join(t.classifier_log, t.process_log)
@@ -207,6 +231,7 @@ def customer_not_found_count(spark: SparkSession, root: str) -> DataFrame:
     return topics.customer_not_found_count(classified_trace_join(spark, root))
 
 
+@_shared
 def _segmented(spark: SparkSession, root: str) -> DataFrame:
     return topics.segmented_traces(classified_trace_join(spark, root), _t(spark, root).customer_segments)
 
@@ -229,6 +254,7 @@ def label_variant_merge(spark: SparkSession, root: str) -> DataFrame:
 
 # KPIs -----------------------------------------------------------------------------------
 
+@_shared
 def _kpi_detail(spark: SparkSession, root: str) -> DataFrame:
     return kpi.kpi_topic_funnel_detail(_segmented(spark, root), ticket_report(spark, root),
                                        _t(spark, root).kpi_topics)
@@ -295,6 +321,7 @@ def _pool(spark: SparkSession, root: str) -> DataFrame:
     return review.pool_rows(_marked_report(spark, root), _rules(spark, root))
 
 
+@_shared
 def _marked_report(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return validation.marked_validation_report(t.validations, t.classifier_log)
@@ -349,6 +376,7 @@ def fixed_quota_sample(spark: SparkSession, root: str) -> DataFrame:
         "week", "id_lotus", "day", "segmento", "documento")
 
 
+@_shared
 def _review_parts(spark: SparkSession, root: str, strict_budget: bool = False):
     t = _t(spark, root)
     return review.review_sample_parts(_marked_report(spark, root), t.classifier_log, t.validations,
@@ -422,19 +450,19 @@ def period_label_parse(spark: SparkSession, root: str) -> DataFrame:
 # Workbook, weekly runs and stores -------------------------------------------------------
 
 def stats_report(spark: SparkSession, root: str) -> DataFrame:
-    t = _t(spark, root)
-    detail = reliable_checkpoint(_kpi_detail(spark, root))
-    headline = kpi.kpi_headline(detail, t.kpi_topics, customer_not_found_count(spark, root))
+    t = root if isinstance(root, LogTables) else LogTables(spark, root, share=True)
+    detail = _kpi_detail(spark, t)
+    headline = kpi.kpi_headline(detail, t.kpi_topics, customer_not_found_count(spark, t))
     return stats.stats_report(
-        headline, kpi.kpi_topic_funnel(detail), validation_summary(spark, root),
-        validation_status_counts(spark, root), ticket_pivot(spark, root), validation_pivot(spark, root),
-        execution_pivot(spark, root), review_sample_summary(spark, root), t.review_weights, t.kpi_topics, {
-            "Subtematicas_Subtematica": (subtopic_mail_counts(spark, root), "sublocation", None),
-            "Subtematicas_Tematica": (topic_mail_counts(spark, root), "location", None),
-            "Subtematicas_Status": (robot_status_counts(spark, root), "status", None),
-            "Subtematicas_Segmento_Total": (segment_mail_totals(spark, root), "segmento", None),
-            "Subtematicas_Seg_x_Subtematica": (segment_by_subtopic(spark, root), "sublocation", "segmento"),
-            "Subtematicas_Seg_x_Tematica": (segment_by_topic(spark, root), "location", "segmento")})
+        headline, kpi.kpi_topic_funnel(detail), validation_summary(spark, t),
+        validation_status_counts(spark, t), ticket_pivot(spark, t), validation_pivot(spark, t),
+        execution_pivot(spark, t), review_sample_summary(spark, t), t.review_weights, t.kpi_topics, {
+            "Subtematicas_Subtematica": (subtopic_mail_counts(spark, t), "sublocation", None),
+            "Subtematicas_Tematica": (topic_mail_counts(spark, t), "location", None),
+            "Subtematicas_Status": (robot_status_counts(spark, t), "status", None),
+            "Subtematicas_Segmento_Total": (segment_mail_totals(spark, t), "segmento", None),
+            "Subtematicas_Seg_x_Subtematica": (segment_by_subtopic(spark, t), "sublocation", "segmento"),
+            "Subtematicas_Seg_x_Tematica": (segment_by_topic(spark, t), "location", "segmento")})
 
 
 def _dated_handling_times(spark: SparkSession, root: str) -> DataFrame:
@@ -502,8 +530,9 @@ def statistics_workbook(spark: SparkSession, root: str, out: str | None = None,
     """
     out = out or scratch_path(spark, f"workbook-{uuid.uuid4().hex}")
     sheets = []
+    tables, end_week = weekly.period_tables(spark, root, first_week, last_week)
     for name, fn in (WORKBOOK | WORKBOOK_EXTRAS).items():
-        weekly.upsert_report_weeks(spark, root, f"{out}/{name}", fn, first_week, last_week)
+        write_weeks(fn(spark, tables), f"{out}/{name}", first_week, end_week)
         if name in WORKBOOK:
             stored = read_weeks(spark, f"{out}/{name}")
             total = F.sum("n").cast("bigint") if "n" in stored.columns else F.lit(None).cast("bigint")

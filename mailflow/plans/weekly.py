@@ -36,12 +36,13 @@ def week_instant(week: dt.date | None) -> dt.datetime | None:
     return dt.datetime.combine(week, dt.time(0), tzinfo=dt.timezone.utc) - dt.timedelta(hours=1)
 
 
-def _tables(spark: SparkSession, root: str, first_week: dt.date | None, last_week: dt.date | None):
+def period_tables(spark: SparkSession, root: str, first_week: dt.date | None, last_week: dt.date | None) -> tuple[LogTables, dt.date | None]:
+    """The tables of the weeks from ``first_week`` to ``last_week``, shared by the reports of a run, and the first week after them."""
     for week in (first_week, last_week):
         if week is not None and week.weekday():
             raise ValueError(f"a week is named by its Monday, not by {week}")
     end = None if last_week is None else last_week + dt.timedelta(days=7)
-    return LogTables(spark, root, start=week_instant(first_week), end=week_instant(end)), end
+    return LogTables(spark, root, start=week_instant(first_week), end=week_instant(end), share=True), end
 
 
 def run_weekly_reports(spark: SparkSession, root: str, out: str, reports: Sequence[tuple], first_week: dt.date | None = None,
@@ -51,7 +52,7 @@ def run_weekly_reports(spark: SparkSession, root: str, out: str, reports: Sequen
     ``reports`` holds ``(name, fn)`` entries, which may add the partition columns and whether only weeks with rows are
     replaced.  Returns one row per report.
     """
-    tables, end_week = _tables(spark, root, first_week, last_week)
+    tables, end_week = period_tables(spark, root, first_week, last_week)
     label = f"{first_week or 'open'}..{last_week or 'open'}"
     steps_path = f"{out}/_steps"
     steps = read_stored(spark, steps_path, STEP_SCHEMA)
@@ -83,7 +84,7 @@ def run_weekly_reports(spark: SparkSession, root: str, out: str, reports: Sequen
 def upsert_report_weeks(spark: SparkSession, root: str, store: str, report: ReportFn, first_week: dt.date | None = None,
                         last_week: dt.date | None = None) -> None:
     """Compute ``report`` for the weeks from ``first_week`` to ``last_week`` and replace them in ``store``."""
-    tables, end_week = _tables(spark, root, first_week, last_week)
+    tables, end_week = period_tables(spark, root, first_week, last_week)
     write_weeks(report(spark, tables), store, first_week, end_week)
 
 

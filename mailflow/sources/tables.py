@@ -67,17 +67,19 @@ class LogTables:
     range; the predicate is on the stored ``event_ts`` column, so it reaches the Parquet
     scan.  ``used`` names the tables read so far.  With ``optional`` a missing table reads as a
     typed empty table and its name is recorded in ``missing``; tables named in ``absent``
-    count as missing even if they are there.
+    count as missing even if they are there.  With ``share``, tables that several reports need are
+    stored at their first use and kept in ``built`` for the others.
     """
 
     def __init__(self, spark: SparkSession, root: str, start=None, end=None, optional: bool = False,
-                 absent: tuple[str, ...] = ()):
+                 absent: tuple[str, ...] = (), share: bool = False):
         self.spark = spark
         self.root = root
         self.start = start
         self.end = end
         self.optional = optional
         self.absent = absent
+        self.built: dict | None = {} if share else None
         self.used: set[str] = set()
         self.missing: set[str] = set()
 
