@@ -58,10 +58,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches for every fiftieth vector by the inner product of their 1/256 steps.
 
     Vectors that are null, empty or hold a null or non-finite component take no part.  Steps
-    beyond 32 bits count as the largest that fit.
+    beyond 64 bits count as the largest that fit.
     """
-    steps = F.transform("embedding", lambda x: F.floor(F.greatest(F.least(
-        x.cast("double") * 256, F.lit(2.0**31 - 1)), F.lit(-(2.0**31)))).cast("int"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     whole = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     vectors = (_table(spark, root, "embeddings").where("vec_id IS NOT NULL AND size(embedding) > 0").where(whole)
                .select(F.col("vec_id").cast("long").alias("vec_id"), steps.alias("vector")))

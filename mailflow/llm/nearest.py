@@ -26,6 +26,12 @@ LOWEST = -(2**62)
 NO_ID = np.iinfo(np.int64).max
 
 
+def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Exact inner products in the type of both, cut to what lies between ``LOWEST`` and its opposite."""
+    found = queries @ vectors.T
+    return (np.clip(found, LOWEST + 1, -LOWEST - 1) if found.dtype == object else found).astype(np.int64)
+
+
 @dataclass
 class Tree:
     """Vectors in leaf order with the nodes over them.
@@ -54,7 +60,7 @@ class Tree:
             if last - first <= LEAF_VECTORS:
                 child.append(0)
             else:
-                widest, half = int((high[-1].astype(np.int64) - low[-1]).argmax()), (last - first) // 2
+                widest, half = int((high[-1].astype(float) - low[-1]).argmax()), (last - first) // 2
                 side = np.zeros(last - first, bool)
                 side[np.argpartition(part[:, widest], half)[:half]] = True
                 # Each half keeps its vectors in the order of their ids, which settles ties.
@@ -67,10 +73,12 @@ class Tree:
 
     def search(self, own: np.ndarray, queries: np.ndarray, best: np.ndarray, best_ids: np.ndarray) -> None:
         """Update each query's best scores, highest first, and their ids; ``own`` are the ids that queries leave out."""
-        size = max(1, queries.shape[1]) * float(np.abs(queries).max(initial=1)) * float(np.abs(self.vectors).max(initial=1))
-        exact = np.float32 if size < 2**24 else np.float64 if size < 2**53 else np.int64
+        largest = lambda rows: float(np.abs(rows.astype(float)).max(initial=1))
+        size = max(1, queries.shape[1]) * largest(queries) * largest(self.vectors)
+        # Python's own integers, which are slow but have no bound, serve vectors that need them.
+        exact = np.float32 if size < 2**24 else np.float64 if size < 2**53 else np.int64 if size < 2**61 else object
         vectors, rows, k = self.vectors.astype(exact), queries.astype(exact), best.shape[1]
-        bounds = (np.maximum(rows, 0) @ self.high.astype(exact).T + np.minimum(rows, 0) @ self.low.astype(exact).T).astype(np.int64)
+        bounds = _scores(np.c_[np.maximum(rows, 0), np.minimum(rows, 0)], np.c_[self.high, self.low].astype(exact))
         reach = np.full(bounds.shape, LOWEST)
         reach[:, 0] = bounds[:, 0]
         open_ = np.arange(len(queries))
@@ -87,7 +95,7 @@ class Tree:
             leaf_of, asking = node[~inner], open_[~inner]
             for leaf in np.unique(leaf_of):
                 who, part = asking[leaf_of == leaf], slice(self.first[leaf], self.last[leaf])
-                scores = (rows[who] @ vectors[part].T).astype(np.int64)
+                scores = _scores(rows[who], vectors[part])
                 scores[own[who, None] == self.ids[None, part]] = LOWEST
                 near = np.argsort(-scores, axis=1, kind="stable")[:, :k]
                 scores = np.c_[best[who], np.take_along_axis(scores, near, 1)]
@@ -126,26 +134,27 @@ def _build(batches):
 
 
 def _load(row: dict) -> Tree:
-    array = {k: np.frombuffer(v, np.int32 if k in ("vectors", "low", "high") else np.int64) for k, v in row.items() if k != "size"}
+    array = {k: np.frombuffer(v, np.int64) for k, v in row.items() if k != "size"}
     return Tree(**{k: v.reshape(-1, row["size"]) if k in ("vectors", "low", "high") else v for k, v in array.items()})
 
 
 def build_trees(vectors: DataFrame) -> DataFrame:
-    """A stored index of the columns ``vec_id`` (long) and ``vector`` (array of int), one row for each tree."""
+    """A stored index of the columns ``vec_id`` (long) and ``vector`` (array of int or long), one row for each tree."""
     arrays = ", ".join(f"{name} binary" for name in Tree.__dataclass_fields__)
-    return reliable_checkpoint(vectors.select("vec_id", "vector").mapInArrow(_build, f"size int, {arrays}"))
+    return reliable_checkpoint(vectors.select("vec_id", F.col("vector").cast("array<long>")).mapInArrow(_build, f"size int, {arrays}"))
 
 
 def search_trees(trees: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """The ``k`` best vectors for each query (``vec_id``, ``vector``): ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries go to the trees in blocks, so that what each task holds is bounded.  The k-th scores that a
-    block reaches in one tree are the least that it asks of all others.
+    block reaches in one tree are the least that it asks of all others.  Scores are exact up to 62 bits; larger ones count
+    as the largest that fit.  A query leaves out every row with its own id; other repeated ids are rows of their own.
     """
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     found = []
     for number in range(blocks):
-        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).select("vec_id", "vector").toArrow()
+        part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).select("vec_id", F.col("vector").cast("array<long>")).toArrow()
         by_size = {size: (ids, rows) for size, ids, rows in _matrices(part.combine_chunks().to_batches())}
         least = {size: np.full(len(ids), LOWEST) for size, (ids, _) in by_size.items()}
 

@@ -42,12 +42,12 @@ def test_tree_has_tight_boxes_and_all_vectors():
 
 def test_query_takes_odd_vectors(spark, tmp_path):
     rows = [(0, [0.5, -0.001], "a"), (1, [1.0, 1.0], "b"), (2, None, "c"), (3, [float("nan"), 1.0], "d"), (4, [None, 1.0], "e"),
-            (5, [float("inf"), 0.0], "f"), (50, [1e30, 0.0], "g"), (None, [1.0, 1.0], "h"), (7, [], "i"), (1, [1.0, 1.0], "b")]
+            (5, [float("inf"), 0.0], "f"), (50, [1e30, 0.0], "g"), (None, [1.0, 1.0], "h"), (7, [], "i"), (8, [1e7, 0.0], "j"), (1, [1.0, 1.0], "b")]
     spark.createDataFrame(rows, "vec_id long, embedding array<float>, score string").write.parquet(f"{tmp_path}/embeddings.parquet")
     got = sorted(map(tuple, jobs.nearest_vectors(spark, str(tmp_path)).collect()))
-    big = 2**31 - 1
-    assert got == [(0, 1, 50, 128 * big), (0, 2, 1, 128 * 256 - 256), (0, 3, 1, 128 * 256 - 256),
-                   (50, 1, 1, 256 * big), (50, 2, 1, 256 * big), (50, 3, 0, 128 * big)]
+    most = 2**62 - 1
+    assert got == [(0, 1, 50, most), (0, 2, 8, 128 * 2_560_000_000), (0, 3, 1, 128 * 256 - 256), (0, 4, 1, 128 * 256 - 256),
+                   (50, 1, 0, most), (50, 2, 1, most), (50, 3, 1, most), (50, 4, 8, most)]
 
 
 def test_all_given_vectors(spark):
