@@ -4,7 +4,8 @@ Every run of three words of every text is hashed and joined in Spark to the plac
 run stands in a license template.  A hit votes for the diagonal *place in text - place
 in template*: a notice that was copied whole puts all its votes on one diagonal, a
 notice with a few words added or left out spreads them over neighbouring ones, which
-are merged.  A merged span counts when it covers enough of its template.
+are merged.  A merged span counts when enough different places of its template stand in it, so
+that one repeated phrase never makes a notice.
 """
 
 from __future__ import annotations
@@ -82,7 +83,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
 
     One row for each input row: ``doc_id``; ``n_words``; ``n_base``, the places of phrases; ``first_word`` and
     ``last_word``, the smallest and largest of them, counted in words from 0 (null without one); ``base_labels``, the
-    labels of the phrases; ``labels``, those and the labels of notices of which at least ``min_cover`` of all word
+    labels of the phrases; ``labels``, those and the labels of notices of which at least ``min_cover`` of all different word
     runs stand on diagonals at most ``drift`` apart; ``score``, the best cover of any template, 0 without
     a hit.  A null text counts as an empty one.  Repeated rows and null ids give a row each.  Other columns are ignored.
     """
@@ -95,20 +96,22 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
             .where("gram IS NULL OR template IS NOT NULL")
             .repartition("row_key"))
     diagonals = (hits.groupBy("row_key", "template", (F.col("at") - F.col("place")).alias("diagonal"))
-                 .agg(F.max("doc_id").alias("doc_id"), F.max("at").alias("last"), F.count("gram").alias("votes"), F.first("size").alias("size"),
+                 .agg(F.max("doc_id").alias("doc_id"), F.max("at").alias("last"), F.count("gram").alias("votes"), F.collect_set("place").alias("places"), F.first("size").alias("size"),
                       F.first("label").alias("label"), F.first("phrase").alias("phrase")))
     # A diagonal joins the span before it when it is a few words off.
     in_order = Window.partitionBy("row_key", "template").orderBy("diagonal")
     spans = (diagonals
              .withColumn("apart", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(in_order) > drift, F.lit(True)))
              .withColumn("span", F.sum(F.col("apart").cast("int")).over(in_order))
+             .select("*", F.explode_outer("places").alias("place"))
+             .withColumn("whole", (F.col("votes") == F.col("size")) & (F.col("place") == 0))
              .groupBy("row_key", "template", "span")
              .agg(F.max("doc_id").alias("doc_id"),
                   F.max(F.when(F.col("template").isNull(), F.col("last"))).alias("n_words"),
-                  F.when(F.first("template").isNotNull(), F.least(F.lit(1.0), F.sum("votes") / F.first("size"))).alias("cover"),
-                  F.count(F.when(F.col("votes") == F.col("size"), 1)).alias("whole"),
-                  F.min(F.when(F.col("votes") == F.col("size"), F.col("diagonal"))).alias("first"),
-                  F.max(F.when(F.col("votes") == F.col("size"), F.col("diagonal"))).alias("last"),
+                  F.when(F.first("template").isNotNull(), F.size(F.collect_set("place")) / F.first("size")).alias("cover"),
+                  F.count(F.when(F.col("whole"), 1)).alias("whole"),
+                  F.min(F.when(F.col("whole"), F.col("diagonal"))).alias("first"),
+                  F.max(F.when(F.col("whole"), F.col("diagonal"))).alias("last"),
                   F.first("label").alias("label"), F.first("phrase").alias("phrase")))
     named = F.col("phrase") & (F.col("whole") > 0)
     joined = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")

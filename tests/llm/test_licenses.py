@@ -25,6 +25,7 @@ TEXTS = [
     "This work is licensed under the GNU General Public License, version 3.",
     "Permission is hereby granted, free of any charge, to any person obtaining a copy of this software and associated "
     "documentation files",
+    "GNU General Public " * 4,
 ]
 
 
@@ -38,6 +39,7 @@ def test_phrases_match_plain_search(spark):
     assert rows(got) == sorted(((i, *plain(t)) for i, t in enumerate(TEXTS)), key=repr)
     labels = {r.doc_id: (r.labels, r.score) for r in got.collect()}
     assert labels[9] == ("gpl-3", 1.0)
+    assert labels[11][0] == "" and labels[11][1] < 0.8
     assert labels[10][0] == "mit" and 0.8 <= labels[10][1] < 1
     assert labels[1][0] == "apache-2,cc-by-nc" and labels[3] == ("", 0.0)
 
