@@ -335,6 +335,10 @@ def stratum_weights(spark: SparkSession, root: str) -> DataFrame:
     return review.strata(_pool(spark, root), _rules(spark, root))
 
 
+def review_drift(spark: SparkSession, root: str) -> DataFrame:
+    return review.review_drift(stratum_weights(spark, root))
+
+
 def small_strata_selection(spark: SparkSession, root: str) -> DataFrame:
     return review.small_strata_selection(stratum_weights(spark, root)).select(
         "week", "automatismo_label", "segmento_label", "population", "selected")

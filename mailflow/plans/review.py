@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailflow.functions.calendar import utc_day
@@ -87,6 +87,26 @@ def strata(pool: DataFrame, rules: ReviewRules) -> DataFrame:
     return table.select(*STRATUM, "population", F.greatest(F.lit(0.0), weight).alias("weight"))
 
 
+def review_drift(stratum_table: DataFrame) -> DataFrame:
+    """How the weekly strata of ``strata`` change against the week before, to review the sampling weights.
+
+    One row per week and stratum that has mails in that week or the one before: its mails and share of
+    the pool in both, the change of its share, and its weight.  A week without mails has no rows; where the
+    week before has none, its shares and the change are null.
+    """
+    # Every stratum counts in its own week and as the one before in the next.
+    both = stratum_table.select("*", F.explode(F.array(F.lit(0), F.lit(7))).alias("_later"))
+    mails = lambda later: F.sum(F.when(F.col("_later") == later, F.col("population")).otherwise(0))
+    rows = (both.withColumn("week", F.date_add("week", F.col("_later"))).groupBy(*STRATUM)
+            .agg(mails(0).alias("population"), mails(7).alias("previous_population"), F.max("weight").alias("weight")))
+    total = lambda name: F.sum(name).over(Window.partitionBy("week"))
+    rows = rows.withColumns({"_now": total("population"), "_before": total("previous_population")}).filter(F.col("_now") > 0)
+    share = F.col("population") / F.col("_now")
+    previous = F.when(F.col("_before") > 0, F.col("previous_population") / F.nullif(F.col("_before"), F.lit(0)))
+    return rows.select(*STRATUM, "population", "previous_population", share.alias("share"), previous.alias("previous_share"),
+                       (share - previous).alias("share_change"), "weight")
+
+
 def small_strata_selection(stratum_table: DataFrame, max_n: int = MIN_FULL_STRATUM,
                            target: Column | int = SAMPLE_SIZE) -> DataFrame:
     """Strata of at most ``max_n`` rows, all selected when their weekly total fits ``target``."""

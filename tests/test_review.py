@@ -106,3 +106,27 @@ def test_pool_without_moving_bodies_is_the_same(spark, odd):
         want = review.pool_rows(validation_report(v, c), RULES)
         got = review.pool_rows(marked_validation_report(v, c), RULES)
         assert got.count() == want.count() > 0 and got.exceptAll(want).count() == 0
+
+
+def test_drift_compares_with_the_week_before(spark):
+    day = dt.date(2026, 1, 5)
+    later = lambda weeks: day + dt.timedelta(7 * weeks)
+    table = spark.createDataFrame(
+        [(day, "A", "PE", 3, 2.0), (day, "B", "PE", 1, 1.0), (later(1), "A", "PE", 1, 2.0), (later(1), "C", "PE", 1, 0.5), (later(3), "A", "PE", 5, 2.0)],
+        "week date, automatismo_label string, segmento_label string, population long, weight double")
+    rows = review.review_drift(table).drop("segmento_label").orderBy("week", "automatismo_label").collect()
+    assert [tuple(r) for r in rows] == [
+        (day, "A", 3, 0, 0.75, None, None, 2.0), (day, "B", 1, 0, 0.25, None, None, 1.0),
+        (later(1), "A", 1, 3, 0.5, 0.75, -0.25, 2.0), (later(1), "B", 0, 1, 0.0, 0.25, -0.25, 1.0),
+        (later(1), "C", 1, 0, 0.5, 0.0, 0.5, 0.5), (later(3), "A", 5, 0, 1.0, None, None, 2.0)]
+    assert review.review_drift(table.limit(0)).count() == 0
+
+
+def test_drift_of_odd_logs_adds_up(spark, odd):
+    rows = jobs.review_drift(spark, odd).collect()
+    pool = {r.week: r["count"] for r in jobs.review_pool(spark, odd).groupBy("week").count().collect()}
+    assert {r.week for r in rows} == set(pool)
+    for week, mails in pool.items():
+        own = [r for r in rows if r.week == week]
+        assert sum(r.population for r in own) == mails and abs(sum(r.share for r in own) - 1) < 1e-9
+        assert abs(sum(r.share_change or 0 for r in own)) < 1e-9
