@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mailflow.llm import jaccard, jobs
@@ -98,3 +99,11 @@ def test_linked_sets_share_a_key_at_low_percentages():
             large = np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64))
             small = np.sort(rng.permutation(large)[: -(-n * percent // 100)])
             assert np.isin(jaccard.part_keys(small, percent), jaccard.part_keys(large, percent)).any()
+
+
+def test_common_runs_are_counted_over_all_texts(spark):
+    # Made-up texts: far more than the few that stand at the start, with a notice in the last hundred only.
+    texts = [f"a{i} b{i} c{i} d{i}" for i in range(7000)] + [f"all rights reserved e{i}" for i in range(100)] + ["one text many times"] * 50
+    docs = documents(spark, texts).coalesce(1)
+    found = jaccard.common_runs(docs, 3, 2 * len(texts))
+    assert found.tolist() == jaccard.shingle_sets(next(jaccard.tb.text_blocks(pa.array(["all rights reserved"]))), 3)[0].tolist()
