@@ -107,3 +107,12 @@ def test_common_runs_are_counted_over_all_texts(spark):
     docs = documents(spark, texts).coalesce(1)
     found = jaccard.common_runs(docs, 3, 2 * len(texts))
     assert found.tolist() == jaccard.shingle_sets(next(jaccard.tb.text_blocks(pa.array(["all rights reserved"]))), 3)[0].tolist()
+
+
+def test_texts_unlike_all_others_are_not_moved(spark):
+    docs = spark.range(3000).selectExpr("nullif(id, 7) AS doc_id", "id * 31 AS text_hash")
+    rows = docs.where("text_hash % 10 = 0")
+    marked = jaccard.mark_candidates(docs, rows, ["doc_id", "text_hash"], "near").where("near")
+    assert marked.join(rows, "text_hash").count() == rows.count() == 300
+    assert marked.count() < 600
+    assert jaccard.mark_candidates(docs, rows.limit(0), ["doc_id", "text_hash"], "near").where("near").count() == 0
