@@ -93,9 +93,9 @@ def available_reports(spark: SparkSession, root: str, reports: Sequence[tuple[st
 
     Returns one row per report: the tables it read, those of them that were absent, and the rows it gave.
     """
-    out = []
+    out, tables = [], LogTables(spark, root, optional=True, share=True)
     for name, fn in reports:
-        tables = LogTables(spark, root, optional=True)
+        tables.used, tables.missing = set(), set()
         rows = fn(spark, tables).count()
         if tables.missing:
             log.warning("%s ran without %s", name, ", ".join(sorted(tables.missing)))

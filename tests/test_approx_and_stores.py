@@ -116,3 +116,16 @@ def test_missing_inputs_give_typed_empty_tables(spark, odd):
     assert rows["ticket_report"].missing == [] and rows["ticket_report"].rows > 0
     assert "validations" in rows["validation_report"].missing and rows["validation_report"].rows == 0
     assert rows["validation_pivot"].inputs == ["validations"] and rows["execution_rate"].inputs == ["process_log", "validations"]
+
+
+def test_available_reports_build_a_shared_table_once(spark, odd):
+    built = []
+
+    @jobs._shared
+    def part(spark, tables):
+        built.append(1)
+        return tables.tickets
+
+    rows = weekly.available_reports(spark, odd, [(name, lambda spark, tables: part(spark, tables)) for name in ("one", "two")]).collect()
+    assert len(built) == 1
+    assert [r.inputs for r in rows] == [["tickets"], ["tickets"]] and rows[0].rows == rows[1].rows > 0
