@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -116,3 +117,26 @@ def test_texts_unlike_all_others_are_not_moved(spark):
     assert marked.join(rows, "text_hash").count() == rows.count() == 300
     assert marked.count() < 600
     assert jaccard.mark_candidates(docs, rows.limit(0), ["doc_id", "text_hash"], "near").where("near").count() == 0
+
+
+def test_rare_runs_are_common_too_while_there_is_room(spark):
+    docs = documents(spark, [f"all rights reserved e{i}" for i in range(5)]).coalesce(1)
+    assert len(jaccard.common_runs(docs, 3, 100 * jaccard.COMMON_RUNS)) == 1
+
+
+def test_sets_of_common_runs_meet_only_their_like():
+    one, other = (np.unique(np.random.default_rng(seed).integers(0, 1 << 63, 300).astype(np.uint64)) for seed in (1, 2))
+    common = np.union1d(one, other)
+    for percent in (80, 90):
+        keys = [jaccard.part_keys(x, percent, common) for x in (one, one[3:], other)]
+        assert len(np.intersect1d(keys[0], keys[1])) and not len(np.intersect1d(keys[0], keys[2]))
+
+
+def test_memory_of_a_comparison_follows_its_elements():
+    rng = np.random.default_rng(5)
+    sets = [np.unique(rng.integers(0, 1 << 63, 400).astype(np.uint64)) for _ in range(3000)]
+    tracemalloc.start()
+    labels = jaccard.link_sets(sets, None, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(labels.tolist())) == len(sets) and peak < 40 * sum(map(len, sets))
