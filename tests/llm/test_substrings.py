@@ -5,9 +5,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from mailflow.llm import jobs
-from mailflow.llm.substrings import LENGTH, multikey_sort, remove_repeats
+from mailflow.llm.substrings import LENGTH, SEED_BITS, multikey_sort, pack, remove_repeats, unpack
 from tests.llm.odd_rows import documents, odd_documents
 
 
@@ -64,6 +65,21 @@ def test_multikey_sort():
     assert len(set(group)) == len(np.unique(rows, axis=0)) and (np.diff(group) >= 0).all()
 
 
+def test_packed_rows_are_small_and_whole():
+    rng = np.random.default_rng(0)
+    seeds, docs = rng.integers(0, 1 << SEED_BITS, 200_000), rng.integers(0, 5_000, 200_000)
+    strings = pa.array([b"%d" % doc for doc in docs], pa.binary())
+    splitters = np.arange(1, 100, dtype=np.uint64) * np.uint64((1 << SEED_BITS) // 100)
+    rows = pa.Table.from_batches([pack(seeds.astype(np.uint64), np.stack([seeds, docs]), strings, splitters)])
+    assert rows["bucket"].to_pylist() == list(range(100))
+    # A seed and its text have 16 bytes.
+    assert sum(map(len, rows["numbers"].to_pylist())) < 6.5 * len(seeds)
+    order = np.argsort(seeds, kind="stable")
+    numbers, data = unpack(rows, 2)
+    assert (numbers == np.stack([seeds, docs])[:, order]).all() and data.tobytes() == b"".join(strings.take(order).to_pylist())
+    assert pack(np.zeros(0, np.uint64), np.zeros((2, 0), np.int64), strings[:0], splitters).num_rows == 0
+
+
 def test_all_given_documents(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{root}/documents.parquet").collect()]
